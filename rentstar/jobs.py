@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from . import session
-from .plans import marts, staging, star
+from .plans import marts, reports, staging, star
 from .sources.raw import read_source, read_sources
 from .sources.sinks import publish_table, publish_view
 from .plans.contracts import check_schema
@@ -152,3 +152,107 @@ def listing_price_change_between_dates(spark: SparkSession, source_dir: str) ->
 
 def monthly_revenue_share_by_each_amenity(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.monthly_revenue_share_by_each_amenity(_fact(spark, source_dir))
+
+
+# --- reports ------------------------------------------------------------------------
+
+
+def _fact_and_dim(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _fact(spark, source_dir), _dim_listings(spark, source_dir)
+
+
+def occupancy_by_neighborhood_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.occupancy_by_neighborhood_month(*_fact_and_dim(spark, source_dir))
+
+
+def revenue_by_room_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_room_type_month(*_fact_and_dim(spark, source_dir))
+
+
+def adr_revpar_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.adr_revpar_by_month(_fact(spark, source_dir))
+
+
+def blocked_days_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    calendar, listings = _src(spark, source_dir, "calendar", "listings")
+    return reports.blocked_days_by_month(calendar, listings, star.ANALYSIS_START, star.ANALYSIS_END)
+
+
+def top_listings_by_revenue_per_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_listings_by_revenue_per_neighborhood(*_fact_and_dim(spark, source_dir))
+
+
+def host_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.host_portfolio_summary(*_fact_and_dim(spark, source_dir))
+
+
+def top_hosts_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    portfolio = reports.host_portfolio_summary(*_fact_and_dim(spark, source_dir))
+    return reports.top_hosts_by_revenue(portfolio, star.dim_hosts(listings))
+
+
+def weekend_price_premium_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weekend_price_premium_by_neighborhood(*_fact_and_dim(spark, source_dir))
+
+
+def _fact_with_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
+    calendar, changelog, listings = _src(spark, source_dir, "calendar", "amenities_changelog", "listings")
+    return star.fct_listings_daily(calendar, changelog, listings, extra=("reservation_id",))
+
+
+def reservation_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.reservation_stays(_fact_with_reservations(spark, source_dir))
+
+
+def stay_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stay_length_distribution(reports.reservation_stays(_fact_with_reservations(spark, source_dir)))
+
+
+def daily_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_price_changes(_fact(spark, source_dir))
+
+
+def price_change_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.price_change_year_over_year(_fact(spark, source_dir))
+
+
+def review_score_distribution_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    (reviews,) = _src(spark, source_dir, "generated_reviews")
+    return reports.review_score_distribution_by_neighborhood(reviews, _dim_listings(spark, source_dir))
+
+
+def listings_without_recent_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.listings_without_recent_reviews(_dim_listings(spark, source_dir))
+
+
+def amenity_adoption_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.amenity_adoption_by_month(_fact(spark, source_dir))
+
+
+def room_type_mix_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.room_type_mix_by_neighborhood(_dim_listings(spark, source_dir))
+
+
+def listing_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.listing_lifetime_summary(*_fact_and_dim(spark, source_dir))
+
+
+def amenity_flag_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.amenity_flag_transitions(_fact(spark, source_dir))
+
+
+def host_share_of_neighborhood_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.host_share_of_neighborhood_revenue(*_fact_and_dim(spark, source_dir))
+
+
+def neighborhood_revenue_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.neighborhood_revenue_rank_by_month(*_fact_and_dim(spark, source_dir))
+
+
+def approx_reserved_listings_by_neighborhood_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_reserved_listings_by_neighborhood_month(*_fact_and_dim(spark, source_dir))
+
+
+def approx_price_quantiles_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_price_quantiles_by_neighborhood(*_fact_and_dim(spark, source_dir))

@@ -290,6 +290,7 @@ def fct_listings_daily(
     start: str = ANALYSIS_START,
     end: str = ANALYSIS_END,
     at: Column | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per known listing and analysis day: keys, revenue, price,
     reservation flag and the seven amenity flags in force that day.
@@ -299,7 +300,8 @@ def fct_listings_daily(
     the job.  Plan: the calendar rows of the period and the per-day latest
     changes are unioned and shuffled once by listing; the as-of carry-forward,
     the repeat check and the join to the (co-partitioned) listings follow
-    without another shuffle of the calendar.
+    without another shuffle of the calendar.  ``extra`` names raw calendar
+    columns to carry after the fact's own columns.
     """
     day = F.col("date").cast("date")
     cal = calendar.filter(in_period(day, start, end)).select(
@@ -348,4 +350,5 @@ def fct_listings_daily(
         *_calendar_measures("raw."),
         *flags,
         build_time(at),
+        *[F.col("raw." + c).alias(c) for c in extra],
     )
