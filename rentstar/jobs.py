@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from . import session
-from .plans import marts, reports, staging, star
+from .plans import amenities, marts, reports, staging, star
 from .sources.raw import read_source, read_sources
 from .sources.sinks import publish_table, publish_view
 from .plans.contracts import check_schema
@@ -256,3 +256,31 @@ def approx_reserved_listings_by_neighborhood_month(spark: SparkSession, source_d
 
 def approx_price_quantiles_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_price_quantiles_by_neighborhood(*_fact_and_dim(spark, source_dir))
+
+
+# --- amenity lists --------------------------------------------------------------------
+
+
+def listing_amenities_exploded(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    return amenities.listing_amenities_exploded(listings)
+
+
+def amenity_name_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    return amenities.amenity_name_frequency(listings)
+
+
+def listings_matching_amenity_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    return amenities.listings_matching_amenity_term(listings)
+
+
+def amenity_list_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    (changelog,) = _src(spark, source_dir, "amenities_changelog")
+    return amenities.amenity_list_history(changelog)
+
+
+def amenity_change_diffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    (changelog,) = _src(spark, source_dir, "amenities_changelog")
+    return amenities.amenity_change_diffs(changelog)

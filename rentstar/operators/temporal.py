@@ -123,3 +123,43 @@ def value_change_between(
         F.max(F.when(F.col(date) == day1, F.col(value))).alias("value_d1"),
     )
     return agg.filter(F.col("value_d0").isNotNull() & F.col("value_d1").isNotNull())
+
+
+def carry_last(
+    df: DataFrame,
+    by: Sequence[str],
+    bucket: str,
+    order: Column,
+    value: Column,
+    name: str,
+    inclusive: bool = False,
+    reverse: bool = False,
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` before each row (or at it, with
+    ``inclusive``) in ``order`` within ``by``; with ``reverse`` the first one
+    after it.  ``bucket`` must be non-decreasing along ``order`` (such as the
+    day of a timestamp that leads ``order``).
+
+    The scan runs in two levels so that no task holds a whole key: rows are
+    windowed per key and bucket, and a small table with each bucket's last
+    value carries values across buckets.  The rows per task are bounded by a
+    bucket's rows, however many rows one key holds.  With ``value`` a struct
+    that is never NULL this is the previous (or next) row.
+    """
+    by = list(by)
+    ordered = df.withColumn("_ord", order).withColumn("_val", value)
+    ord_col = F.col("_ord").desc() if reverse else F.col("_ord").asc()
+    stop = Window.currentRow if inclusive else -1
+    w_in = Window.partitionBy(*by, bucket).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, stop)
+    inside = ordered.withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))
+    pick = F.min_by if reverse else F.max_by
+    # Per bucket, its last non-null value (NULL if none): rows with a NULL
+    # value get a NULL ordering and are skipped by max_by / min_by.
+    buckets = ordered.groupBy(*by, bucket).agg(
+        pick("_val", F.when(F.col("_val").isNotNull(), F.col("_ord"))).alias("_edge")
+    )
+    b_col = F.col(bucket).desc() if reverse else F.col(bucket).asc()
+    w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = buckets.select(*by, bucket, F.last("_edge", ignorenulls=True).over(w_b).alias("_prior"))
+    out = inside.join(prior, [*by, bucket], "left")
+    return out.select(*df.columns, F.coalesce(F.col("_in"), F.col("_prior")).alias(name))
