@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from . import session
-from .plans import amenities, marts, reports, staging, star
+from .plans import amenities, build, checks, marts, reports, staging, star
 from .sources.raw import read_source, read_sources
 from .sources.sinks import publish_table, publish_view
 from .plans.contracts import check_schema
@@ -284,3 +284,106 @@ def amenity_list_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def amenity_change_diffs(spark: SparkSession, source_dir: str) -> DataFrame:
     (changelog,) = _src(spark, source_dir, "amenities_changelog")
     return amenities.amenity_change_diffs(changelog)
+
+
+# --- checks and audits ----------------------------------------------------------------
+
+
+def validate_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    staged = {view: stage(read_source(spark, source_dir, src)) for view, (src, stage) in staging.STAGING.items()}
+    return checks.validate_raw_sources(staged)
+
+
+def duplicate_calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    (calendar,) = _src(spark, source_dir, "calendar")
+    return checks.duplicate_calendar_days(calendar)
+
+
+def duplicate_listing_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    return checks.duplicate_listing_ids(listings)
+
+
+def invalid_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    (reviews,) = _src(spark, source_dir, "generated_reviews")
+    return checks.invalid_review_scores(reviews)
+
+
+def orphan_listing_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.orphan_listing_references(
+        *_src(spark, source_dir, "listings", "calendar", "generated_reviews", "amenities_changelog")
+    )
+
+
+def inverted_night_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    (calendar,) = _src(spark, source_dir, "calendar")
+    return checks.inverted_night_limits(calendar)
+
+
+def calendar_date_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    (calendar,) = _src(spark, source_dir, "calendar")
+    return checks.calendar_date_gaps(calendar)
+
+
+def review_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.review_count_mismatch(*_src(spark, source_dir, "listings", "generated_reviews"))
+
+
+def host_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    (listings,) = _src(spark, source_dir, "listings")
+    return checks.host_attribute_conflicts(listings)
+
+
+def _star_plans(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All seven star tables as plans over the raw sources (nothing written)."""
+    session.prepare(spark)
+    sources = read_sources(spark, source_dir)
+    plans: dict[str, DataFrame] = {}
+    builders = build.star_builders(spark, sources, plans)
+    for name in star_tables():
+        plans[name] = builders[name]()
+    return plans
+
+
+def star_tables() -> tuple[str, ...]:
+    from .sources.schemas import STAR_TABLES
+
+    return STAR_TABLES
+
+
+def fact_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.fact_foreign_key_orphans(_star_plans(spark, source_dir))
+
+
+def enforce_output_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every star table's schema check and declared constraints, as a report."""
+    return checks.contract_report(_star_plans(spark, source_dir))
+
+
+def run_all_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared test over sources, staging, dimensions, fact and marts."""
+    session.prepare(spark)
+    sources = read_sources(spark, source_dir)
+    staged = {view: stage(sources[src]) for view, (src, stage) in staging.STAGING.items()}
+    relations = {**sources, **staged, **_star_plans(spark, source_dir)}
+    return checks.run_declared_tests(relations)
+
+
+# --- building and publishing ------------------------------------------------------------
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return build.build_star_schema(spark, read_sources(spark, source_dir), tables_root(spark, source_dir))
+
+
+def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return build.ingest_raw_sources(spark, read_sources(spark, source_dir), tables_root(spark, source_dir))
+
+
+def publish_fact_partitioned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.checkpoint_root(spark)
+    path = os.path.join(tables_root(spark, source_dir), "fct_listings_daily_by_month")
+    return build.publish_by_month(_fact(spark, source_dir), path)

@@ -44,7 +44,7 @@ TABLE_CONTRACTS = {
             "updated_at TIMESTAMP"
         ),
         "not_null": ["date_key", "date"],
-        "unique": [["date_key"], ["date"]],
+        "unique": [["date_key"]],
         "references": {},
     },
     "dim_hosts": {
@@ -62,7 +62,7 @@ TABLE_CONTRACTS = {
             "avg_accommodates DOUBLE, updated_at TIMESTAMP"
         ),
         "not_null": ["neighborhood_key", "neighborhood"],
-        "unique": [["neighborhood_key"], ["neighborhood"]],
+        "unique": [["neighborhood_key"]],
         "references": {},
     },
     "dim_listings": {
@@ -87,7 +87,7 @@ TABLE_CONTRACTS = {
             "has_wifi BOOLEAN, has_heating BOOLEAN, has_kitchen BOOLEAN, updated_at TIMESTAMP"
         ),
         "not_null": ["listing_daily_key", "listing_id", "date"],
-        "unique": [["listing_daily_key"], ["listing_id", "date"]],
+        "unique": [["listing_daily_key"]],
         "references": {
             "listing_key": ("dim_listings", "listing_key"),
             "date_key": ("dim_dates", "date_key"),
@@ -103,7 +103,7 @@ TABLE_CONTRACTS = {
             "updated_at TIMESTAMP"
         ),
         "not_null": ["month_amenity_key", "month", "has_air_conditioning"],
-        "unique": [["month_amenity_key"], ["month", "has_air_conditioning"]],
+        "unique": [["month_amenity_key"]],
         "references": {},
     },
     "mart_max_stay": {

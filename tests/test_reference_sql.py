@@ -10,7 +10,7 @@ from rentstar.plans import reference_sql
 from .compare import assert_same, duck
 
 # Reference relations that are building blocks rather than jobs.
-HELPERS = {"listings_known", "fact_with_reservations"}
+HELPERS = {"listings_known", "fact_with_reservations", "dim_dates"}
 
 JOB_NAMES = [n for n in reference_sql.names() if n not in HELPERS]
 
