@@ -33,7 +33,7 @@ from ..functions.columns import (
     text_match_of,
     timestamp_of,
 )
-from ..operators.relational import conflict_guard, distinct_by_key, mode_by
+from ..operators.relational import distinct_by_key, mode_by
 from ..operators.temporal import asof_join, date_spine
 
 # Analysis period: the spine runs from the start up to, not including, the end.
@@ -276,10 +276,18 @@ def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings
 # --- fact -----------------------------------------------------------------------
 
 
-def _flags_struct(text: Column) -> Column:
+def _flags_struct(upper_text: Column) -> Column:
+    """The seven flags from upper-cased list text, plus whether a list exists.
+
+    Callers upper-case the text once in a projection of its own; matching
+    each term against the raw text would upper-case it once per term.
+    """
     return F.struct(
-        text.isNotNull().alias("has_list"),
-        *[text_match_of(text, term).alias(name) for name, term in AMENITY_FLAGS.items()],
+        upper_text.isNotNull().alias("has_list"),
+        *[
+            F.coalesce(upper_text.contains(term.upper()), F.lit(False)).alias(name)
+            for name, term in AMENITY_FLAGS.items()
+        ],
     )
 
 
@@ -307,7 +315,11 @@ def fct_listings_daily(
     cal = calendar.filter(in_period(day, start, end)).select(
         "listing_id", day.alias("day"), F.struct(*calendar.columns).alias("raw")
     )
-    changes = _changes(changelog).filter(F.col("change_day") < F.lit(end).cast("date"))
+    changes = (
+        _changes(changelog)
+        .filter(F.col("change_day") < F.lit(end).cast("date"))
+        .withColumn("_upper", F.upper("amenities"))
+    )
     asof = asof_join(
         cal,
         changes,
@@ -315,22 +327,26 @@ def fct_listings_daily(
         left_on="day",
         right_on="change_day",
         rank=_change_rank(),
-        value=_flags_struct(F.col("amenities")),
+        value=_flags_struct(F.col("_upper")),
         name="am",
     )
+    # Whole-row repeats collapse here; differing rows stop the job.  The
+    # guard sits on listing_id, which every consumer reads, so column
+    # pruning can never drop it.
     one_per_day = asof.groupBy("listing_id", "day").agg(
-        F.min("raw").alias("_lo"), F.max("raw").alias("_hi"), F.first("am").alias("am")
+        F.min("raw").alias("raw"), F.max("raw").alias("_hi"), F.first("am").alias("am")
     ).select(
-        "listing_id",
+        F.when(F.col("raw").eqNullSafe(F.col("_hi")), F.col("listing_id"))
+        .otherwise(F.raise_error(F.lit("calendar holds differing rows for one listing-day")).cast("bigint"))
+        .alias("listing_id"),
         "day",
-        conflict_guard(F.col("_lo"), F.col("_hi"), "calendar holds differing rows for one listing-day").alias("raw"),
+        "raw",
         "am",
     )
-    own = known_listings(listings).select(
-        F.col("id").alias("listing_id"),
-        "host_id",
-        "neighborhood",
-        _flags_struct(F.col("amenities")).alias("own"),
+    own = (
+        known_listings(listings)
+        .select(F.col("id").alias("listing_id"), "host_id", "neighborhood", F.upper("amenities").alias("_upper"))
+        .select("listing_id", "host_id", "neighborhood", _flags_struct(F.col("_upper")).alias("own"))
     )
     joined = one_per_day.join(own, "listing_id", "inner")
     flags = [
