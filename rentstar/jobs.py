@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import session
 from .plans import amenities, build, checks, marts, reports, staging, star
+from .streaming import jobs as streaming
 from .sources.raw import read_source, read_sources
 from .sources.sinks import publish_table, publish_view
 from .plans.contracts import check_schema
@@ -387,3 +388,56 @@ def publish_fact_partitioned_by_month(spark: SparkSession, source_dir: str) -> D
     session.checkpoint_root(spark)
     path = os.path.join(tables_root(spark, source_dir), "fct_listings_daily_by_month")
     return build.publish_by_month(_fact(spark, source_dir), path)
+
+
+# --- streams --------------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Checkpoint folder and result table of stream job ``name``.
+
+    The checkpoint sits beside the table it feeds, so the two are kept or
+    removed together and a restart always resumes against its own output.
+    """
+    root = tables_root(spark, source_dir)
+    return os.path.join(root, "_streams", name), os.path.join(root, name)
+
+
+def source_stream_path(source_dir: str, name: str) -> str:
+    """A file-stream path matching the files of source ``name``: its folder,
+    or a pattern matching it when the source is a single file."""
+    path = os.path.join(source_dir, f"{name}.parquet")
+    return path if os.path.isdir(path) else path[:-1] + "[t]"
+
+
+def stream_calendar_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "calendar"), "calendar")
+    return streaming.run_calendar_monthly_revenue(stream, *_stream_paths(spark, source_dir, "stream_calendar_monthly_revenue"))
+
+
+def stream_latest_amenities(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "amenities_changelog"), "amenities_changelog")
+    return streaming.run_latest_amenities(stream, *_stream_paths(spark, source_dir, "stream_latest_amenities"))
+
+
+def stream_review_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "generated_reviews"), "generated_reviews")
+    return streaming.run_review_metrics(stream, *_stream_paths(spark, source_dir, "stream_review_metrics"))
+
+
+def stream_changelog_hourly_syncs(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "amenities_changelog"), "amenities_changelog")
+    return streaming.run_changelog_hourly_syncs(stream, *_stream_paths(spark, source_dir, "stream_changelog_hourly_syncs"))
+
+
+def stream_daily_fact_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    session.prepare(spark)
+    changelog, listings = _src(spark, source_dir, "amenities_changelog", "listings")
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "calendar"), "calendar")
+    return streaming.run_daily_fact_upserts(
+        stream, changelog, listings, *_stream_paths(spark, source_dir, "stream_daily_fact_upserts")
+    )

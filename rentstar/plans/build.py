@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .. import session as rs_session
 from ..functions.columns import month_of
 from ..sources.schemas import SOURCE_NAMES, STAR_TABLES, table_schema
-from ..sources.sinks import publish_table
+from ..sources.sinks import merge_into, publish_table
 from . import marts, star
 from .checks import constraint_tests, run_declared_tests
 from .contracts import ContractError, check_schema
@@ -108,23 +108,12 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("month", F.col("month").cast("date"))
 
 
-def merge_by_listing_day(spark: SparkSession, fact_rows: DataFrame, path: str) -> None:
-    """Merge fact rows into the month-partitioned table at ``path`` by
-    (listing_id, date): matching rows are replaced, new ones inserted, none
-    deleted.  Only the months the rows touch are read and rewritten, and the
-    merge is idempotent, so repeating it after a stop changes nothing.
-    """
-    rs_session.checkpoint_root(spark)
-    new = fact_rows.withColumn("month", month_of("date")).checkpoint(eager=True)
-    months = new.select("month").distinct()
-    try:
-        existing = read_by_month(spark, path).join(F.broadcast(months), "month", "left_semi")
-        kept = existing.join(new.select("listing_id", "date"), ["listing_id", "date"], "left_anti")
-        merged = kept.unionByName(new.select(*kept.columns))
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = new
-    # Cut the lineage before overwriting the folders the merge read from.
-    merged = merged.checkpoint(eager=True)
-    publish_table(merged, path, partition_by=["month"])
+def merge_by_listing_day(fact_rows: DataFrame, path: str) -> None:
+    """Merge fact rows into the month-partitioned fact at ``path`` by
+    (listing_id, date); only the months the rows touch are rewritten."""
+    merge_into(fact_rows.withColumn("month", month_of("date")), path, ["listing_id", "date"], "month")
+
+
+def stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned fact read back with the fact's own columns."""
+    return spark.read.parquet(path).select(*fact_columns())

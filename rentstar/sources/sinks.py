@@ -30,3 +30,41 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.option("partitionOverwriteMode", "static")
     writer.save(path)
     return spark.read.parquet(path)
+
+
+def _table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
+def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+    """Upsert ``rows`` into the table at ``path`` by ``keys``: a stored row
+    with the same key is replaced, a new key is inserted, nothing is deleted.
+
+    The table is stored one folder per ``partition_by`` value (a column of
+    ``rows`` that is a function of the key), and only the folders ``rows``
+    touch are read and rewritten.  The merge is idempotent, so repeating it
+    after a stop leaves the same table.  ``rows`` must hold one row per key.
+    """
+    spark = rows.sparkSession
+    from .. import session as rs_session
+
+    rs_session.checkpoint_root(spark)
+    new = rows.checkpoint(eager=True)
+    if _table_exists(spark, path):
+        parts = new.select(partition_by).distinct()
+        stored = spark.read.parquet(path)
+        stored = stored.withColumn(partition_by, stored[partition_by].cast(new.schema[partition_by].dataType))
+        touched = stored.join(parts, partition_by, "left_semi")
+        kept = touched.join(new.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(new.select(*kept.columns))
+        # Cut the lineage before overwriting the folders the merge read from.
+        merged = merged.checkpoint(eager=True)
+    else:
+        merged = new
+    publish_table(merged, path, partition_by=[partition_by])
