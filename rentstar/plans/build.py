@@ -117,3 +117,53 @@ def merge_by_listing_day(fact_rows: DataFrame, path: str) -> None:
 def stored_fact(spark: SparkSession, path: str) -> DataFrame:
     """The month-partitioned fact read back with the fact's own columns."""
     return spark.read.parquet(path).select(*fact_columns())
+
+
+def load_csv_seeds(
+    spark: SparkSession, csv_root: str, sources: Mapping[str, DataFrame], root: str
+) -> DataFrame:
+    """Load each source from header CSV files under ``csv_root/<name>`` with
+    its declared schema, store it as a raw table, and report rows loaded and
+    how many of them equal a row of ``sources[name]`` (as multisets, NULL
+    equal to NULL, ``''`` distinct from NULL)."""
+    from ..sources.raw import read_csv_source
+
+    report = []
+    for name in SOURCE_NAMES:
+        loaded = publish_table(read_csv_source(spark, os.path.join(csv_root, name), name), os.path.join(root, "seeds", name))
+        matching = loaded.intersectAll(sources[name].select(*loaded.columns)).count()
+        report.append((name, loaded.count(), matching))
+    return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_matching bigint")
+
+
+def _completed_batches(spark: SparkSession, progress: str) -> int:
+    try:
+        return int(spark.read.json(progress).agg(F.max("batch")).first()[0])
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return -1
+        raise
+
+
+def refresh_fact(
+    spark: SparkSession,
+    batches: list[DataFrame],
+    changelog: DataFrame,
+    listings: DataFrame,
+    path: str,
+) -> DataFrame:
+    """Keep the month-partitioned fact at ``path`` current by merging calendar
+    batches in order, each by (listing_id, date).
+
+    After each merge the batch number is recorded beside the table; a rerun
+    skips recorded batches, and a batch interrupted before it was recorded is
+    merged again, which the idempotent merge makes harmless.
+    """
+    progress = os.path.join(path, "_progress")
+    done = _completed_batches(spark, progress)
+    for number, batch in enumerate(batches):
+        if number <= done:
+            continue
+        merge_by_listing_day(star.fct_listings_daily(batch, changelog, listings), path)
+        spark.createDataFrame([(number,)], "batch int").write.mode("overwrite").json(progress)
+    return stored_fact(spark, path)
