@@ -23,65 +23,93 @@ def date_spine(spark: SparkSession, start: str, end: str, name: str = "date") ->
     )
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column], value: Column) -> DataFrame:
-    """Per key, the ``value`` of the row with the greatest ``rank`` tuple.
+def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column], name: str) -> DataFrame:
+    """Per key, the greatest ``rank`` tuple, as struct column ``name`` (the
+    rank columns keep their names, so carry what you need inside it).
 
-    Runs as one aggregation with map-side partial results, so a key holding a
-    large share of the rows is reduced before it is shuffled.
+    One aggregation with map-side partial results: a key holding a large
+    share of the rows is reduced in every task before it is shuffled.
     """
-    return df.groupBy(*keys).agg(F.max_by(value, F.struct(*rank)).alias("_value"))
+    return df.groupBy(*keys).agg(F.max(F.struct(*rank)).alias(name))
 
 
-def asof_join(
+def carry_forward(
     left: DataFrame,
-    right: DataFrame,
+    events: DataFrame,
     by: Sequence[str],
     left_on: str,
-    right_on: str,
-    rank: Sequence[Column],
-    value: Column,
+    event_on: str,
+    value: str,
     name: str,
 ) -> DataFrame:
-    """Backward, inclusive as-of join.
+    """For each ``left`` row, the struct ``value`` of the latest event with the
+    same ``by`` keys and ``event_on`` at or before its ``left_on``.
 
-    Each ``left`` row gets, as struct column ``name``, the ``value`` of the
-    ``right`` row with the same ``by`` keys whose ``right_on`` is at most the
-    left row's ``left_on``; among those the greatest ``right_on`` wins, then
-    the greatest ``rank``.  NULL when nothing qualifies.  Right rows with a NULL
-    ``right_on`` never apply.
-
-    The right side is first cut to one row per key and ``right_on`` (a partial
-    aggregation, skew-safe), then both sides are unioned and the latest right
-    value is carried forward over a running window per entity: rows in, rows
-    out, one shuffle, and no pairing of every left row with every right row.
+    ``events`` must hold at most one row per key and ``event_on``.  Both sides
+    are unioned and the latest event value is carried forward over a running
+    window per entity: rows in, rows out, one shuffle, and no pairing of
+    every left row with every event.
     """
     by = list(by)
     left_cols = [c for c in left.columns if c not in by]
-    events = latest_per_key(
-        right.filter(F.col(right_on).isNotNull()).withColumn("_on", F.col(right_on)),
-        by + ["_on"],
-        rank,
-        value,
-    ).select(*by, "_on", F.lit(0).alias("_kind"), F.lit(None).alias("_left"), "_value")
+    value_type = events.schema[value].dataType
     rows = left.select(
         *by,
         F.col(left_on).alias("_on"),
         F.lit(1).alias("_kind"),
         F.struct(*left_cols).alias("_left"),
-        F.lit(None).cast(events.schema["_value"].dataType).alias("_value"),
+        F.lit(None).cast(value_type).alias("_value"),
+    )
+    marks = events.select(
+        *by,
+        F.col(event_on).alias("_on"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast(rows.schema["_left"].dataType).alias("_left"),
+        F.col(value).alias("_value"),
     )
-    events = events.withColumn("_left", F.lit(None).cast(rows.schema["_left"].dataType))
     w = (
         Window.partitionBy(*by)
         .orderBy(F.col("_on").asc(), F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = rows.unionByName(events).withColumn(name, F.last("_value", ignorenulls=True).over(w))
+    carried = rows.unionByName(marks).withColumn(name, F.last("_value", ignorenulls=True).over(w))
     return carried.filter(F.col("_kind") == 1).select(
         *by, *[F.col("_left")[c].alias(c) for c in left_cols], name
     )
 
 
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    right_on: str,
+    rank: Sequence[Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Backward, inclusive as-of join.
+
+    Each ``left`` row gets, as struct column ``name``, the ``value`` of the
+    ``right`` row with the same ``by`` keys whose ``right_on`` is at most the
+    left row's ``left_on``; among those the greatest ``right_on`` wins, then
+    the greatest ``rank``.  NULL when nothing qualifies; right rows with a
+    NULL ``right_on`` never apply.  The right side is first cut to its latest
+    row per key and ``right_on`` (skew-safe), then carried forward.
+    """
+    by = list(by)
+    ranked = right.filter(F.col(right_on).isNotNull()).select(
+        *by,
+        F.col(right_on).alias("_on"),
+        F.struct(*rank).alias("_rank"),
+        value.alias("_v"),
+    )
+    latest = latest_per_key(ranked, by + ["_on"], [F.col("_rank"), F.col("_v")], "_best").select(
+        *by, "_on", F.col("_best._v").alias("_v")
+    )
+    return carry_forward(left, latest, by, left_on, "_on", "_v", name)
+
+
 def consecutive_runs(df: DataFrame, by: Sequence[str], date: str) -> DataFrame:
     """Gaps and islands: one row per maximal run of consecutive dates per key,
     with ``start_date``, ``end_date`` and ``run_days``.

@@ -34,7 +34,7 @@ from ..functions.columns import (
     timestamp_of,
 )
 from ..operators.relational import distinct_by_key, mode_by
-from ..operators.temporal import asof_join, date_spine
+from ..operators.temporal import asof_join, carry_forward, date_spine, latest_per_key
 
 # Analysis period: the spine runs from the start up to, not including, the end.
 ANALYSIS_START = "2021-01-01"
@@ -242,7 +242,7 @@ def _changes(changelog: DataFrame) -> DataFrame:
 
 def _change_rank() -> list[Column]:
     # Latest time first, then a list before a NULL list, then the greatest text.
-    return [F.col("change_ts"), F.col("amenities").isNotNull(), F.col("amenities")]
+    return [F.col("change_ts"), F.col("amenities").isNotNull().alias("has_list"), F.col("amenities")]
 
 
 def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings: DataFrame) -> DataFrame:
@@ -315,21 +315,13 @@ def fct_listings_daily(
     cal = calendar.filter(in_period(day, start, end)).select(
         "listing_id", day.alias("day"), F.struct(*calendar.columns).alias("raw")
     )
-    changes = (
-        _changes(changelog)
-        .filter(F.col("change_day") < F.lit(end).cast("date"))
-        .withColumn("_upper", F.upper("amenities"))
-    )
-    asof = asof_join(
-        cal,
-        changes,
-        by=["listing_id"],
-        left_on="day",
-        right_on="change_day",
-        rank=_change_rank(),
-        value=_flags_struct(F.col("_upper")),
-        name="am",
-    )
+    # The latest change per listing and day (its text breaks ties, so it
+    # travels in the shuffle anyway); flags are derived from the winners only.
+    changes = _changes(changelog).filter(F.col("change_day") < F.lit(end).cast("date"))
+    latest = latest_per_key(changes, ["listing_id", "change_day"], _change_rank(), "_best").select(
+        "listing_id", "change_day", F.upper(F.col("_best.amenities")).alias("_upper")
+    ).select("listing_id", "change_day", _flags_struct(F.col("_upper")).alias("flags"))
+    asof = carry_forward(cal, latest, ["listing_id"], "day", "change_day", "flags", "am")
     # Whole-row repeats collapse here; differing rows stop the job.  The
     # guard sits on listing_id, which every consumer reads, so column
     # pruning can never drop it.
