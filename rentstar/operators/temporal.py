@@ -189,5 +189,8 @@ def carry_last(
     b_col = F.col(bucket).desc() if reverse else F.col(bucket).asc()
     w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
     prior = buckets.select(*by, bucket, F.last("_edge", ignorenulls=True).over(w_b).alias("_prior"))
-    out = inside.join(prior, [*by, bucket], "left")
+    # The per-bucket table grows with the data (and may carry wide values),
+    # so it is never broadcast: the rows are already partitioned by key and
+    # bucket, and a merge join shuffles only the bucket table.
+    out = inside.join(prior.hint("merge"), [*by, bucket], "left")
     return out.select(*df.columns, F.coalesce(F.col("_in"), F.col("_prior")).alias(name))

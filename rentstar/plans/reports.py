@@ -103,9 +103,10 @@ def blocked_days_by_month(calendar: DataFrame, listings: DataFrame, start: str,
 
     known = listings.filter(F.col("id").isNotNull()).select(F.col("id").alias("listing_id")).distinct()
     day = F.col("date").cast("date")
+    # Whole-row repeats need no separate pass: the per listing-day maxima
+    # below are the same with or without them.
     rows = (
         calendar.filter(in_period(day, start, end))
-        .dropDuplicates()
         .join(known, "listing_id", "left_semi")
         .select(
             "listing_id",
