@@ -72,21 +72,32 @@ def percentage_of(part: Column, total: Column, scale: int = 1) -> Column:
 
 
 def share_of_total(
-    df: DataFrame, parent: Sequence[str], measure: str, total_name: str, pct_name: str | None = None
+    df: DataFrame,
+    parent: Sequence[str],
+    measure: str,
+    total_name: str,
+    pct_name: str | None = None,
+    bounded_groups: bool = False,
 ) -> DataFrame:
     """Add each row's parent total of ``measure`` and, optionally, its
     percentage of that total.
 
-    The totals are a separate aggregation joined back on the parent key: one
-    row per parent, which adaptive execution broadcasts when it is small, and
-    no window has to hold a whole parent group in one task.
+    By default the totals are a separate aggregation joined back on the parent
+    key: one row per parent, which adaptive execution broadcasts when it is
+    small, and no task has to hold a whole parent group.  With
+    ``bounded_groups`` (each parent holds a few rows by construction, such as
+    the two values of a flag) a window over the parent is used instead.
     """
     parent = list(parent)
     # The total keeps the measure's type (a sum of sums would widen it).
-    totals = df.groupBy(*parent).agg(F.sum(measure).cast(df.schema[measure].dataType).alias(total_name))
-    out = df.join(totals, [df[c].eqNullSafe(totals[c]) for c in parent], "inner").select(
-        df["*"], totals[total_name]
-    )
+    total_type = df.schema[measure].dataType
+    if bounded_groups:
+        out = df.withColumn(total_name, F.sum(measure).over(Window.partitionBy(*parent)).cast(total_type))
+    else:
+        totals = df.groupBy(*parent).agg(F.sum(measure).cast(total_type).alias(total_name))
+        out = df.join(totals, [df[c].eqNullSafe(totals[c]) for c in parent], "inner").select(
+            df["*"], totals[total_name]
+        )
     if pct_name:
         out = out.withColumn(pct_name, percentage_of(F.col(measure), F.col(total_name)))
     return out

@@ -33,8 +33,9 @@ def monthly_revenue_split(fact: DataFrame, flag: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_days"),
         F.count_if("has_reservation").alias("reserved_days"),
     )
+    # A month holds at most two rows here (the flag's two values).
     return share_of_total(
-        grouped, ["month"], "total_revenue_usd", "month_total_revenue_usd", "revenue_percentage"
+        grouped, ["month"], "total_revenue_usd", "month_total_revenue_usd", "revenue_percentage", bounded_groups=True
     ).select(
         "month",
         "flag_value",
@@ -80,7 +81,12 @@ def monthly_revenue_share_by_each_amenity(fact: DataFrame) -> DataFrame:
         F.count_if("has_reservation").alias("reserved_days"),
     )
     return share_of_total(
-        grouped, ["amenity", "month"], "total_revenue_usd", "month_total_revenue_usd", "revenue_percentage"
+        grouped,
+        ["amenity", "month"],
+        "total_revenue_usd",
+        "month_total_revenue_usd",
+        "revenue_percentage",
+        bounded_groups=True,
     ).select(
         "amenity",
         "month",

@@ -253,7 +253,10 @@ def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings
     carries a NULL list, the listing's own list stands in; an older change
     never does.  ``amenities_effective_at`` is the applying change's time.
     """
-    days = calendar.select("listing_id", F.col("date").cast("date").alias("date")).dropDuplicates()
+    # Repeated listing-days are collapsed after the carry-forward, on the
+    # partitioning by listing it already has, instead of in a shuffle of
+    # their own.
+    days = calendar.select("listing_id", F.col("date").cast("date").alias("date"))
     asof = asof_join(
         days,
         _changes(changelog),
@@ -263,7 +266,7 @@ def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings
         rank=_change_rank(),
         value=F.struct(F.col("change_ts").alias("at"), F.col("amenities").alias("text")),
         name="change",
-    )
+    ).groupBy("listing_id", "date").agg(F.first("change").alias("change"))
     own = known_listings(listings).select(F.col("id").alias("listing_id"), F.col("amenities").alias("own"))
     return asof.join(own, "listing_id", "left").select(
         "listing_id",
