@@ -92,16 +92,15 @@ def fact_columns() -> list[str]:
 
 def publish_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write fact rows into one folder per month, replacing only the months
-    present in ``fact``; returns the months written and their row counts."""
-    monthly = fact.withColumn("month", month_of("date"))
-    months = monthly.select("month").distinct().checkpoint(eager=True)
+    present in ``fact``; returns the months written and their stored row
+    counts.  The rows are computed once (checkpointed) for the write and for
+    the list of months."""
+    rs_session.checkpoint_root(fact.sparkSession)
+    monthly = fact.withColumn("month", month_of("date")).checkpoint(eager=True)
     publish_table(monthly, path, partition_by=["month"])
+    months = monthly.select("month").distinct()
     stored = read_by_month(fact.sparkSession, path)
-    return (
-        stored.join(months, "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    return stored.join(months, "month", "left_semi").groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:

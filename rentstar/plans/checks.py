@@ -94,12 +94,21 @@ def _one_test(relations: Mapping[str, DataFrame], table: str, column: str, test:
 
 def run_declared_tests(relations: Mapping[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
     """Every declared test whose relation is given, one row each:
-    layer, table_name, column_name, check_name, failures, passed."""
-    results = [
-        q.labelled(_one_test(relations, table, column, test, target), layer=layer, table_name=table)
-        for layer, table, column, test, target in tests
-        if table in relations
-    ]
+    layer, table_name, column_name, check_name, failures, passed.
+
+    The not-null tests of one relation share a single scan; unique, accepted
+    values and foreign-key tests are one aggregation each.
+    """
+    given = [t for t in tests if t[1] in relations]
+    results = []
+    grouped: dict[tuple[str, str], list[str]] = {}
+    for layer, table, column, test, target in given:
+        if test == "not_null":
+            grouped.setdefault((layer, table), []).append(column)
+        else:
+            results.append(q.labelled(_one_test(relations, table, column, test, target), layer=layer, table_name=table))
+    for (layer, table), columns in grouped.items():
+        results.append(q.labelled(q.check_not_null(relations[table], columns), layer=layer, table_name=table))
     return q.with_passed(q.union_all(results)).select(
         "layer", "table_name", "column_name", "check_name", "failures", "passed"
     )
