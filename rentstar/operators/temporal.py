@@ -51,7 +51,7 @@ def carry_forward(
     every left row with every event.
     """
     by = list(by)
-    left_cols = [c for c in left.columns if c not in by]
+    left_cols = [c for c in left.columns if c not in by and c != left_on]
     value_type = events.schema[value].dataType
     rows = left.select(
         *by,
@@ -73,8 +73,10 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = rows.unionByName(marks).withColumn(name, F.last("_value", ignorenulls=True).over(w))
+    # ``left_on`` comes back as the window's own ordering column, so later
+    # operators keyed on (by, left_on) see the rows as already sorted.
     return carried.filter(F.col("_kind") == 1).select(
-        *by, *[F.col("_left")[c].alias(c) for c in left_cols], name
+        *by, F.col("_on").alias(left_on), *[F.col("_left")[c].alias(c) for c in left_cols], name
     )
 
 
