@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,29 +50,38 @@ def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], roo
 
     Each table is computed once and checkpointed; its schema, declared
     not-null and unique columns and foreign keys are verified on that
-    checkpoint; only then is it written.  The first failure raises
-    ``ContractError`` and nothing after it is published.  Returns one row
-    per published table with its row count.
+    checkpoint; only then is it written.  Tables that do not depend on each
+    other (the four dimensions and the fact; then the two marts) are computed
+    as concurrent Spark jobs, but they are checked and published strictly in
+    order: the first failure raises ``ContractError`` and nothing from that
+    table on is published.  Returns one row per published table with its row
+    count.
     """
     rs_session.checkpoint_root(spark)
     publish_staging_views(dict(sources))
     published: dict[str, DataFrame] = {}
     builders = star_builders(spark, sources, published)
+
+    def prepare(name: str) -> DataFrame:
+        return check_schema(builders[name](), name).checkpoint(eager=True)
+
     counts = []
-    for name in STAR_TABLES:
-        df = check_schema(builders[name](), name)
-        df = df.checkpoint(eager=True)
-        failed = (
-            run_declared_tests({**published, name: df}, constraint_tests(name))
-            .filter(~F.col("passed"))
-            .collect()
-        )
-        if failed:
-            detail = "; ".join(f"{r.column_name} {r.check_name}: {r.failures}" for r in failed)
-            raise ContractError(f"{name} refused: {detail}")
-        stored = publish_table(df, os.path.join(root, name))
-        published[name] = stored
-        counts.append((name, stored.count()))
+    for wave in (STAR_TABLES[:5], STAR_TABLES[5:]):
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            prepared = dict(zip(wave, pool.map(prepare, wave)))
+        for name in wave:
+            df = prepared[name]
+            failed = (
+                run_declared_tests({**published, name: df}, constraint_tests(name))
+                .filter(~F.col("passed"))
+                .collect()
+            )
+            if failed:
+                detail = "; ".join(f"{r.column_name} {r.check_name}: {r.failures}" for r in failed)
+                raise ContractError(f"{name} refused: {detail}")
+            stored = publish_table(df, os.path.join(root, name))
+            published[name] = stored
+            counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
