@@ -92,3 +92,14 @@ def test_date_spine_excludes_its_end(spark):
     spine = temporal.date_spine(spark, "2021-01-01", "2022-12-31")
     assert spine.count() == 729
     assert spine.agg(F.max("date")).first()[0] == D(2022, 12, 30)
+
+
+def test_top_row_per_key(spark):
+    df = spark.createDataFrame(
+        [(1, "b", 2), (1, "a", 2), (1, "c", 9), (2, None, 1), (2, "z", None)], "k int, s string, n int"
+    )
+    got = {
+        r.k: (r.s, r.n)
+        for r in relational.top_row_per_key(df, ["k"], [F.desc_nulls_last("n"), F.asc("s")]).collect()
+    }
+    assert got == {1: ("c", 9), 2: (None, 1)}
