@@ -441,3 +441,11 @@ def stream_daily_fact_upserts(spark: SparkSession, source_dir: str) -> DataFrame
     return streaming.run_daily_fact_upserts(
         stream, changelog, listings, *_stream_paths(spark, source_dir, "stream_daily_fact_upserts")
     )
+
+
+def amenity_revenue_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.amenity_revenue_lift(_fact(spark, source_dir))
+
+
+def neighborhood_price_index_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.neighborhood_price_index_by_month(*_fact_and_dim(spark, source_dir))

@@ -10,7 +10,7 @@ holding a whole parent group in one window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_difference_of, month_of, shifted_date_of
@@ -407,3 +407,62 @@ def approx_price_quantiles_by_neighborhood(
         F.col("_q")[0].cast("double").alias("p50"),
         F.col("_q")[1].cast("double").alias("p90"),
     )
+
+
+def amenity_revenue_lift(fact: DataFrame) -> DataFrame:
+    """Per amenity flag: listing-days with and without it, their occupancy and
+    mean daily revenue, and the revenue lift of having it.
+
+    Fact rows are reduced per listing and flag value first (partial
+    aggregation on the fact's partitioning), then folded per flag.
+    """
+    per_listing = fact.groupBy("listing_id", *FLAG_COLUMNS).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if("has_reservation").alias("reserved"),
+        F.sum("revenue_usd").alias("revenue"),
+        F.count("revenue_usd").alias("revenue_days"),
+    )
+    long = _flags_long(per_listing, ["days", "reserved", "revenue", "revenue_days"], value="has_it")
+    agg = long.groupBy("amenity").agg(
+        *[
+            F.sum(F.when(F.col("has_it") == F.lit(v), F.col(c))).alias(f"{c}_{tag}")
+            for v, tag in ((True, "with"), (False, "without"))
+            for c in ("days", "reserved", "revenue", "revenue_days")
+        ]
+    )
+    with_rev = ratio_of(F.col("revenue_with"), F.col("revenue_days_with"))
+    without_rev = ratio_of(F.col("revenue_without"), F.col("revenue_days_without"))
+    return agg.select(
+        "amenity",
+        F.coalesce("days_with", F.lit(0)).cast("bigint").alias("days_with"),
+        F.coalesce("days_without", F.lit(0)).cast("bigint").alias("days_without"),
+        ratio_of(F.col("reserved_with"), F.col("days_with")).alias("occupancy_with"),
+        ratio_of(F.col("reserved_without"), F.col("days_without")).alias("occupancy_without"),
+        with_rev.alias("avg_revenue_with"),
+        without_rev.alias("avg_revenue_without"),
+        (with_rev / F.nullif(without_rev, F.lit(0.0)) - 1).alias("revenue_lift"),
+    )
+
+
+def neighborhood_price_index_by_month(fact: DataFrame, listings_dim: DataFrame) -> DataFrame:
+    """Per neighborhood and month: priced listing-days, mean nightly price, and
+    that mean as an index (100 = the neighborhood's first month with prices).
+
+    Prices are summed per listing and month before meeting the dimension; the
+    index window holds one neighborhood's months (bounded by the calendar).
+    """
+    priced = fact.filter(F.col("price_usd").isNotNull())
+    per_listing = priced.groupBy("listing_id", month_of("date").alias("month")).agg(
+        F.sum("price_usd").alias("price_sum"), F.count(F.lit(1)).alias("price_days")
+    )
+    hoods = listings_dim.filter(F.col("neighborhood").isNotNull()).select("listing_id", "neighborhood")
+    monthly = (
+        per_listing.join(hoods, "listing_id", "inner")
+        .groupBy("neighborhood", "month")
+        .agg(F.sum("price_sum").alias("price_sum"), F.sum("price_days").cast("bigint").alias("price_days"))
+        .withColumn("avg_price", ratio_of(F.col("price_sum"), F.col("price_days")))
+    )
+    first = F.first("avg_price").over(Window.partitionBy("neighborhood").orderBy("month"))
+    return monthly.select(
+        "neighborhood", "month", "price_days", "avg_price", (F.col("avg_price") / first * 100).alias("price_index")
+    )
