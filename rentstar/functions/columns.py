@@ -68,7 +68,8 @@ def text_match_of(c: str | Column, term: str) -> Column:
     their LIKE meaning.
     """
     clean = term.replace("'", "").replace('"', "")
-    pattern = "%" + clean.upper() + "%"
+    # Backslash is LIKE's escape character; a backslash in the term is literal.
+    pattern = "%" + clean.upper().replace("\\", "\\\\") + "%"
     return F.coalesce(F.upper(_col(c).cast("string")).like(pattern), F.lit(False))
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import row_minimum_of
 from ..operators import quality as q
 from ..sources.schemas import STAR_TABLES, TABLE_CONTRACTS
 from .contracts import schema_differences
@@ -232,7 +233,7 @@ def inverted_night_limits(calendar: DataFrame) -> DataFrame:
         F.col("date").cast("date").alias("date"),
         "minimum_nights",
         "maximum_nights",
-        F.least("minimum_nights", "maximum_nights").alias("smaller_limit"),
+        row_minimum_of("minimum_nights", "maximum_nights").alias("smaller_limit"),
     )
 
 
