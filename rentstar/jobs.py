@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import session
 from .plans import amenities, build, checks, marts, reports, staging, star
-from .streaming import jobs as streaming
+from .plans.contracts import check_schema
 from .sources.raw import read_source, read_sources
+from .sources.schemas import STAR_TABLES
 from .sources.sinks import publish_table, publish_view
-from .plans.contracts import check_schema
+from .streaming import jobs as streaming
 
 
 def tables_root(spark: SparkSession, source_dir: str) -> str:
     """Where the tables built from ``source_dir`` are published."""
-    warehouse = session._strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
+    warehouse = session.strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return os.path.join(warehouse, "rentstar", tag)
 
@@ -342,17 +343,11 @@ def _star_plans(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     sources = read_sources(spark, source_dir)
     plans: dict[str, DataFrame] = {}
     builders = build.star_builders(spark, sources, plans)
-    for name in star_tables():
+    for name in STAR_TABLES:
         plans[name] = builders[name]()
     return plans
 
 
-def star_tables() -> tuple[str, ...]:
-    from .sources.schemas import STAR_TABLES
-
-    return STAR_TABLES
-
-
 def fact_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.fact_foreign_key_orphans(_star_plans(spark, source_dir))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,20 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = os.path.join(_strip_scheme(warehouse), "_checkpoints")
+        root = os.path.join(strip_scheme(warehouse), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
-def durable_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the checkpoint root, shared by every executor."""
-    return os.path.join(checkpoint_root(spark), *parts)
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def _strip_scheme(path: str) -> str:
+def strip_scheme(path: str) -> str:
+    """A local path from a ``file:`` URI; other paths unchanged."""
     return path[len("file:"):] if path.startswith("file:") else path
