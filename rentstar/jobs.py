@@ -370,8 +370,12 @@ def run_all_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full build publishes its seven tables under ``star/``, apart from
+    the tables the single-table jobs publish, so neither replaces files that
+    a DataFrame returned by the other still reads."""
     session.prepare(spark)
-    return build.build_star_schema(spark, read_sources(spark, source_dir), tables_root(spark, source_dir))
+    root = os.path.join(tables_root(spark, source_dir), "star")
+    return build.build_star_schema(spark, read_sources(spark, source_dir), root)
 
 
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
