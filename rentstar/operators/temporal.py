@@ -158,7 +158,7 @@ def value_change_between(
 def carry_last(
     df: DataFrame,
     by: Sequence[str],
-    bucket: str,
+    bucket: str | Sequence[str],
     order: Column,
     value: Column,
     name: str,
@@ -167,32 +167,42 @@ def carry_last(
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` before each row (or at it, with
     ``inclusive``) in ``order`` within ``by``; with ``reverse`` the first one
-    after it.  ``bucket`` must be non-decreasing along ``order`` (such as the
-    day of a timestamp that leads ``order``).
-
-    The scan runs in two levels so that no task holds a whole key: rows are
-    windowed per key and bucket, and a small table with each bucket's last
-    value carries values across buckets.  The rows per task are bounded by a
-    bucket's rows, however many rows one key holds.  With ``value`` a struct
-    that is never NULL this is the previous (or next) row.
+    after it.  ``bucket`` names one column, or several nested ones from
+    coarse to fine (such as day, then minute), each non-decreasing along
+    ``order``.
+
+    The scan runs in levels so that no task holds a whole key: rows are
+    windowed per key and finest bucket; a summary with each bucket's last
+    value is scanned the same way one level up (recursively), and carries
+    values across buckets.  Each level's groups are bounded by its bucket
+    width (a minute's rows, a day's minutes, the days in the span), however
+    many rows one key holds.  With ``value`` a struct that is never NULL this
+    is the previous (or next) row.
     """
     by = list(by)
+    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
     ordered = df.withColumn("_ord", order).withColumn("_val", value)
     ord_col = F.col("_ord").desc() if reverse else F.col("_ord").asc()
     stop = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*by, bucket).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, stop)
+    w_in = Window.partitionBy(*by, *buckets).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, stop)
     inside = ordered.withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))
     pick = F.min_by if reverse else F.max_by
-    # Per bucket, its last non-null value (NULL if none): rows with a NULL
-    # value get a NULL ordering and are skipped by max_by / min_by.
-    buckets = ordered.groupBy(*by, bucket).agg(
+    # Per finest bucket, its last non-null value (NULL if none): rows with a
+    # NULL value get a NULL ordering and are skipped by max_by / min_by.
+    summary = ordered.groupBy(*by, *buckets).agg(
         pick("_val", F.when(F.col("_val").isNotNull(), F.col("_ord"))).alias("_edge")
     )
-    b_col = F.col(bucket).desc() if reverse else F.col(bucket).asc()
-    w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
-    prior = buckets.select(*by, bucket, F.last("_edge", ignorenulls=True).over(w_b).alias("_prior"))
-    # The per-bucket table grows with the data (and may carry wide values),
-    # so it is never broadcast: the rows are already partitioned by key and
-    # bucket, and a merge join shuffles only the bucket table.
-    out = inside.join(prior.hint("merge"), [*by, bucket], "left")
+    finest, coarser = buckets[-1], buckets[:-1]
+    if coarser:
+        prior = carry_last(
+            summary, by, coarser, F.col(finest), F.col("_edge"), "_prior", reverse=reverse
+        ).select(*by, *buckets, "_prior")
+    else:
+        b_col = F.col(finest).desc() if reverse else F.col(finest).asc()
+        w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
+        prior = summary.select(*by, *buckets, F.last("_edge", ignorenulls=True).over(w_b).alias("_prior"))
+    # The bucket summaries grow with the data (and may carry wide values), so
+    # they are never broadcast: the rows are already partitioned by key and
+    # bucket, and a merge join shuffles only the summary.
+    out = inside.join(prior.hint("merge"), [*by, *buckets], "left")
     return out.select(*df.columns, F.coalesce(F.col("_in"), F.col("_prior")).alias(name))

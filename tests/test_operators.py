@@ -45,15 +45,21 @@ def test_carry_last_matches_one_window(spark, reverse, inclusive):
              datetime.datetime(2021, 1, 1) + datetime.timedelta(minutes=rnd.randint(0, 60 * 24 * 20)),
              rnd.choice([None, "p", "q", "r"])) for _ in range(600)]
     rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())
-    df = spark.createDataFrame(rows, "k int, t timestamp, v string").withColumn("day", F.to_date("t"))
+    df = (
+        spark.createDataFrame(rows, "k int, t timestamp, v string")
+        .withColumn("day", F.to_date("t"))
+        .withColumn("hour", F.date_trunc("hour", "t"))
+    )
     got = temporal.carry_last(df, ["k"], "day", F.col("t"), F.col("v"), "c", inclusive=inclusive, reverse=reverse)
+    nested = temporal.carry_last(
+        df, ["k"], ["day", "hour"], F.col("t"), F.col("v"), "c", inclusive=inclusive, reverse=reverse
+    )
     order = F.col("t").desc() if reverse else F.col("t").asc()
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     w = Window.partitionBy("k").orderBy(order).rowsBetween(*frame)
-    want = df.withColumn("c", F.last("v", ignorenulls=True).over(w))
-    assert sorted(map(tuple, got.select("k", "t", "c").collect()), key=str) == sorted(
-        map(tuple, want.select("k", "t", "c").collect()), key=str
-    )
+    want = sorted(map(tuple, df.withColumn("c", F.last("v", ignorenulls=True).over(w)).select("k", "t", "c").collect()), key=str)
+    assert sorted(map(tuple, got.select("k", "t", "c").collect()), key=str) == want
+    assert sorted(map(tuple, nested.select("k", "t", "c").collect()), key=str) == want
 
 
 def test_consecutive_runs(spark):
