@@ -368,11 +368,16 @@ def neighborhood_revenue_rank_by_month(fact: DataFrame, listings_dim: DataFrame)
     ranked = rank_within(monthly, ["month"], [F.desc("revenue_usd"), F.asc("neighborhood")]).withColumn(
         "rank", F.col("rank").cast("int")
     )
-    previous = ranked.select(
-        "neighborhood", F.add_months("month", 1).alias("month"), F.col("rank").alias("previous_rank")
-    )
-    return ranked.join(previous, ["neighborhood", "month"], "left").select(
-        "neighborhood", "month", "revenue_usd", "rank", "previous_rank"
+    # A neighborhood's months are few (the calendar's span): the previous
+    # row's rank counts only if it is the calendar month before.
+    w = Window.partitionBy("neighborhood").orderBy("month")
+    before = F.lag("month").over(w) == F.add_months("month", -1)
+    return ranked.select(
+        "neighborhood",
+        "month",
+        "revenue_usd",
+        "rank",
+        F.when(before, F.lag("rank").over(w)).alias("previous_rank"),
     )
 
 
