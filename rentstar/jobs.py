@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import session
+from . import __version__, session
 from .plans import amenities, build, checks, marts, reports, staging, star
 from .plans.contracts import check_schema
 from .sources.raw import read_source, read_sources
@@ -395,11 +395,13 @@ def publish_fact_partitioned_by_month(spark: SparkSession, source_dir: str) -> D
 def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     """Checkpoint folder and result table of stream job ``name``.
 
-    The checkpoint sits beside the table it feeds, so the two are kept or
-    removed together and a restart always resumes against its own output.
+    Both sit together under a folder named for the package version: a
+    restart always resumes against its own output, and a release that
+    changes a stream's state starts from a fresh checkpoint instead of
+    failing on an old one.
     """
-    root = tables_root(spark, source_dir)
-    return os.path.join(root, "_streams", name), os.path.join(root, name)
+    base = os.path.join(tables_root(spark, source_dir), "streams", __version__, name)
+    return os.path.join(base, "_checkpoint"), os.path.join(base, "table")
 
 
 def source_stream_path(source_dir: str, name: str) -> str:
