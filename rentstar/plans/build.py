@@ -52,10 +52,10 @@ def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], roo
     not-null and unique columns and foreign keys are verified on that
     checkpoint; only then is it written.  Tables that do not depend on each
     other (the four dimensions and the fact; then the two marts) are computed
-    as concurrent Spark jobs, but they are checked and published strictly in
-    order: the first failure raises ``ContractError`` and nothing from that
-    table on is published.  Returns one row per published table with its row
-    count.
+    and checked as concurrent Spark jobs (the driver threads only submit
+    jobs).  Publishing follows the dependency order: the first failing table
+    raises ``ContractError`` and nothing from that table on is published.
+    Returns one row per published table with its row count.
     """
     rs_session.checkpoint_root(spark)
     publish_staging_views(dict(sources))
@@ -65,23 +65,29 @@ def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], roo
     def prepare(name: str) -> DataFrame:
         return check_schema(builders[name](), name).checkpoint(eager=True)
 
+    def failures(name: str, parents: Mapping[str, DataFrame]) -> list:
+        tests = constraint_tests(name)
+        return run_declared_tests({**parents, name: prepared[name]}, tests).filter(~F.col("passed")).collect()
+
+    def publish(name: str) -> tuple[str, int]:
+        stored = publish_table(prepared[name], os.path.join(root, name))
+        published[name] = stored
+        return name, stored.count()
+
     counts = []
+    prepared: dict[str, DataFrame] = {}
     for wave in (STAR_TABLES[:5], STAR_TABLES[5:]):
         with ThreadPoolExecutor(max_workers=len(wave)) as pool:
-            prepared = dict(zip(wave, pool.map(prepare, wave)))
-        for name in wave:
-            df = prepared[name]
-            failed = (
-                run_declared_tests({**published, name: df}, constraint_tests(name))
-                .filter(~F.col("passed"))
-                .collect()
-            )
-            if failed:
-                detail = "; ".join(f"{r.column_name} {r.check_name}: {r.failures}" for r in failed)
-                raise ContractError(f"{name} refused: {detail}")
-            stored = publish_table(df, os.path.join(root, name))
-            published[name] = stored
-            counts.append((name, stored.count()))
+            prepared.update(zip(wave, pool.map(prepare, wave)))
+            # Checks read the prepared (checkpointed) parents, so they can all
+            # run at once; publishing still stops at the first failure in order.
+            parents = {**published, **prepared}
+            found = list(pool.map(lambda n: failures(n, parents), wave))
+            stop = next((i for i, f in enumerate(found) if f), len(wave))
+            counts += list(pool.map(publish, wave[:stop]))
+        if stop < len(wave):
+            detail = "; ".join(f"{r.column_name} {r.check_name}: {r.failures}" for r in found[stop])
+            raise ContractError(f"{wave[stop]} refused: {detail}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

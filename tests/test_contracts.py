@@ -55,3 +55,23 @@ def test_build_publishes_all_tables(spark):
         "mart_max_stay": 3,
     }
     assert sorted(os.listdir(root)) == sorted(result)
+
+
+def test_build_stops_at_the_first_failing_table(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="rentstar-build-")
+    src = fixtures.all_sources(spark)
+    real = build.star_builders
+
+    def corrupted(*args, **kwargs):
+        builders = real(*args, **kwargs)
+        good = builders["mart_monthly_revenue"]
+        # An invented fault: every mart row delivered twice breaks its unique key.
+        builders["mart_monthly_revenue"] = lambda: good().unionByName(good())
+        return builders
+
+    monkeypatch.setattr(build, "star_builders", corrupted)
+    with pytest.raises(ContractError, match="mart_monthly_revenue refused"):
+        build.build_star_schema(spark, src, root)
+    published = set(os.listdir(root))
+    assert {"dim_dates", "dim_hosts", "dim_neighborhoods", "dim_listings", "fct_listings_daily"} <= published
+    assert "mart_monthly_revenue" not in published and "mart_max_stay" not in published
