@@ -3,8 +3,6 @@ within their bounds, and plans keep the properties that make them scale."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,14 +28,14 @@ def test_validation_counts_planted_faults(spark):
 
 
 def test_orphans_and_duplicates_on_odd_tables(spark):
-    odd = data_dir("odd") if os.path.isdir(data_dir("odd")) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = data_dir("odd")
     dups = jobs.duplicate_calendar_days(spark, odd)
     assert dups.filter("distinct_versions > 1").count() > 0
     assert jobs.duplicate_listing_ids(spark, odd).filter("distinct_versions > 1").count() > 0
 
 
 def test_fact_stops_on_differing_calendar_rows(spark):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = data_dir("odd")
     with pytest.raises(Exception, match="differing rows"):
         jobs.fct_listings_daily(spark, odd)
 

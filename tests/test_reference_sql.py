@@ -24,3 +24,42 @@ def con(small_dir):
 def test_job_matches_reference_sql(spark, small_dir, con, name):
     job = getattr(jobs, name)
     assert_same(job(spark, small_dir), con, reference_sql.statement(name))
+
+
+# Jobs whose results are defined even when listing ids or calendar days hold
+# differing copies; on the odd tables they must still match their SQL.
+ODD_SAFE = [
+    "validate_raw_sources",
+    "duplicate_calendar_days",
+    "duplicate_listing_ids",
+    "invalid_review_scores",
+    "orphan_listing_references",
+    "inverted_night_limits",
+    "calendar_date_gaps",
+    "host_attribute_conflicts",
+    "listing_review_metrics",
+    "modal_night_limits",
+    "dim_hosts",
+    "dim_neighborhoods",
+    "amenity_list_history",
+    "amenity_change_diffs",
+    "stream_latest_amenities",
+    "stream_review_metrics",
+    "stream_changelog_hourly_syncs",
+    "ingest_raw_sources",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    from .conftest import data_dir
+
+    return duck(data_dir("odd"))
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_con, name):
+    from .conftest import data_dir
+
+    job = getattr(jobs, name)
+    assert_same(job(spark, data_dir("odd")), odd_con, reference_sql.statement(name))
