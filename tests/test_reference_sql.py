@@ -47,6 +47,10 @@ ODD_SAFE = [
     "stream_review_metrics",
     "stream_changelog_hourly_syncs",
     "ingest_raw_sources",
+    "stage_listings",
+    "stage_calendar",
+    "stage_reviews",
+    "stage_amenities_changelog",
 ]
 
 
