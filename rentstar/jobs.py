@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -338,7 +339,7 @@ def host_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star_plans(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All seven star tables as plans over the raw sources (nothing written)."""
+    """All seven star tables as lazy plans over the raw sources."""
     session.prepare(spark)
     sources = read_sources(spark, source_dir)
     plans: dict[str, DataFrame] = {}
@@ -348,13 +349,29 @@ def _star_plans(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return plans
 
 
+def _star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All seven star tables computed once each (checkpointed, nothing
+    published): the dimensions and the fact as concurrent jobs, then the
+    marts from them.  The check reports read these instead of re-deriving
+    the tables in every check."""
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    sources = read_sources(spark, source_dir)
+    tables: dict[str, DataFrame] = {}
+    builders = build.star_builders(spark, sources, tables)
+    for wave in (STAR_TABLES[:5], STAR_TABLES[5:]):
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            tables.update(zip(wave, pool.map(lambda n: builders[n]().checkpoint(eager=True), wave)))
+    return tables
+
+
 def fact_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.fact_foreign_key_orphans(_star_plans(spark, source_dir))
 
 
 def enforce_output_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every star table's schema check and declared constraints, as a report."""
-    return checks.contract_report(_star_plans(spark, source_dir))
+    return checks.contract_report(_star_tables(spark, source_dir))
 
 
 def run_all_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,7 +379,7 @@ def run_all_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     session.prepare(spark)
     sources = read_sources(spark, source_dir)
     staged = {view: stage(sources[src]) for view, (src, stage) in staging.STAGING.items()}
-    relations = {**sources, **staged, **_star_plans(spark, source_dir)}
+    relations = {**sources, **staged, **_star_tables(spark, source_dir)}
     return checks.run_declared_tests(relations)
 
 
