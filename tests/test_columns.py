@@ -89,3 +89,13 @@ def test_row_minimum_and_casts(spark):
     df = spark.createDataFrame([(3, 2), (None, 1)], "a int, b int")
     assert [r.m for r in C.add_row_minimum(df, ["a", "b"], "m").collect()] == [2, None]
     assert C.cast_columns(df, {"a": "string"}).schema["a"].dataType.simpleString() == "string"
+
+
+def test_amenity_lists_with_null_names_stop_the_job(spark):
+    from rentstar.plans.amenities import decoded_list_of
+
+    ok = spark.createDataFrame([('["a"]',)], "a string").select(decoded_list_of("a").alias("n"))
+    assert ok.first().n == ["a"]
+    bad = spark.createDataFrame([('["a", null]',)], "a string").select(decoded_list_of("a").alias("n"))
+    with pytest.raises(Exception, match="null name"):
+        bad.collect()
