@@ -176,9 +176,16 @@ def refresh_fact(
     """
     progress = os.path.join(path, "_progress")
     done = _completed_batches(spark, progress)
+    if done < len(batches) - 1:
+        # The changelog reduction and the listing attributes do not depend on
+        # the batch: compute them once and let every batch reuse them.
+        rs_session.checkpoint_root(spark)
+        change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+        attributes = star.listing_attributes(listings).checkpoint(eager=True)
     for number, batch in enumerate(batches):
         if number <= done:
             continue
-        merge_by_listing_day(star.fct_listings_daily(batch, changelog, listings), path)
+        fact = star.fct_listings_daily(batch, None, None, change_flags=change_flags, attributes=attributes)
+        merge_by_listing_day(fact, path)
         spark.createDataFrame([(number,)], "batch int").write.mode("overwrite").json(progress)
     return stored_fact(spark, path)

@@ -294,14 +294,42 @@ def _flags_struct(upper_text: Column) -> Column:
     )
 
 
+def daily_change_flags(changelog: DataFrame, end: str = ANALYSIS_END) -> DataFrame:
+    """The latest change per listing and day (greatest time, then a list
+    before a NULL list, then the greatest text) as a ``flags`` struct: whether
+    it carries a list, and the seven amenity flags of that list.
+
+    The list text breaks ties, so it travels in this one shuffle; the flags
+    are derived from the winners only.  The result is narrow and can be
+    computed once and reused by every batch of an incremental build.
+    """
+    changes = _changes(changelog).filter(F.col("change_day") < F.lit(end).cast("date"))
+    latest = latest_per_key(changes, ["listing_id", "change_day"], _change_rank(), "_best").select(
+        "listing_id", "change_day", F.upper(F.col("_best.amenities")).alias("_upper")
+    )
+    return latest.select("listing_id", "change_day", _flags_struct(F.col("_upper")).alias("flags"))
+
+
+def listing_attributes(listings: DataFrame) -> DataFrame:
+    """Per known listing: host, neighborhood and the flags of its own list
+    (the fallback before its first change)."""
+    return (
+        known_listings(listings)
+        .select(F.col("id").alias("listing_id"), "host_id", "neighborhood", F.upper("amenities").alias("_upper"))
+        .select("listing_id", "host_id", "neighborhood", _flags_struct(F.col("_upper")).alias("own"))
+    )
+
+
 def fct_listings_daily(
     calendar: DataFrame,
-    changelog: DataFrame,
-    listings: DataFrame,
+    changelog: DataFrame | None,
+    listings: DataFrame | None,
     start: str = ANALYSIS_START,
     end: str = ANALYSIS_END,
     at: Column | None = None,
     extra: tuple[str, ...] = (),
+    change_flags: DataFrame | None = None,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per known listing and analysis day: keys, revenue, price,
     reservation flag and the seven amenity flags in force that day.
@@ -312,19 +340,17 @@ def fct_listings_daily(
     changes are unioned and shuffled once by listing; the as-of carry-forward,
     the repeat check and the join to the (co-partitioned) listings follow
     without another shuffle of the calendar.  ``extra`` names raw calendar
-    columns to carry after the fact's own columns.
+    columns to carry after the fact's own columns.  ``change_flags`` and
+    ``attributes`` (from ``daily_change_flags`` and ``listing_attributes``)
+    may be passed precomputed, so that batches of calendar rows reuse them.
     """
     day = F.col("date").cast("date")
     cal = calendar.filter(in_period(day, start, end)).select(
         "listing_id", day.alias("day"), F.struct(*calendar.columns).alias("raw")
     )
-    # The latest change per listing and day (its text breaks ties, so it
-    # travels in the shuffle anyway); flags are derived from the winners only.
-    changes = _changes(changelog).filter(F.col("change_day") < F.lit(end).cast("date"))
-    latest = latest_per_key(changes, ["listing_id", "change_day"], _change_rank(), "_best").select(
-        "listing_id", "change_day", F.upper(F.col("_best.amenities")).alias("_upper")
-    ).select("listing_id", "change_day", _flags_struct(F.col("_upper")).alias("flags"))
-    asof = carry_forward(cal, latest, ["listing_id"], "day", "change_day", "flags", "am")
+    if change_flags is None:
+        change_flags = daily_change_flags(changelog, end)
+    asof = carry_forward(cal, change_flags, ["listing_id"], "day", "change_day", "flags", "am")
     # Whole-row repeats collapse here; differing rows stop the job.  The
     # guard sits on listing_id, which every consumer reads, so column
     # pruning can never drop it.
@@ -338,11 +364,7 @@ def fct_listings_daily(
         "raw",
         "am",
     )
-    own = (
-        known_listings(listings)
-        .select(F.col("id").alias("listing_id"), "host_id", "neighborhood", F.upper("amenities").alias("_upper"))
-        .select("listing_id", "host_id", "neighborhood", _flags_struct(F.col("_upper")).alias("own"))
-    )
+    own = attributes if attributes is not None else listing_attributes(listings)
     joined = one_per_day.join(own, "listing_id", "inner")
     flags = [
         F.when(F.col("am.has_list"), F.col("am." + name))

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session as rs_session
 from ..functions.columns import date_of, money_of, month_of, timestamp_of
 from ..plans import star
 from ..plans.build import merge_by_listing_day, stored_fact
@@ -185,8 +186,15 @@ def run_daily_fact_upserts(stream: DataFrame, changelog: DataFrame, listings: Da
     changelog read whole) and upsert them into the stored fact by listing
     and day; the stored table ends equal to the fact built in one go."""
 
+    # The changelog reduction and the listing attributes are the same for
+    # every micro-batch: compute them once, checkpointed, before the stream.
+    rs_session.checkpoint_root(stream.sparkSession)
+    change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+    attributes = star.listing_attributes(listings).checkpoint(eager=True)
+
     def sink(batch: DataFrame, _epoch: int) -> None:
-        merge_by_listing_day(star.fct_listings_daily(batch, changelog, listings), path)
+        fact = star.fct_listings_daily(batch, None, None, change_flags=change_flags, attributes=attributes)
+        merge_by_listing_day(fact, path)
 
     _run(stream, "append", checkpoint, sink)
     return stored_fact(stream.sparkSession, path)
