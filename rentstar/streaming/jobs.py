@@ -57,9 +57,17 @@ def _key_bucket(*cols: str):
     return F.pmod(F.xxhash64(*cols), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _upsert(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def _upsert(path: str, keys: list[str], folder=None) -> Callable[[DataFrame, int], None]:
+    """Merge each micro-batch into the table at ``path`` by ``keys``.
+
+    Rows are stored one folder per ``folder`` value (a column expression of
+    the key; by default a hash bucket of it), and a batch rewrites only the
+    folders it touches.
+    """
+
     def sink(batch: DataFrame, _epoch: int) -> None:
-        merge_into(batch.withColumn("_bucket", _key_bucket(*keys)), path, keys, "_bucket")
+        part = folder if folder is not None else _key_bucket(*keys)
+        merge_into(batch.withColumn("_bucket", part), path, keys, "_bucket")
 
     return sink
 
@@ -172,7 +180,9 @@ def changelog_hourly_syncs(stream: DataFrame) -> DataFrame:
 
 
 def run_changelog_hourly_syncs(stream: DataFrame, checkpoint: str, path: str) -> DataFrame:
-    _run(changelog_hourly_syncs(stream), "update", checkpoint, _upsert(path, ["listing_id", "window_start"]))
+    # Windows are stored by day, so a micro-batch rewrites only the days it touches.
+    by_day = F.to_date("window_start")
+    _run(changelog_hourly_syncs(stream), "update", checkpoint, _upsert(path, ["listing_id", "window_start"], by_day))
     return _stored(
         stream.sparkSession, path, ["listing_id", "window_start", "window_end", "syncs", "changed_lists"]
     )
