@@ -180,9 +180,10 @@ def changelog_hourly_syncs(stream: DataFrame) -> DataFrame:
 
 
 def run_changelog_hourly_syncs(stream: DataFrame, checkpoint: str, path: str) -> DataFrame:
-    # Windows are stored by day, so a micro-batch rewrites only the days it touches.
-    by_day = F.to_date("window_start")
-    _run(changelog_hourly_syncs(stream), "update", checkpoint, _upsert(path, ["listing_id", "window_start"], by_day))
+    # Windows are stored by month, so a micro-batch rewrites only the months
+    # it touches rather than the whole table.
+    by_month = F.trunc(F.to_date("window_start"), "month")
+    _run(changelog_hourly_syncs(stream), "update", checkpoint, _upsert(path, ["listing_id", "window_start"], by_month))
     return _stored(
         stream.sparkSession, path, ["listing_id", "window_start", "window_end", "syncs", "changed_lists"]
     )
