@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_difference_of, month_of, shifted_date_of
-from ..operators.relational import percentage_of, rank_within, ratio_of, share_of_total
+from ..operators.relational import rank_within, ratio_of, share_of_total
 from ..operators.temporal import with_previous
 from .star import FLAG_COLUMNS
 

@@ -30,7 +30,6 @@ from ..functions.columns import (
     nullable_key_of,
     period_start_of,
     surrogate_key_of,
-    text_match_of,
     timestamp_of,
 )
 from ..operators.relational import distinct_by_key, mode_by
