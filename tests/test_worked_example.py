@@ -6,6 +6,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentstar.plans import marts, star
 
@@ -89,3 +90,31 @@ def test_hosts_and_neighborhoods(src):
     assert hosts == {10: "A2", 20: "B", 30: "C"}
     hoods = {r.neighborhood: (r.total_listings, r.avg_accommodates) for r in star.dim_neighborhoods(src["listings"]).collect()}
     assert hoods == {"North": (2, 4.0), "South": (2, 2.5)}
+
+
+def test_tied_change_times_prefer_a_list_then_the_greatest_text(spark):
+    from rentstar.sources.schemas import source_schema
+
+    # Invented rows: three changes of one listing at the same instant.
+    listings = spark.createDataFrame(
+        [(7, 70, "Hood", '["Heating"]')], "id long, host_id long, neighborhood string, amenities string"
+    )
+    listings = listings.select(*[
+        (listings[f.name] if f.name in listings.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in source_schema("listings").fields
+    ])
+    calendar = spark.createDataFrame(
+        [(7, "2021-03-01", "t", None, "$10.00", 1, 5)], source_schema("calendar")
+    )
+    changelog = spark.createDataFrame(
+        [
+            (7, "2021-03-01 10:00:00", None),
+            (7, "2021-03-01 10:00:00", '["Air conditioning"]'),
+            (7, "2021-03-01 10:00:00", '["Wifi"]'),
+        ],
+        source_schema("amenities_changelog"),
+    )
+    day = star.amenities_in_force_daily(calendar, changelog, listings).first()
+    assert day.amenities_array == '["Wifi"]'
+    fact = star.fct_listings_daily(calendar, changelog, listings).first()
+    assert fact.has_wifi and not fact.has_air_conditioning and not fact.has_heating
