@@ -5,13 +5,15 @@ Design notes for large inputs:
 
 * Every per-listing window is partitioned by listing id.  A listing holds at
   most one calendar row per day and, after the changelog is cut to one change
-  per listing and day, at most one change per day, so the rows per task are
-  bounded by the calendar's date span however large the tables grow.
+  per listing and day, at most one change per day, so each listing's window
+  holds at most twice the days of the date span, however large the tables
+  grow.
 * The changelog (the largest source, with one listing owning a large share of
   it) is reduced to its latest change per listing and day by an aggregation
   with map-side partial results before anything is shuffled by listing.
-* The amenity flags are computed from the list text before the as-of join, so
-  only seven booleans travel with each listing-day instead of the list text.
+* The amenity flags are computed from each day's winning list before the
+  as-of join, so only seven booleans travel with each listing-day instead of
+  the list text.
 * Host attributes come from a min-by aggregation (partial results per map
   task), so a property manager owning many listings does not land in one task.
 """
