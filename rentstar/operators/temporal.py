@@ -1,8 +1,11 @@
 """Time-ordered operators: as-of joins, runs of consecutive dates, date
 spines, previous-row comparisons and two-date changes.
 
-All of them partition by an entity key and order by time inside it, so each
-task holds whole entities; the work per entity is bounded by its own history.
+Most of them partition by an entity key and order by time inside it, which
+suits entities whose history is bounded (a listing's calendar days).  Where
+one entity may own a large share of all rows, ``latest_per_key`` reduces it
+with map-side partial aggregation first, and ``carry_last`` scans it in
+nested time buckets so that no group grows with that entity's share.
 """
 
 from __future__ import annotations
