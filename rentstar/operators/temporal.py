@@ -11,7 +11,6 @@ nested time buckets so that no group grows with that entity's share.
 from __future__ import annotations
 
 import datetime
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
