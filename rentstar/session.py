@@ -14,7 +14,6 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Upper-casing long amenity lists dominates the flag computation; Java's
     # Unicode case mapping is about twice as fast as ICU's here.
     "spark.sql.icu.caseMappings.enabled": "false",
