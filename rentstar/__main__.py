@@ -39,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
-        print("\n".join(names))
+        for name in names:
+            summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:48s} {summary[0] if summary else ''}")
         return 0
     if args.job not in names or not args.source_dir:
         parser.error(f"choose a job from --list and give a source folder (got {args.job!r})")
