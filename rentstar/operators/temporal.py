@@ -181,30 +181,66 @@ def carry_last(
     many rows one key holds.  With ``value`` a struct that is never NULL this
     is the previous (or next) row.
     """
+    return carry_many(df, by, bucket, order, [(value, name, inclusive, reverse)])
+
+
+def carry_many(
+    df: DataFrame,
+    by: Sequence[str],
+    bucket: str | Sequence[str],
+    order: Column,
+    specs: Sequence[tuple[Column, str, bool, bool]],
+) -> DataFrame:
+    """Several ``carry_last`` scans of one ordering in the same stages.
+
+    ``specs`` holds ``(value, name, inclusive, reverse)`` for each column to
+    add.  The scans share the partitioning, the per-bucket summaries, the
+    recursion and the join back, so adding a scan adds windows and aggregate
+    columns, not shuffles.
+    """
     by = list(by)
     buckets = [bucket] if isinstance(bucket, str) else list(bucket)
-    ordered = df.withColumn("_ord", order).withColumn("_val", value)
-    ord_col = F.col("_ord").desc() if reverse else F.col("_ord").asc()
-    stop = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*by, *buckets).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, stop)
-    inside = ordered.withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))
-    pick = F.min_by if reverse else F.max_by
-    # Per finest bucket, its last non-null value (NULL if none): rows with a
-    # NULL value get a NULL ordering and are skipped by max_by / min_by.
+    ordered = df.withColumn("_ord", order)
+    for i, (value, _name, _inc, _rev) in enumerate(specs):
+        ordered = ordered.withColumn(f"_val{i}", value)
+    inside = ordered
+    for i, (_value, _name, inclusive, reverse) in enumerate(specs):
+        ord_col = F.col("_ord").desc() if reverse else F.col("_ord").asc()
+        stop = Window.currentRow if inclusive else -1
+        w_in = Window.partitionBy(*by, *buckets).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, stop)
+        inside = inside.withColumn(f"_in{i}", F.last(f"_val{i}", ignorenulls=True).over(w_in))
+    # Per finest bucket, its last (or, reversed, first) non-null value of each
+    # scan: rows with a NULL value get a NULL ordering and are skipped.
     summary = ordered.groupBy(*by, *buckets).agg(
-        pick("_val", F.when(F.col("_val").isNotNull(), F.col("_ord"))).alias("_edge")
+        *[
+            (F.min_by if reverse else F.max_by)(
+                f"_val{i}", F.when(F.col(f"_val{i}").isNotNull(), F.col("_ord"))
+            ).alias(f"_edge{i}")
+            for i, (_value, _name, _inc, reverse) in enumerate(specs)
+        ]
     )
     finest, coarser = buckets[-1], buckets[:-1]
+    priors = [f"_prior{i}" for i in range(len(specs))]
     if coarser:
-        prior = carry_last(
-            summary, by, coarser, F.col(finest), F.col("_edge"), "_prior", reverse=reverse
-        ).select(*by, *buckets, "_prior")
+        prior = carry_many(
+            summary,
+            by,
+            coarser,
+            F.col(finest),
+            [(F.col(f"_edge{i}"), priors[i], False, reverse) for i, (_v, _n, _inc, reverse) in enumerate(specs)],
+        ).select(*by, *buckets, *priors)
     else:
-        b_col = F.col(finest).desc() if reverse else F.col(finest).asc()
-        w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
-        prior = summary.select(*by, *buckets, F.last("_edge", ignorenulls=True).over(w_b).alias("_prior"))
+        cols = []
+        for i, (_value, _name, _inc, reverse) in enumerate(specs):
+            b_col = F.col(finest).desc() if reverse else F.col(finest).asc()
+            w_b = Window.partitionBy(*by).orderBy(b_col).rowsBetween(Window.unboundedPreceding, -1)
+            cols.append(F.last(f"_edge{i}", ignorenulls=True).over(w_b).alias(priors[i]))
+        prior = summary.select(*by, *buckets, *cols)
     # The bucket summaries grow with the data (and may carry wide values), so
     # they are never broadcast: the rows are already partitioned by key and
     # bucket, and a merge join shuffles only the summary.
     out = inside.join(prior.hint("merge"), [*by, *buckets], "left")
-    return out.select(*df.columns, F.coalesce(F.col("_in"), F.col("_prior")).alias(name))
+    return out.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"_in{i}"), F.col(priors[i])).alias(name) for i, (_v, name, _inc, _rev) in enumerate(specs)],
+    )

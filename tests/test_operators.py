@@ -109,3 +109,27 @@ def test_top_row_per_key(spark):
         for r in relational.top_row_per_key(df, ["k"], [F.desc_nulls_last("n"), F.asc("s")]).collect()
     }
     assert got == {1: ("c", 9), 2: (None, 1)}
+
+
+def test_carry_many_matches_separate_windows(spark):
+    rnd = random.Random(5)
+    rows = [(1 if rnd.random() < 0.6 else 2,
+             datetime.datetime(2021, 3, 1) + datetime.timedelta(minutes=rnd.randint(0, 60 * 24 * 6)),
+             rnd.choice([None, "x", "y"])) for _ in range(300)]
+    rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())
+    df = (
+        spark.createDataFrame(rows, "k int, t timestamp, v string")
+        .withColumn("day", F.to_date("t"))
+        .withColumn("minute", F.date_trunc("minute", "t"))
+    )
+    got = temporal.carry_many(
+        df, ["k"], ["day", "minute"], F.col("t"),
+        [(F.col("v"), "back", False, False), (F.col("v"), "ahead", True, True)],
+    )
+    fwd = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    bwd = Window.partitionBy("k").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.withColumn("back", F.last("v", ignorenulls=True).over(fwd)).withColumn(
+        "ahead", F.last("v", ignorenulls=True).over(bwd)
+    )
+    cols = ["k", "t", "back", "ahead"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
