@@ -44,3 +44,22 @@ def test_csv_keeps_quoted_json_lists_and_empty_strings(spark):
     assert rows[1].amenities == '["Wifi", "Fast wifi, 512 Mbps"]'
     assert rows[2].amenities == '["Line one\nline two"]'
     assert rows[3].amenities == "" and rows[4].amenities is None and rows[4].change_at is None
+
+
+def test_month_publishing_replaces_only_the_months_written(spark):
+    from rentstar import jobs
+    from rentstar.plans import build
+
+    fact = jobs._fact(spark, data_dir("sf0.001")).drop("updated_at")
+    path = os.path.join(tempfile.mkdtemp(prefix="rentstar-months-"), "fact")
+    first = {r.month: r.row_count for r in build.publish_by_month(fact, path).collect()}
+    july = fact.filter("date >= DATE'2021-07-01' AND date < DATE'2021-08-01'")
+    # Rewrite one month with only its first week.
+    written = build.publish_by_month(july.filter("date < DATE'2021-07-08'"), path).collect()
+    assert [r.month.isoformat() for r in written] == ["2021-07-01"]
+    after = {r.month: r.n for r in build.read_by_month(spark, path).groupBy("month").agg(F.count("*").alias("n")).collect()}
+    for month, n in first.items():
+        if month.isoformat() == "2021-07-01":
+            assert after[month] == july.filter("date < DATE'2021-07-08'").count() < n
+        else:
+            assert after[month] == n
