@@ -75,3 +75,17 @@ def test_build_stops_at_the_first_failing_table(spark, monkeypatch):
     published = set(os.listdir(root))
     assert {"dim_dates", "dim_hosts", "dim_neighborhoods", "dim_listings", "fct_listings_daily"} <= published
     assert "mart_monthly_revenue" not in published and "mart_max_stay" not in published
+
+
+def test_reruns_leave_one_identical_copy(spark):
+    root = tempfile.mkdtemp(prefix="rentstar-rerun-")
+    src = fixtures.all_sources(spark)
+    first = {r.table_name: (r.rows_read, r.rows_written) for r in build.ingest_raw_sources(spark, src, root).collect()}
+    again = {r.table_name: (r.rows_read, r.rows_written) for r in build.ingest_raw_sources(spark, src, root).collect()}
+    assert first == again and all(a == b for a, b in first.values())
+
+    build.build_star_schema(spark, src, root)
+    before = spark.read.parquet(os.path.join(root, "fct_listings_daily")).drop("updated_at").collect()
+    build.build_star_schema(spark, src, root)
+    after = spark.read.parquet(os.path.join(root, "fct_listings_daily")).drop("updated_at").collect()
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after)) and len(after) == 16
