@@ -43,16 +43,27 @@ class LanguageModel:
     grams: dict[str, int]
     scores: np.ndarray
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequencies of a word, or of an unseen word's longest known n-grams (0 without any)."""
-        if (known := self.words.get(word)) is not None:
-            return self.scores[known]
-        framed = f"<{word}>"
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """For each word its log frequencies, or the mean of those of its longest known n-grams (0 without any)."""
+        rows, starts, at = [], [], []
+        for i, word in enumerate(words):
+            found = [known] if (known := self.words.get(word)) is not None else self._gram_rows(f"<{word}>")
+            if found:
+                at.append(i)
+                starts.append(len(rows))
+                rows += found
+        out = np.zeros((len(words), len(self.languages)))
+        if rows:
+            sizes = np.diff([*starts, len(rows)])
+            out[at] = np.add.reduceat(self.scores[rows], starts) / sizes[:, None]
+        return out
+
+    def _gram_rows(self, framed: str) -> list[int]:
+        known = self.grams.get
         for n in range(LONGEST_GRAM, 0, -1):
-            rows = [self.grams.get(framed[i : i + n], -1) for i in range(len(framed) - n + 1)]
-            if rows := [r for r in rows if r >= 0]:
-                return np.add.reduce(self.scores[rows]) / len(rows)
-        return np.zeros(len(self.languages))
+            if found := [r for i in range(len(framed) - n + 1) if (r := known(framed[i : i + n])) is not None]:
+                return found
+        return []
 
     def predict(self, text: str | None, memory: WordMemory) -> tuple[str, float]:
         """The most probable language and its share of the probability."""
@@ -73,15 +84,14 @@ class WordMemory:
 
     def scores_of(self, words: list[str]) -> np.ndarray:
         if len(words) > REMEMBERED:
-            return np.stack([self.model.word_score(w) for w in words])
+            return self.model.word_scores(words)
         if len(self.rows) + len(words) > REMEMBERED:
             self.rows.clear()
         rows = self.rows
-        for word in words:
-            if word not in rows:
-                self.scores[len(rows)] = self.model.word_score(word)
-                rows[word] = len(rows)
-        return self.scores[[rows[w] for w in words]]
+        if new := [w for w in words if w not in rows]:
+            self.scores[len(rows) : len(rows) + len(new)] = self.model.word_scores(new)
+            rows.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
+        return self.scores[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))]
 
 
 def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
