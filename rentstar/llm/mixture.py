@@ -24,17 +24,17 @@ MOST_REPEATS = 2.0
 DRAWS = 4096
 
 
-@F.pandas_udf("long")
-def _words(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: len(t.split()) if t else 0, na_action=None)
-
-
 def word_count(text: str) -> Column:
     """The number of words, runs of characters other than ASCII white space (null: 0).
 
     Bytes are split at just those characters, which is several times faster than Spark's regular expressions.
     """
-    return _words(F.col(text).cast("binary"))
+
+    @F.pandas_udf("long")
+    def counted(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: len(t.split()) if t else 0, na_action=None)
+
+    return counted(F.col(text).cast("binary"))
 
 
 def _draw() -> Column:

@@ -98,7 +98,7 @@ class SuffixTree:
         order = np.argsort(context, kind="stable")
         context, letter, counts = context[order], letter[order], counts[order]
         starts = dict(zip(*(a.tolist() for a in np.unique(context, return_index=True)), strict=True))
-        ends = dict(zip(starts, [*list(starts.values())[1:], len(context)], strict=True))
+        ends = dict(zip(starts, [*list(starts.values())[1:], len(context)], strict=False))
         states = {1}
         for key in starts:  # The way to a context leads through its beginnings.
             while key > 1:
