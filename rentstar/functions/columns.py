@@ -28,6 +28,26 @@ AMENITY_FLAGS = {
 NULL_KEY_MARKER = "_null_"
 
 
+# A whole JSON array of strings.  Possessive quantifiers keep long lists off the stack.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+"'
+JSON_STRING_ARRAY = rf"\A\s*+\[\s*+(?:{_JSON_STRING}\s*+(?:,\s*+{_JSON_STRING}\s*+)*+)?+\]\s*+\z"
+
+
+def list_or_stop(text: str | Column) -> Column:
+    """A filter condition: true for a JSON array of strings or NULL; any other text stops the job."""
+    col = F.col(text) if isinstance(text, str) else text
+    fine = F.coalesce(col.rlike(JSON_STRING_ARRAY), F.lit(True))
+    bad = F.raise_error(F.concat(F.lit("not a JSON array of strings: "), F.left(col, F.lit(200)))).cast("boolean")
+    return F.when(fine, F.lit(True)).otherwise(bad)
+
+
+def decoded_list_of(text: str | Column) -> Column:
+    """JSON array text to an array of names; text that is not a JSON array of
+    strings stops the job."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(list_or_stop(col), F.from_json(col, "array<string>", {"mode": "FAILFAST"}))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -211,9 +231,7 @@ def add_amenity_flags(
 
 def parse_json_list_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """JSON array text to ``array<string>``; text that is not such an array fails."""
-    return df.withColumns(
-        {c: F.from_json(F.col(c), "array<string>", {"mode": "FAILFAST"}) for c in cols}
-    )
+    return df.withColumns({c: decoded_list_of(c) for c in cols})
 
 
 def add_period_starts(df: DataFrame, col: str, parts: Iterable[str]) -> DataFrame:

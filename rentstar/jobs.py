@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,12 @@ from .streaming import jobs as streaming
 
 
 def tables_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the tables built from ``source_dir`` are published."""
+    """Where the tables built from ``source_dir`` are published.
+
+    A local path counts from the working folder; a URI stands for itself."""
+    source = source_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)
     warehouse = session.strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(warehouse, "rentstar", tag)
 
 

@@ -12,12 +12,14 @@ class ConflictingRowsError(RuntimeError):
     """Raised (inside the job) when one key holds differing rows."""
 
 
-def conflict_guard(first: Column, last: Column, message: str) -> Column:
-    """``first`` when ``first`` and ``last`` are equal (NULL equal to NULL);
-    otherwise stop the job with ``message``."""
-    return F.when(first.eqNullSafe(last), first).otherwise(
-        F.raise_error(F.concat(F.lit(message + ": "), F.to_json(F.struct(first.alias("a"), last.alias("b")))))
-    )
+def same_or_stop(first: Column, last: Column, message: Column | str) -> Column:
+    """A filter condition: true when ``first`` and ``last`` are equal (NULL equal
+    to NULL); otherwise it stops the job with ``message``.
+
+    Unlike a guard on a value column, a filter stays in the plan when a consumer
+    reads none of the compared columns."""
+    message = F.lit(message) if isinstance(message, str) else message
+    return F.when(first.eqNullSafe(last), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
 def distinct_by_key(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
@@ -30,10 +32,8 @@ def distinct_by_key(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
     rest = [c for c in df.columns if c not in key]
     row = F.struct(*rest)
     agg = df.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    checked = agg.select(
-        *key, conflict_guard(F.col("_lo"), F.col("_hi"), f"{what} holds differing rows for one key").alias("_row")
-    )
-    return checked.select(*key, *[F.col("_row")[c].alias(c) for c in rest])
+    checked = agg.filter(same_or_stop(F.col("_lo"), F.col("_hi"), f"{what} holds differing rows for one key"))
+    return checked.select(*key, *[F.col("_lo")[c].alias(c) for c in rest])
 
 
 def mode_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], all_or_none: bool = False) -> DataFrame:

@@ -34,7 +34,7 @@ from ..functions.columns import (
     surrogate_key_of,
     timestamp_of,
 )
-from ..operators.relational import distinct_by_key, mode_by
+from ..operators.relational import distinct_by_key, mode_by, same_or_stop
 from ..operators.temporal import asof_join, carry_forward, date_spine, latest_per_key
 
 # Analysis period: the spine runs from the start up to, not including, the end.
@@ -352,21 +352,16 @@ def fct_listings_daily(
     if change_flags is None:
         change_flags = daily_change_flags(changelog, end)
     asof = carry_forward(cal, change_flags, ["listing_id"], "day", "change_day", "flags", "am")
-    # Whole-row repeats collapse here; differing rows stop the job.  The
-    # guard sits on listing_id, which every consumer reads, so column
-    # pruning can never drop it.
     one_per_day = asof.groupBy("listing_id", "day").agg(
         F.min("raw").alias("raw"), F.max("raw").alias("_hi"), F.first("am").alias("am")
-    ).select(
-        F.when(F.col("raw").eqNullSafe(F.col("_hi")), F.col("listing_id"))
-        .otherwise(F.raise_error(F.lit("calendar holds differing rows for one listing-day")).cast("bigint"))
-        .alias("listing_id"),
-        "day",
-        "raw",
-        "am",
     )
     own = attributes if attributes is not None else listing_attributes(listings)
-    joined = one_per_day.join(own, "listing_id", "inner")
+    # Differing rows stop the job only for known listings.  The message names a
+    # column of the listings, which keeps the check from moving below the join.
+    differing = F.concat(
+        F.lit("calendar holds differing rows for one listing-day of host "), F.coalesce(F.col("host_id").cast("string"), F.lit("-"))
+    )
+    joined = one_per_day.join(own, "listing_id", "inner").filter(same_or_stop(F.col("raw"), F.col("_hi"), differing))
     flags = [
         F.when(F.col("am.has_list"), F.col("am." + name))
         .otherwise(F.coalesce(F.col("own." + name), F.lit(False)))

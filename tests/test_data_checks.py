@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentstar import jobs
-from rentstar.plans import checks, staging, star
+from rentstar.plans import amenities, checks, staging, star
 
 from . import fixtures
 from .conftest import data_dir
@@ -88,8 +88,8 @@ def test_fact_plan_stays_in_the_jvm_and_prunes_the_scan(spark, small_dir):
     plan = _plan(jobs._fact(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "PushedFilters: [IsNotNull(date)]" in plan
-    assert "PushedFilters: [IsNotNull(change_at)]" in plan
+    assert "PushedFilters: [IsNotNull(date), IsNotNull(listing_id)]" in plan
+    assert "PushedFilters: [IsNotNull(change_at), IsNotNull(listing_id)]" in plan
     # The calendar scan reads only the columns the fact needs.
     assert "ReadSchema: struct<listing_id:bigint,date:string,available:string,reservation_id:bigint,price:string,minimum_nights:int,maximum_nights:int>" in plan
 
@@ -99,3 +99,35 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     # Prices between two dates never read the changelog at all.
     assert "amenities_changelog.parquet" not in plan
     assert "ReadSchema: struct<listing_id:bigint,date:string,available:string,reservation_id:bigint,price:string" in plan
+
+
+def _conflicting_listing(spark):
+    return fixtures.listings(spark).unionByName(
+        fixtures.listings(spark).filter("id = 1").withColumn("name", F.lit("another title"))
+    )
+
+
+@pytest.mark.parametrize("columns", [["listing_id"], ["listing_key", "bedrooms"]])
+def test_conflicting_listing_rows_stop_readers_of_any_column(spark, columns):
+    dim = star.dim_listings(_conflicting_listing(spark), fixtures.calendar(spark), fixtures.reviews(spark))
+    with pytest.raises(Exception, match="differing rows"):
+        dim.select(*columns).collect()
+
+
+@pytest.mark.parametrize("listing, stops", [(99, False), (1, True)])
+def test_differing_calendar_rows_matter_only_for_known_listings(spark, listing, stops):
+    calendar = fixtures.calendar(spark)
+    other = calendar.filter(f"listing_id = {listing} AND date = '2021-07-12'").withColumn("price", F.lit("$7.00"))
+    fact = star.fct_listings_daily(calendar.unionByName(other), fixtures.changelog(spark), fixtures.listings(spark))
+    if stops:
+        with pytest.raises(Exception, match="differing rows"):
+            fact.select("date").collect()
+    else:
+        assert fact.count() > 0
+
+
+@pytest.mark.parametrize("text", ["", "[1, 2]", '["a"] junk', '[["a"]]', "not json"])
+def test_text_that_is_no_list_of_names_stops_the_job(spark, text):
+    rows = spark.createDataFrame([(1, "2021-01-01 00:00:00", text)], "listing_id long, change_at string, amenities string")
+    with pytest.raises(Exception, match="not a JSON array of strings"):
+        amenities.amenity_change_diffs(rows).collect()
