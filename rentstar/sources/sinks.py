@@ -7,7 +7,9 @@ copy.  Partitioned tables replace only the partitions present in the new rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -48,14 +50,20 @@ def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -
 
     The table is stored one folder per ``partition_by`` value (a column of
     ``rows`` that is a function of the key), and only the folders ``rows``
-    touch are read and rewritten.  The merge is idempotent, so repeating it
-    after a stop leaves the same table.  ``rows`` must hold one row per key.
+    touch are read and rewritten.  ``rows`` must hold one row per key.
+
+    The merged rows are first stored beside the table, under ``<path>_merges``,
+    and stay there until its folders are replaced.  If a merge stops while it replaces
+    them, the next one starts by doing that again, so no row is lost.  One merge
+    at a time may run on a table.
     """
     spark = rows.sparkSession
     from .. import session as rs_session
 
     rs_session.checkpoint_root(spark)
     new = rows.checkpoint(eager=True)
+    _finish_stopped_merges(spark, path, partition_by)
+    merged = new
     if _table_exists(spark, path):
         parts = new.select(partition_by).distinct()
         stored = spark.read.parquet(path)
@@ -63,8 +71,37 @@ def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -
         touched = stored.join(parts, partition_by, "left_semi")
         kept = touched.join(new.select(*keys), keys, "left_anti")
         merged = kept.unionByName(new.select(*kept.columns))
-        # Cut the lineage before overwriting the folders the merge read from.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = new
-    publish_table(merged, path, partition_by=[partition_by])
+    waiting = f"{path}_merges/{uuid.uuid4().hex}"
+    merged.write.parquet(waiting)
+    _replace_folders(spark, path, waiting, partition_by)
+    files, _ = _file_system(spark, path)
+    for own in (waiting, waiting + DONE):
+        files.delete(_file_system(spark, own)[1], True)
+
+
+# Marks merged rows that are in the table.
+DONE = ".done"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _replace_folders(spark: SparkSession, path: str, waiting: str, partition_by: str) -> None:
+    publish_table(spark.read.parquet(waiting), path, partition_by=[partition_by])
+    files, done = _file_system(spark, waiting + DONE)
+    files.create(done).close()
+
+
+def _finish_stopped_merges(spark: SparkSession, path: str, partition_by: str) -> None:
+    """Replace the folders of a merge that stored all its rows but stopped before they were in place."""
+    files, log = _file_system(spark, f"{path}_merges")
+    if not files.exists(log):
+        return
+    for entry in files.listStatus(log):
+        waiting = entry.getPath().toString()
+        stored = files.exists(_file_system(spark, f"{waiting}/_SUCCESS")[1])
+        if stored and not files.exists(_file_system(spark, waiting + DONE)[1]):
+            _replace_folders(spark, path, waiting, partition_by)

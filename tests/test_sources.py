@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from rentstar.sources import sinks
 from rentstar.sources.raw import SourceSchemaError, read_csv_source, read_source
 
 from .conftest import data_dir
@@ -63,3 +64,26 @@ def test_month_publishing_replaces_only_the_months_written(spark):
             assert after[month] == july.filter("date < DATE'2021-07-08'").count() < n
         else:
             assert after[month] == n
+
+
+def test_a_merge_that_stops_while_it_replaces_folders_loses_nothing(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/table"
+
+    def rows(ids, value):
+        return spark.createDataFrame([(i, i % 2, value) for i in ids], "id long, part int, value string")
+
+    sinks.merge_into(rows(range(10), "old"), path, ["id"], "part")
+    publish = sinks.publish_table
+
+    def stops_halfway(df, table, partition_by=None):
+        # As between the two steps of an overwrite: the old folder is gone, the new one not yet there.
+        os.rename(f"{table}/part=1", f"{tmp_path}/gone")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "publish_table", stops_halfway)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sinks.merge_into(rows([1, 11], "new"), path, ["id"], "part")
+    monkeypatch.setattr(sinks, "publish_table", publish)
+    sinks.merge_into(rows([2], "newer"), path, ["id"], "part")
+    got = {r.id: r.value for r in spark.read.parquet(path).collect()}
+    assert got == {**dict.fromkeys(range(10), "old"), 1: "new", 11: "new", 2: "newer"}
