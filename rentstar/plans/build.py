@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import session as rs_session
 from ..functions.columns import month_of
 from ..sources.schemas import SOURCE_NAMES, STAR_TABLES, table_schema
-from ..sources.sinks import merge_into, publish_table
+from ..sources.sinks import finish_stopped_merges, merge_into, publish_table
 from . import marts, star
 from .checks import constraint_tests, run_declared_tests
 from .contracts import ContractError, check_schema
@@ -151,12 +151,21 @@ def load_csv_seeds(
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_matching bigint")
 
 
-def _completed_batches(spark: SparkSession, progress: str) -> int:
+def _content(df: DataFrame) -> str:
+    """A short text that tells whether a table holds the same rows as before."""
+    flags = [F.col(c).isNull() for c in df.columns]  # hashes skip NULLs
+    row = F.xxhash64(*df.columns, *flags)
+    n, low, high = df.agg(F.count("*"), F.sum(row.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftright(row, 32))).first()
+    return f"{n}:{low}:{high}"
+
+
+def _completed_batches(spark: SparkSession, progress: str) -> list[str]:
+    """What the tables and each merged batch held, in order."""
     try:
-        return int(spark.read.json(progress).agg(F.max("batch")).first()[0])
+        return [r.content for r in spark.read.schema("number int, content string").json(progress).orderBy("number").collect()]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return -1
+            return []
         raise
 
 
@@ -170,22 +179,32 @@ def refresh_fact(
     """Keep the month-partitioned fact at ``path`` current by merging calendar
     batches in order, each by (listing_id, date).
 
-    After each merge the batch number is recorded beside the table; a rerun
-    skips recorded batches, and a batch interrupted before it was recorded is
-    merged again, which the idempotent merge makes harmless.
+    After each merge, what the batch and the other two tables held is recorded beside
+    the table.  A rerun skips recorded batches, and a batch interrupted before it was
+    recorded is merged again, which changes nothing.  If a recorded batch, the
+    changelog or the listings hold other rows than before, the fact is built anew.
     """
     progress = os.path.join(path, "_progress")
     done = _completed_batches(spark, progress)
-    if done < len(batches) - 1:
+    held = [f"{_content(changelog)} {_content(listings)}", *map(_content, batches)]
+    anew = done != held[: len(done)]
+    start = 0 if anew else max(len(done) - 1, 0)
+    if start < len(batches):
         # The changelog reduction and the listing attributes do not depend on
         # the batch: compute them once and let every batch reuse them.
         rs_session.checkpoint_root(spark)
         change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
         attributes = star.listing_attributes(listings).checkpoint(eager=True)
-    for number, batch in enumerate(batches):
-        if number <= done:
-            continue
+    for number, batch in enumerate(batches[start:], start + 1):
         fact = star.fct_listings_daily(batch, None, None, change_flags=change_flags, attributes=attributes)
-        merge_by_listing_day(fact, path)
-        spark.createDataFrame([(number,)], "batch int").write.mode("overwrite").json(progress)
+        if anew:
+            # Replaces the whole table and its record.
+            finish_stopped_merges(spark, path, "month")
+            months = fact.withColumn("month", month_of("date")).write.mode("overwrite").partitionBy("month")
+            months.option("partitionOverwriteMode", "static").parquet(path)
+            anew = False
+        else:
+            merge_by_listing_day(fact, path)
+        rows = list(enumerate(held[: number + 1]))
+        spark.createDataFrame(rows, "number int, content string").write.mode("overwrite").json(progress)
     return stored_fact(spark, path)

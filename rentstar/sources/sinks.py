@@ -62,7 +62,7 @@ def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -
 
     rs_session.checkpoint_root(spark)
     new = rows.checkpoint(eager=True)
-    _finish_stopped_merges(spark, path, partition_by)
+    finish_stopped_merges(spark, path, partition_by)
     merged = new
     if _table_exists(spark, path):
         parts = new.select(partition_by).distinct()
@@ -95,7 +95,7 @@ def _replace_folders(spark: SparkSession, path: str, waiting: str, partition_by:
     files.create(done).close()
 
 
-def _finish_stopped_merges(spark: SparkSession, path: str, partition_by: str) -> None:
+def finish_stopped_merges(spark: SparkSession, path: str, partition_by: str) -> None:
     """Replace the folders of a merge that stored all its rows but stopped before they were in place."""
     files, log = _file_system(spark, f"{path}_merges")
     if not files.exists(log):
