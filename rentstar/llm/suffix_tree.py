@@ -27,7 +27,7 @@ DEPTH = 5
 
 # A context is kept if its own next-letter distribution gives what was seen after it a
 # log likelihood that is higher by this much (its count times the divergence), in nats.
-LEAST_GAIN = 12.0
+LEAST_GAIN = 4.0
 
 # The tree's size: of more contexts, those that gain most are kept.
 MOST_CONTEXTS = 40_000

@@ -99,7 +99,7 @@ def test_token_counts_are_those_of_the_library_at_every_prefix():
 def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark, small_dir, docs, nothing):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = suffix_tree.score_texts(table, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").agg(F.sum("score"), F.sum("base_score")).first()
-    assert rows[1] < 0 and rows[0] < 0 and rows[0] > rows[1] * 1.02
+    assert rows[1] < rows[0] < 0
     scored = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.lit(True)).collect()}
     assert scored[100].n_tokens == scored[101].n_tokens == 1
     assert scored[5].n_tokens == 61 == scored[5].n_known
