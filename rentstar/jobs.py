@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from . import __version__, session
-from .plans import amenities, build, checks, marts, reports, staging, star
+from .plans import amenities, build, checks, marts, pricing, reports, snapshots, staging, star
 from .plans.contracts import check_schema
 from .sources.raw import read_source, read_sources
 from .sources.schemas import STAR_TABLES
@@ -538,3 +538,36 @@ def amenity_revenue_lift(spark: SparkSession, source_dir: str) -> DataFrame:
 def neighborhood_price_index_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean nightly price per neighborhood and month, as an index."""
     return reports.neighborhood_price_index_by_month(*_fact_and_dim(spark, source_dir))
+
+
+def listing_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How occupancy answers to price changes, per neighborhood."""
+    return reports.listing_price_elasticity(*_fact_and_dim(spark, source_dir))
+
+
+def revenue_around_amenity_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy and revenue four weeks before and after an amenity came or went."""
+    return reports.revenue_around_amenity_change(_fact(spark, source_dir))
+
+
+def price_against_similar_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing's price against the ten most similar listings around it."""
+    return pricing.price_against_similar_listings(*_src(spark, source_dir, "listings"))
+
+
+def amenity_price_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each amenity adds to the price, all else being equal."""
+    return pricing.amenity_price_premium(*_src(spark, source_dir, "listings"))
+
+
+# --- calendar snapshots -----------------------------------------------------------------------
+
+
+def booking_pace_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How full each month was so many weeks ahead, and how full it ended."""
+    return snapshots.booking_pace_by_month(*_src(spark, source_dir, "calendar_snapshots"))
+
+
+def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stays per check-in month that later snapshots no longer show."""
+    return snapshots.cancellation_rate_by_month(*_src(spark, source_dir, "calendar_snapshots"))

@@ -471,3 +471,83 @@ def neighborhood_price_index_by_month(fact: DataFrame, listings_dim: DataFrame)
     return monthly.select(
         "neighborhood", "month", "price_days", "avg_price", (F.col("avg_price") / first * 100).alias("price_index")
     )
+
+
+def listing_price_elasticity(fact: DataFrame, listings_dim: DataFrame) -> DataFrame:
+    """Per neighborhood, how occupancy answers to changes of the nightly price.
+
+    Every price change gives a point: the logarithm of the price ratio, and whether the
+    day is reserved less whether the day before it was.  The response is the slope of the
+    best line through zero.  Listings are summed up before they meet the dimension.
+    """
+    days = with_previous(
+        fact.select("listing_id", "date", "price_usd", F.col("has_reservation").cast("int").alias("taken")),
+        ["listing_id"],
+        "date",
+        ["price_usd", "taken"],
+    )
+    price, before = F.col("price_usd"), F.col("previous_price_usd")
+    x = F.ln(price.cast("double") / before.cast("double"))
+    per_listing = (
+        days.filter((price > 0) & (before > 0) & (price != before))
+        .groupBy("listing_id")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.sum(F.col("taken") + F.col("previous_taken")).alias("days_taken"),
+            F.sum(x * (F.col("taken") - F.col("previous_taken"))).alias("xy"),
+            F.sum(x * x).alias("xx"),
+        )
+    )
+    hoods = listings_dim.filter(F.col("neighborhood").isNotNull()).select("listing_id", "neighborhood")
+    fitted = per_listing.join(hoods, "listing_id", "inner").groupBy("neighborhood").agg(
+        F.sum("changes").alias("price_changes"),
+        ratio_of(F.sum("days_taken"), 2 * F.sum("changes")).alias("occupancy"),
+        (F.sum("xy") / F.sum("xx")).alias("occupancy_response"),
+    )
+    return fitted.withColumn("elasticity", ratio_of(F.col("occupancy_response"), F.col("occupancy")))
+
+
+def revenue_around_amenity_change(fact: DataFrame, days: int = 28) -> DataFrame:
+    """Occupancy and revenue of listings in the ``days`` days before and after one of
+    their amenities came or went.
+
+    A change counts if the listing has all those days in the fact and the amenity stays
+    as it is within each half.  Running totals per listing give the sums of both halves,
+    so the cost doesn't depend on ``days``.
+    """
+    in_order = Window.partitionBy("listing_id").orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measures = {
+        "reserved": F.count_if("has_reservation"),
+        "revenue": F.sum(F.coalesce("revenue_usd", _zero_money())),
+        "paid": F.count("revenue_usd"),
+        **{flag: F.count_if(flag) for flag in FLAG_COLUMNS},
+    }
+    totals = fact.select("listing_id", "date", *[m.over(so_far).alias(name) for name, m in measures.items()])
+    halves = {}
+    for name in measures:
+        start = F.lag(name).over(in_order)
+        halves[f"{name}_before"] = start - F.coalesce(F.lag(name, days + 1).over(in_order), F.lit(0))
+        halves[f"{name}_after"] = F.lead(name, days - 1).over(in_order) - start
+    whole = (F.lag("date", days).over(in_order) == F.date_sub("date", days)) & (
+        F.lead("date", days - 1).over(in_order) == F.date_add("date", days - 1)
+    )
+    around = totals.select(whole.alias("whole"), *[c.alias(name) for name, c in halves.items()]).filter("whole")
+    sums = [f"{name}_{half}" for name in ("reserved", "revenue", "paid") for half in ("before", "after")]
+    flags = ", ".join(f"'{f}', {f}_before, {f}_after" for f in FLAG_COLUMNS)
+    changes = around.select(
+        *sums, F.expr(f"stack({len(FLAG_COLUMNS)}, {flags}) AS (amenity, on_before, on_after)")
+    ).filter((F.least("on_before", "on_after") == 0) & (F.greatest("on_before", "on_after") == days))
+    pooled = changes.groupBy("amenity", (F.col("on_after") > 0).alias("now_on")).agg(
+        F.count(F.lit(1)).alias("transitions"), *[F.sum(c).alias(c) for c in sums]
+    )
+    seen = F.col("transitions") * days
+    return pooled.select(
+        "amenity",
+        "now_on",
+        "transitions",
+        ratio_of(F.col("reserved_before"), seen).alias("occupancy_before"),
+        ratio_of(F.col("reserved_after"), seen).alias("occupancy_after"),
+        ratio_of(F.col("revenue_before"), F.col("paid_before")).alias("revenue_before"),
+        ratio_of(F.col("revenue_after"), F.col("paid_after")).alias("revenue_after"),
+    ).withColumn("revenue_change", ratio_of(F.col("revenue_after"), F.col("revenue_before")) - 1)

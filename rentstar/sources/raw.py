@@ -1,4 +1,4 @@
-"""Readers for the four raw rental sources.
+"""Readers for the raw rental sources.
 
 Sources are read by name from a location (a folder of Parquet tables, one per
 source) and checked against their declared schema before any work is planned:
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .schemas import SOURCE_NAMES, source_schema
+from .schemas import SOURCE_DDL, SOURCE_NAMES, source_schema
 
 
 class SourceSchemaError(ValueError):
@@ -45,7 +45,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read raw source ``name`` from ``location`` with its declared schema."""
-    if name not in SOURCE_NAMES:
+    if name not in SOURCE_DDL:
         raise KeyError(f"unknown source {name}")
     return conform(spark.read.parquet(source_path(location, name)), name)
 

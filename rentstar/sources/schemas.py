@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw sources and of the published tables.
+"""Declared schemas of the raw sources and of the published tables.
 
 Raw sources arrive as text where the feed sends text (prices, dates, flags and
 JSON amenity lists); every raw column is nullable so that the data checks can
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# The sources of the star schema.
 SOURCE_NAMES = ("listings", "calendar", "generated_reviews", "amenities_changelog")
 
 SOURCE_DDL = {
@@ -25,6 +26,10 @@ SOURCE_DDL = {
     ),
     "generated_reviews": "id BIGINT, listing_id BIGINT, review_score INT, review_date STRING",
     "amenities_changelog": "listing_id BIGINT, change_at STRING, amenities STRING",
+    "calendar_snapshots": (
+        "version_id BIGINT, listing_id BIGINT, date STRING, scraped_at STRING, available STRING, "
+        "reservation_id BIGINT, price STRING, minimum_nights INT, maximum_nights INT"
+    ),
 }
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from rentstar.sources.schemas import SOURCE_NAMES
+from rentstar.sources.schemas import SOURCE_DDL
 from rentstar.sources.raw import source_path
 
 IGNORED = {"updated_at"}
@@ -17,7 +17,7 @@ IGNORED = {"updated_at"}
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_NAMES:
+    for name in SOURCE_DDL:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_path(source_dir, name)}')")
     return con
 
