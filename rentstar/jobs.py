@@ -445,6 +445,21 @@ def run_all_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.run_declared_tests(relations)
 
 
+def audit_revenue_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reserved dollar per month, traced from the raw calendar to the revenue mart."""
+    session.checkpoint_root(spark)
+    calendar, listings = _src(spark, source_dir, "calendar", "listings")
+    fact = _fact(spark, source_dir).checkpoint()
+    tables = {
+        "mart_monthly_revenue": marts.mart_monthly_revenue(fact).checkpoint(),
+        "mart_max_stay": marts.mart_max_stay(fact, _dim_listings(spark, source_dir)).checkpoint(),
+    }
+    checks.stop_on_failures(tables, list(tables))
+    return checks.revenue_audit(
+        calendar, listings, fact, tables["mart_monthly_revenue"], star.ANALYSIS_START, star.ANALYSIS_END
+    )
+
+
 # --- building and publishing ------------------------------------------------------------
 
 
@@ -457,6 +472,27 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_star_schema(spark, read_sources(spark, source_dir), root)
 
 
+def answer_questions_for_period(
+    spark: SparkSession,
+    source_dir: str,
+    start: str = "2021-07-01",
+    end: str = "2022-08-01",
+    d0: str = marts.Q2_DATES[0],
+    d1: str = marts.Q2_DATES[1],
+    flag: str = marts.REVENUE_FLAG,
+    stay_flags: str = ",".join(marts.STAY_FLAGS),
+) -> DataFrame:
+    """The four business questions, answered from a star schema stored for a chosen period.
+
+    The period runs from ``start`` up to, not including, ``end``.  ``flag`` splits the
+    revenue, prices are compared between ``d0`` and ``d1``, and ``stay_flags`` (comma-joined)
+    are the amenities wanted together."""
+    session.prepare(spark)
+    root = os.path.join(tables_root(spark, source_dir), f"star_{start}_{end}_{flag}")
+    build.build_star_schema(spark, read_sources(spark, source_dir), root, start=start, end=end, flag=flag)
+    return marts.answers(build.published_star(spark, root), d0, d1, stay_flags.split(","))
+
+
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the four raw sources unchanged as raw tables."""
     session.prepare(spark)
@@ -530,6 +566,15 @@ def stream_daily_fact_upserts(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def stream_fact_from_calendar_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily fact kept at the latest version of each day from a stream of calendar scrapes."""
+    changelog, listings = _src(spark, source_dir, "amenities_changelog", "listings")
+    stream = streaming.read_stream(spark, source_stream_path(source_dir, "calendar_snapshots"), "calendar_snapshots")
+    return streaming.run_fact_from_snapshots(
+        stream, changelog, listings, *_stream_paths(spark, source_dir, "stream_fact_from_calendar_snapshots")
+    )
+
+
 def amenity_revenue_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occupancy and daily revenue with and without each amenity, and the lift."""
     return reports.amenity_revenue_lift(_fact(spark, source_dir))

@@ -27,24 +27,31 @@ from .staging import publish_staging_views
 
 
 def star_builders(
-    spark: SparkSession, sources: Mapping[str, DataFrame], published: Mapping[str, DataFrame], at: Column | None = None
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    published: Mapping[str, DataFrame],
+    at: Column | None = None,
+    start: str = star.ANALYSIS_START,
+    end: str = star.ANALYSIS_END,
+    flag: str = marts.REVENUE_FLAG,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How each star table is computed; marts read the published fact and
-    listing dimension instead of recomputing them."""
+    """How each star table is computed for the days from ``start`` up to, not including,
+    ``end``; marts read the published fact and listing dimension instead of recomputing
+    them.  ``flag`` is the amenity by which the revenue mart is split."""
     listings, calendar = sources["listings"], sources["calendar"]
     reviews, changelog = sources["generated_reviews"], sources["amenities_changelog"]
     return {
-        "dim_dates": lambda: star.dim_dates(spark),
+        "dim_dates": lambda: star.dim_dates(spark, start, end),
         "dim_hosts": lambda: star.dim_hosts(listings),
         "dim_neighborhoods": lambda: star.dim_neighborhoods(listings),
         "dim_listings": lambda: star.dim_listings(listings, calendar, reviews),
-        "fct_listings_daily": lambda: star.fct_listings_daily(calendar, changelog, listings, at=at),
-        "mart_monthly_revenue": lambda: marts.mart_monthly_revenue(published["fct_listings_daily"], at=at),
+        "fct_listings_daily": lambda: star.fct_listings_daily(calendar, changelog, listings, start, end, at=at),
+        "mart_monthly_revenue": lambda: marts.mart_monthly_revenue(published["fct_listings_daily"], flag, at=at),
         "mart_max_stay": lambda: marts.mart_max_stay(published["fct_listings_daily"], published["dim_listings"], at=at),
     }
 
 
-def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, **choices: str) -> DataFrame:
     """Stage the sources (as views), then check and publish the seven star
     tables in dependency order under ``root``.
 
@@ -55,12 +62,13 @@ def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], roo
     and checked as concurrent Spark jobs (the driver threads only submit
     jobs).  Publishing follows the dependency order: the first failing table
     raises ``ContractError`` and nothing from that table on is published.
-    Returns one row per published table with its row count.
+    Returns one row per published table with its row count.  ``choices`` are the period
+    and the flag of ``star_builders``.
     """
     rs_session.checkpoint_root(spark)
     publish_staging_views(dict(sources))
     published: dict[str, DataFrame] = {}
-    builders = star_builders(spark, sources, published)
+    builders = star_builders(spark, sources, published, **choices)
 
     def prepare(name: str) -> DataFrame:
         return check_schema(builders[name](), name).checkpoint(eager=True)
@@ -91,6 +99,11 @@ def build_star_schema(spark: SparkSession, sources: Mapping[str, DataFrame], roo
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def published_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star tables that ``build_star_schema`` stored under ``root``."""
+    return {name: spark.read.schema(table_schema(name)).parquet(os.path.join(root, name)) for name in STAR_TABLES}
+
+
 def ingest_raw_sources(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Store each raw source unchanged as a raw table under ``root``; report
     rows read and rows written per table."""
@@ -123,10 +136,10 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("month", F.col("month").cast("date"))
 
 
-def merge_by_listing_day(fact_rows: DataFrame, path: str) -> None:
+def merge_by_listing_day(fact_rows: DataFrame, path: str, newest_by: list[str] | None = None) -> None:
     """Merge fact rows into the month-partitioned fact at ``path`` by
     (listing_id, date); only the months the rows touch are rewritten."""
-    merge_into(fact_rows.withColumn("month", month_of("date")), path, ["listing_id", "date"], "month")
+    merge_into(fact_rows.withColumn("month", month_of("date")), path, ["listing_id", "date"], "month", newest_by)
 
 
 def stored_fact(spark: SparkSession, path: str) -> DataFrame:

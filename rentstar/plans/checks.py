@@ -7,16 +7,17 @@ over all layers is one Spark job with a scan per table, not a driver loop.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import row_minimum_of
+from ..functions.columns import money_of, month_of, row_minimum_of
 from ..operators import quality as q
+from ..operators.relational import same_or_stop
 from ..sources.schemas import STAR_TABLES, TABLE_CONTRACTS
-from .contracts import schema_differences
-from .star import known_listings
+from .contracts import ContractError, schema_differences
+from .star import in_period, known_listings
 
 ACCEPTED_SCORES = [1, 2, 3, 4, 5]
 
@@ -76,6 +77,13 @@ DECLARED_TESTS = [
     ("modelling", "fct_listings_daily", "neighborhood_key", "relationships", ("dim_neighborhoods", "neighborhood_key")),
     ("modelling", "fct_listings_daily", "listing_id", "not_null", None),
     ("modelling", "fct_listings_daily", "date", "not_null", None),
+    ("marts", "mart_monthly_revenue", "month_amenity_key", "unique", None),
+    ("marts", "mart_monthly_revenue", "month_amenity_key", "not_null", None),
+    ("marts", "mart_monthly_revenue", "month", "not_null", None),
+    ("marts", "mart_monthly_revenue", "has_air_conditioning", "not_null", None),
+    ("marts", "mart_max_stay", "listing_id", "unique", None),
+    ("marts", "mart_max_stay", "listing_id", "not_null", None),
+    ("marts", "mart_max_stay", "max_possible_stay_days", "not_null", None),
 ]
 
 
@@ -284,3 +292,49 @@ def host_attribute_conflicts(listings: DataFrame) -> DataFrame:
     )
 
 
+def revenue_audit(calendar: DataFrame, listings: DataFrame, fact: DataFrame, revenue_mart: DataFrame, start: str, end: str) -> DataFrame:
+    """Per calendar month, where the reserved revenue of the raw rows went: repeated rows,
+    unknown listings, days outside the period, or the fact and the mart.
+
+    The job stops when a month's parts don't add up, or the mart's revenue isn't the fact's.
+    Whole rows are counted first, then summed per listing, before they meet the listings.
+    """
+    day = F.col("date").cast("date")
+    copies = calendar.groupBy(*calendar.columns).agg(F.count(F.lit(1)).alias("copies"))
+    price = F.when(F.col("reservation_id").isNotNull(), money_of("price")).cast("decimal(20,2)")
+    per_listing = copies.groupBy("listing_id", month_of(day).alias("month"), in_period(day, start, end).alias("inside")).agg(
+        F.sum(price).alias("once"), F.sum(price * (F.col("copies") - 1)).alias("repeated")
+    )
+    known = listings.filter(F.col("id").isNotNull()).select(F.col("id").alias("listing_id"), F.lit(True).alias("known")).distinct()
+    traced = per_listing.join(known, "listing_id", "left")
+
+    def total(amount, name: str):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)").alias(name)
+
+    raw = traced.groupBy("month").agg(
+        total(F.col("once") + F.col("repeated"), "raw_revenue_usd"),
+        total("repeated", "repeated_usd"),
+        total(F.when(F.col("known").isNull(), F.col("once")), "unknown_listing_usd"),
+        total(F.when(F.col("known") & ~F.col("inside"), F.col("once")), "outside_period_usd"),
+    )
+    in_fact = fact.groupBy(month_of("date").alias("month")).agg(total("revenue_usd", "fact_revenue_usd"))
+    in_mart = revenue_mart.groupBy("month").agg(total("total_revenue_usd", "mart_revenue_usd"))
+    nothing = F.lit(0).cast("decimal(20,2)")
+    audit = raw.join(in_fact, "month", "left").join(in_mart, "month", "left").select(
+        *raw.columns, *[F.coalesce(c, nothing).alias(c) for c in ("fact_revenue_usd", "mart_revenue_usd")]
+    )
+    parts = F.col("repeated_usd") + F.col("unknown_listing_usd") + F.col("outside_period_usd") + F.col("fact_revenue_usd")
+    month = F.col("month").cast("string")
+    return audit.filter(
+        same_or_stop(F.col("raw_revenue_usd"), parts.cast("decimal(20,2)"), F.concat(F.lit("revenue is lost or added on the way to the fact in "), month))
+    ).filter(
+        same_or_stop(F.col("fact_revenue_usd"), F.col("mart_revenue_usd"), F.concat(F.lit("the mart's revenue differs from the fact's in "), month))
+    )
+
+
+def stop_on_failures(tables: Mapping[str, DataFrame], names: Sequence[str]) -> None:
+    """Raise ``ContractError`` if a not-null or unique column of the named tables fails."""
+    tests = [t for name in names for t in constraint_tests(name) if t[3] != "relationships"]
+    failed = run_declared_tests(tables, tests).filter(~F.col("passed")).collect()
+    if failed:
+        raise ContractError("; ".join(f"{r.table_name} {r.column_name} {r.check_name}: {r.failures}" for r in failed))

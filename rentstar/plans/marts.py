@@ -8,6 +8,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from ..operators.temporal import consecutive_runs, value_change_between
 from .star import FLAG_COLUMNS, build_time
 
 Q2_DATES = ("2021-07-12", "2022-07-11")
+REVENUE_FLAG = "has_air_conditioning"
+STAY_FLAGS = ("has_lockbox", "has_first_aid_kit")
 
 
 def monthly_revenue_split(fact: DataFrame, flag: str) -> DataFrame:
@@ -47,7 +52,7 @@ def monthly_revenue_split(fact: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def mart_monthly_revenue(fact: DataFrame, flag: str = "has_air_conditioning", at: Column | None = None) -> DataFrame:
+def mart_monthly_revenue(fact: DataFrame, flag: str = REVENUE_FLAG, at: Column | None = None) -> DataFrame:
     split = monthly_revenue_split(fact, flag)
     return split.select(
         surrogate_key_of("month", "flag_value").alias("month_amenity_key"),
@@ -197,7 +202,7 @@ def q3a_longest_stay(stay_mart: DataFrame) -> DataFrame:
 
 
 def q3b_longest_stay_with_amenities(
-    stay_mart: DataFrame, fact: DataFrame, flags: tuple[str, ...] = ("has_lockbox", "has_first_aid_kit")
+    stay_mart: DataFrame, fact: DataFrame, flags: Sequence[str] = STAY_FLAGS
 ) -> DataFrame:
     """Q3a for listings that had all ``flags`` true on one same fact day."""
     together = F.lit(True)
@@ -209,3 +214,27 @@ def q3b_longest_stay_with_amenities(
         .join(qualifying, "listing_id", "left_semi")
         .orderBy(F.desc("max_possible_stay_days"))
     )
+
+
+def answers(
+    tables: Mapping[str, DataFrame], d0: str = Q2_DATES[0], d1: str = Q2_DATES[1], stay_flags: Sequence[str] = STAY_FLAGS
+) -> DataFrame:
+    """The four questions answered from star tables, one row per answer: the question, what
+    the answer is about (a month and flag, a neighborhood or a listing), and its value."""
+    fact, stays = tables["fct_listings_daily"], tables["mart_max_stay"]
+    month_and_flag = F.concat_ws(" ", F.col("month").cast("string"), F.col("has_air_conditioning").cast("string"))
+    found = [
+        ("q1", q1_amenity_revenue_share(tables["mart_monthly_revenue"]), month_and_flag, "revenue_percentage"),
+        ("q2", q2_neighborhood_price_change(fact, tables["dim_listings"], d0, d1), F.col("neighborhood"), "avg_price_increase"),
+        ("q3a", q3a_longest_stay(stays), F.col("listing_id"), "max_possible_stay_days"),
+        ("q3b", q3b_longest_stay_with_amenities(stays, fact, stay_flags), F.col("listing_id"), "max_possible_stay_days"),
+    ]
+    rows = [
+        df.select(
+            F.lit(question).alias("question"),
+            subject.cast("string").alias("subject"),
+            F.col(value).cast("decimal(20,6)").alias("value"),
+        )
+        for question, df, subject, value in found
+    ]
+    return reduce(DataFrame.unionByName, rows)

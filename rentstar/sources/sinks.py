@@ -10,6 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.relational import top_row_per_key
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -44,9 +47,12 @@ def _table_exists(spark, path: str) -> bool:
         raise
 
 
-def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+def merge_into(
+    rows: DataFrame, path: str, keys: list[str], partition_by: str, newest_by: list[str] | None = None
+) -> None:
     """Upsert ``rows`` into the table at ``path`` by ``keys``: a stored row
     with the same key is replaced, a new key is inserted, nothing is deleted.
+    With ``newest_by`` the row that is greatest in those columns stays, stored or new.
 
     The table is stored one folder per ``partition_by`` value (a column of
     ``rows`` that is a function of the key), and only the folders ``rows``
@@ -69,8 +75,11 @@ def merge_into(rows: DataFrame, path: str, keys: list[str], partition_by: str) -
         stored = spark.read.parquet(path)
         stored = stored.withColumn(partition_by, stored[partition_by].cast(new.schema[partition_by].dataType))
         touched = stored.join(parts, partition_by, "left_semi")
-        kept = touched.join(new.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(new.select(*kept.columns))
+        arriving = new.select(*stored.columns)
+        if newest_by:
+            merged = top_row_per_key(touched.unionByName(arriving), keys, [F.desc(c) for c in newest_by])
+        else:
+            merged = touched.join(new.select(*keys), keys, "left_anti").unionByName(arriving)
     waiting = f"{path}_merges/{uuid.uuid4().hex}"
     merged.write.parquet(waiting)
     _replace_folders(spark, path, waiting, partition_by)

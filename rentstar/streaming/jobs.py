@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from .. import session as rs_session
 from ..functions.columns import date_of, money_of, month_of, timestamp_of
 from ..plans import star
-from ..plans.build import merge_by_listing_day, stored_fact
+from ..operators.relational import top_row_per_key
+from ..plans.build import fact_columns, merge_by_listing_day, stored_fact
+from ..plans.snapshots import VERSION
 from ..sources.schemas import source_schema
 from ..sources.sinks import merge_into, publish_table
 
@@ -209,3 +211,28 @@ def run_daily_fact_upserts(stream: DataFrame, changelog: DataFrame, listings: Da
 
     _run(stream, "append", checkpoint, sink)
     return stored_fact(stream.sparkSession, path)
+
+
+# --- calendar snapshots: daily fact with corrections -------------------------------------------------
+
+
+def run_fact_from_snapshots(stream: DataFrame, changelog: DataFrame, listings: DataFrame, checkpoint: str, path: str) -> DataFrame:
+    """Keep the stored fact at the latest version of every listing-day.
+
+    Each arriving group is cut to its latest versions, and the merge keeps the newer of
+    the stored and the arriving one.  So neither late versions nor groups that are merged
+    again after a stop bring back older values.
+    """
+    rs_session.checkpoint_root(stream.sparkSession)
+    change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+    attributes = star.listing_attributes(listings).checkpoint(eager=True)
+
+    def sink(batch: DataFrame, _epoch: int) -> None:
+        versions = batch.withColumns({"scraped_at": timestamp_of("scraped_at"), "date": F.col("date").cast("date")})
+        latest = top_row_per_key(versions, ["listing_id", "date"], [F.desc(c) for c in VERSION])
+        fact = star.fct_listings_daily(latest, None, None, change_flags=change_flags, attributes=attributes, extra=tuple(VERSION))
+        merge_by_listing_day(fact, path, newest_by=VERSION)
+
+    _run(stream, "append", checkpoint, sink)
+    *columns, updated_at = fact_columns()
+    return _stored(stream.sparkSession, path, [*columns, "scraped_at", updated_at])

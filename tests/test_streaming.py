@@ -31,9 +31,11 @@ def _split(src: str, name: str, out: str) -> list[str]:
     return files
 
 
-def _run_in_two_halves(spark, src, name, run):
+def _run_in_two_halves(spark, src, name, run, newest_first=False):
     scratch = tempfile.mkdtemp(prefix="rentstar-stream-")
     staged = _split(src, name, os.path.join(scratch, "staged"))
+    if newest_first:
+        staged.reverse()
     arrive = os.path.join(scratch, "arrive")
     os.makedirs(arrive)
     checkpoint, out = os.path.join(scratch, "checkpoint"), os.path.join(scratch, "out")
@@ -74,3 +76,15 @@ def test_restarted_fact_upserts_match_the_fact(spark, tiny_dir, con):
 
     result = _run_in_two_halves(spark, tiny_dir, "calendar", run)
     assert_same(result, con, reference_sql.statement("fct_listings_daily"))
+
+
+def test_late_versions_do_not_replace_newer_ones(spark, tiny_dir, con):
+    """The scrapes arrive newest files first, with a stop half-way."""
+    changelog = read_source(spark, tiny_dir, "amenities_changelog")
+    listings = read_source(spark, tiny_dir, "listings")
+
+    def run(stream, checkpoint, out):
+        return streaming.run_fact_from_snapshots(stream, changelog, listings, checkpoint, out)
+
+    result = _run_in_two_halves(spark, tiny_dir, "calendar_snapshots", run, newest_first=True)
+    assert_same(result, con, reference_sql.statement("stream_fact_from_calendar_snapshots"))
