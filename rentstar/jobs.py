@@ -162,9 +162,8 @@ def q3a_longest_stay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def q3b_longest_stay_with_lockbox_and_first_aid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Q3b: Q3a for listings that had a lockbox and a first aid kit on one day."""
-    fact = _fact(spark, source_dir)
-    mart = marts.mart_max_stay(fact, _dim_listings(spark, source_dir))
-    return marts.q3b_longest_stay_with_amenities(mart, fact)
+    fact = marts.days_of_listings_with(_fact(spark, source_dir))
+    return marts.q3a_longest_stay(marts.mart_max_stay(fact, _dim_listings(spark, source_dir)))
 
 
 def unreserved_runs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,16 +47,22 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
     )
 
 
-def orphans(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null ``col`` has no ``key`` in ``parent``."""
+def orphan_count(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row with ``orphans``: child rows whose non-null ``col`` has no ``key`` in ``parent``.
+
+    The child's rows are counted per key first, so a key that owns many of them meets the
+    parent as one row.
+    """
     keys = parent.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_k"), "left_anti")
+    counts = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    missing = counts.join(keys, F.col(col) == F.col("_k"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans"))
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """One row: child rows with a non-null key absent from the parent."""
-    return orphans(child, col, parent, key).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(col).alias("column_name"), F.lit("relationships").alias("check_name"), "failures"
+    return orphan_count(child, col, parent, key).select(
+        F.lit(col).alias("column_name"), F.lit("relationships").alias("check_name"), F.col("orphans").alias("failures")
     )
 
 

@@ -222,9 +222,9 @@ def fact_foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("fct_listings_daily", "neighborhood_key", "dim_neighborhoods"),
     ]
     parts = [
-        q.orphans(tables[child], col, tables[parent], col)
-        .agg(F.count(F.lit(1)).alias("orphans"))
-        .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"), "orphans")
+        q.orphan_count(tables[child], col, tables[parent], col).select(
+            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"), "orphans"
+        )
         for child, col, parent in checks
     ]
     return q.union_all(parts).withColumn("passed", F.col("orphans") == 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_of, surrogate_key_of
@@ -205,15 +205,21 @@ def q3b_longest_stay_with_amenities(
     stay_mart: DataFrame, fact: DataFrame, flags: Sequence[str] = STAY_FLAGS
 ) -> DataFrame:
     """Q3a for listings that had all ``flags`` true on one same fact day."""
-    together = F.lit(True)
-    for f in flags:
-        together = together & F.col(f)
-    qualifying = fact.filter(together).select("listing_id")
-    return (
-        stay_mart.select("listing_id", "max_possible_stay_days")
-        .join(qualifying, "listing_id", "left_semi")
-        .orderBy(F.desc("max_possible_stay_days"))
-    )
+    qualifying = fact.filter(_all_of(flags)).select("listing_id")
+    return q3a_longest_stay(stay_mart.join(qualifying, "listing_id", "left_semi"))
+
+
+def _all_of(flags: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [F.col(f) for f in flags])
+
+
+def days_of_listings_with(fact: DataFrame, flags: Sequence[str] = STAY_FLAGS) -> DataFrame:
+    """All fact days of the listings that had all ``flags`` true on one same day.
+
+    The fact is partitioned by listing already, so it is neither computed nor shuffled twice.
+    """
+    had = F.max(_all_of(flags)).over(Window.partitionBy("listing_id"))
+    return fact.withColumn("_had", had).filter("_had").drop("_had")
 
 
 def answers(

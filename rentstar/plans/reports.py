@@ -239,14 +239,23 @@ def daily_price_changes(fact: DataFrame) -> DataFrame:
 
 
 def price_change_year_over_year(fact: DataFrame) -> DataFrame:
-    """Each priced listing-day against the same listing twelve months earlier."""
-    now = fact.filter(F.col("price_usd").isNotNull()).select(
-        "listing_id", "date", shifted_date_of("date", -12, "month").alias("prior_date"), F.col("price_usd").alias("price")
-    )
-    before = fact.filter(F.col("price_usd").isNotNull()).select(
-        "listing_id", F.col("date").alias("prior_date"), F.col("price_usd").alias("prior_price")
-    )
-    joined = now.join(before, ["listing_id", "prior_date"], "inner")
+    """Each priced listing-day against the same listing twelve months earlier.
+
+    Every day is laid at its own date, where it offers its price, and at the date twelve
+    months before, where it looks for one.  The fact is read once and stays partitioned by
+    listing.
+    """
+    own, earlier = F.col("date"), shifted_date_of("date", -12, "month")
+    laid = fact.filter(F.col("price_usd").isNotNull()).select(
+        "listing_id",
+        "date",
+        F.col("price_usd").alias("price"),
+        F.explode(
+            F.array(F.struct(own.alias("at"), F.lit(False).alias("looks")), F.struct(earlier.alias("at"), F.lit(True).alias("looks")))
+        ).alias("_laid"),
+    ).select("listing_id", "date", "price", F.col("_laid.at").alias("prior_date"), F.col("_laid.looks").alias("looks"))
+    offered = F.max(F.when(~F.col("looks"), F.col("price"))).over(Window.partitionBy("listing_id", "prior_date"))
+    joined = laid.withColumn("prior_price", offered).filter(F.col("looks") & F.col("prior_price").isNotNull())
     change = (F.col("price") - F.col("prior_price")).cast("decimal(11,2)")
     return joined.select(
         "listing_id",
