@@ -144,14 +144,16 @@ def mart_max_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, source_dir, "mart_max_stay", mart)
 
 
-def q1_amenity_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Q1: monthly revenue and its share with and without air conditioning."""
-    return marts.q1_amenity_revenue_share(marts.mart_monthly_revenue(_fact(spark, source_dir)))
+def q1_amenity_revenue_share(spark: SparkSession, source_dir: str, flag: str = marts.REVENUE_FLAG) -> DataFrame:
+    """Q1: monthly revenue and its share with and without air conditioning, or the amenity of another ``flag``."""
+    return marts.q1_amenity_revenue_share(marts.mart_monthly_revenue(_fact(spark, source_dir), flag))
 
 
-def q2_neighborhood_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def q2_neighborhood_price_change(
+    spark: SparkSession, source_dir: str, d0: str = marts.Q2_DATES[0], d1: str = marts.Q2_DATES[1]
+) -> DataFrame:
     """Q2: mean per-listing price change between two dates, per neighborhood."""
-    return marts.q2_neighborhood_price_change(_fact(spark, source_dir), _dim_listings(spark, source_dir))
+    return marts.q2_neighborhood_price_change(*_fact_and_dim(spark, source_dir), d0, d1)
 
 
 def q3a_longest_stay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,9 +173,11 @@ def unreserved_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.unreserved_runs(_fact(spark, source_dir))
 
 
-def listing_price_change_between_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_price_change_between_dates(
+    spark: SparkSession, source_dir: str, d0: str = marts.Q2_DATES[0], d1: str = marts.Q2_DATES[1]
+) -> DataFrame:
     """Per listing, its price on two dates and the change."""
-    return marts.listing_price_change_between_dates(_fact(spark, source_dir), _dim_listings(spark, source_dir))
+    return marts.listing_price_change_between_dates(*_fact_and_dim(spark, source_dir), d0, d1)
 
 
 def monthly_revenue_share_by_each_amenity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,9 +213,9 @@ def blocked_days_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.blocked_days_by_month(calendar, listings, star.ANALYSIS_START, star.ANALYSIS_END)
 
 
-def top_listings_by_revenue_per_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten highest-earning listings in each neighborhood."""
-    return reports.top_listings_by_revenue_per_neighborhood(*_fact_and_dim(spark, source_dir))
+def top_listings_by_revenue_per_neighborhood(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-earning listings in each neighborhood."""
+    return reports.top_listings_by_revenue_per_neighborhood(*_fact_and_dim(spark, source_dir), k)
 
 
 def host_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,11 +223,11 @@ def host_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.host_portfolio_summary(*_fact_and_dim(spark, source_dir))
 
 
-def top_hosts_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty hosts with the highest revenue."""
+def top_hosts_by_revenue(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` hosts with the highest revenue."""
     (listings,) = _src(spark, source_dir, "listings")
     portfolio = reports.host_portfolio_summary(*_fact_and_dim(spark, source_dir))
-    return reports.top_hosts_by_revenue(portfolio, star.dim_hosts(listings))
+    return reports.top_hosts_by_revenue(portfolio, star.dim_hosts(listings), k)
 
 
 def weekend_price_premium_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,10 +326,10 @@ def amenity_name_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     return amenities.amenity_name_frequency(listings)
 
 
-def listings_matching_amenity_term(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each listing's amenity text contains a term (default 'pool')."""
+def listings_matching_amenity_term(spark: SparkSession, source_dir: str, term: str = "pool") -> DataFrame:
+    """Whether each listing's amenity text contains a term."""
     (listings,) = _src(spark, source_dir, "listings")
-    return amenities.listings_matching_amenity_term(listings)
+    return amenities.listings_matching_amenity_term(listings, term)
 
 
 def amenity_list_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -594,9 +598,9 @@ def revenue_around_amenity_change(spark: SparkSession, source_dir: str) -> DataF
     return reports.revenue_around_amenity_change(_fact(spark, source_dir))
 
 
-def price_against_similar_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each listing's price against the ten most similar listings around it."""
-    return pricing.price_against_similar_listings(*_src(spark, source_dir, "listings"))
+def price_against_similar_listings(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Each listing's price against the ``k`` most similar listings around it."""
+    return pricing.price_against_similar_listings(*_src(spark, source_dir, "listings"), k)
 
 
 def amenity_price_premium(spark: SparkSession, source_dir: str) -> DataFrame:

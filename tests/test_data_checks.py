@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentstar import jobs
-from rentstar.plans import amenities, checks, staging, star
+from rentstar.plans import amenities, build, checks, marts, staging, star
+from rentstar.plans.contracts import ContractError
 
 from . import fixtures
 from .conftest import data_dir
@@ -27,6 +28,49 @@ def test_validation_counts_planted_faults(spark):
     assert got[("calendar", "listing_id,date", "unique")] == 0
 
 
+def test_declared_tests_find_planted_faults_in_every_layer(spark):
+    """A repeated mart row, a host missing from its dimension, and the sources' own faults."""
+    sources = fixtures.all_sources(spark)
+    tables = {}
+    for name, builder in build.star_builders(spark, sources, tables).items():
+        tables[name] = builder()
+    assert all(r.passed for r in checks.run_declared_tests(tables).collect())
+
+    fact_rows = tables["fct_listings_daily"].join(sources["listings"].where("host_id = 10"), F.col("listing_id") == F.col("id")).count()
+    tables["dim_hosts"] = tables["dim_hosts"].where("host_id <> 10")
+    tables["mart_max_stay"] = tables["mart_max_stay"].unionByName(tables["mart_max_stay"].where("listing_id = 1"))
+    failed = {
+        (r.layer, r.table_name, r.column_name, r.check_name): r.failures
+        for r in checks.run_declared_tests({**sources, **tables}).where("not passed and layer <> 'seed'").collect()
+    }
+    assert failed == {
+        ("source", "listings", "id", "not_null"): 1,
+        ("source", "amenities_changelog", "change_at", "not_null"): 1,
+        ("modelling", "dim_listings", "host_key", "relationships"): 3,
+        ("modelling", "fct_listings_daily", "host_key", "relationships"): fact_rows,
+        ("marts", "mart_max_stay", "listing_id", "unique"): 1,
+    }
+    with pytest.raises(ContractError, match="mart_max_stay listing_id unique: 1"):
+        checks.stop_on_failures(tables, ["mart_max_stay"])
+
+
+def test_audit_stops_when_revenue_is_lost(spark):
+    src = fixtures.all_sources(spark)
+    fact = star.fct_listings_daily(src["calendar"], src["amenities_changelog"], src["listings"])
+    period = (star.ANALYSIS_START, star.ANALYSIS_END)
+
+    def audit(fact, mart):
+        return checks.revenue_audit(src["calendar"], src["listings"], fact, mart, *period).collect()
+
+    mart = marts.mart_monthly_revenue(fact)
+    july = next(r for r in audit(fact, mart) if str(r.month) == "2021-07-01")
+    assert (july.raw_revenue_usd, july.unknown_listing_usd, july.mart_revenue_usd) == (1910, 500, 1410)
+    with pytest.raises(Exception, match="lost or added"):
+        audit(fact.where("listing_id <> 2"), mart)
+    with pytest.raises(Exception, match="differs from the fact's"):
+        audit(fact, mart.where("not has_air_conditioning"))
+
+
 def test_orphans_and_duplicates_on_odd_tables(spark):
     odd = data_dir("odd")
     dups = jobs.duplicate_calendar_days(spark, odd)
