@@ -5,7 +5,8 @@ follows another character, around a line break, and mostly between a word and th
 punctuation after it.  So the count at a prefix is the
 count up to the last such place plus that of the started segment.  Each
 segment is encoded once and remembered, and the sums along a text answer
-how long it is, where a budget ends and what a cut costs.
+how long it is, where a budget ends and what a cut costs.  Inside a segment the
+last token of each prefix is found from those of shorter ones, in one pass.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # The vocabulary's sign for a space, which texts may also hold themselves.
 SPACE = "▁"
 
-# Segments whose counts each task remembers.
+# Segments whose counts, and pairs of tokens whose order, each task remembers.
 REMEMBERED = 500_000
 
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -55,6 +56,10 @@ class TokenCounter:
         self.segment = _segment_pattern(pieces)
         self.lead = len(self.model.encode("\n"))
         self.known: dict[str, int] = {}
+        odd = (self.model.is_control, self.model.is_unknown, self.model.is_byte, self.model.is_unused)
+        self.pieces = {p for i, p in enumerate(pieces) if not any(is_odd(i) for is_odd in odd)}
+        self.longest = max(map(len, self.pieces))
+        self.pairs: dict[tuple[str, str], bool] = {}
 
     def _segments(self, text: str) -> list[str]:
         # The library puts a space before every text.
@@ -77,14 +82,42 @@ class TokenCounter:
         """Number of tokens of a text (null: 0)."""
         return sum(self._counts(self._segments(text))) if text else 0
 
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether two pieces that stand alone are encoded as these two tokens."""
+        pair = before, piece
+        if (known := self.pairs.get(pair)) is None:
+            if len(self.pairs) >= REMEMBERED:
+                self.pairs.clear()
+            tokens = self.model.encode("\n" + before + piece, out_type=str)[self.lead :]
+            known = self.pairs[pair] = tokens == [p for p in pair if p]
+        return known
+
+    def _prefixes(self, segment: str) -> Iterator[int]:
+        """Number of tokens of each prefix of a segment, from its first character to the whole.
+
+        No merge crosses the start of a prefix's last token, so what is before it is encoded as
+        if it stood alone.  Tokens are encoded as such in a row if each two neighbours are.
+        """
+        text = segment.replace(" ", SPACE)
+        counts, last = [0], [""]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if piece in self.pieces and self._follows(last[start], piece):
+                    counts.append(counts[start] + 1)
+                    break
+            else:  # A character that is in no piece joins nothing.
+                piece = ""
+                counts.append(counts[-1] + self._counts([text[end - 1]])[0])
+            last.append(piece)
+            yield counts[-1]
+
     def prefix_counts(self, text: str) -> list[int]:
         """Number of tokens of each prefix of a text, from the empty one to the whole."""
         counts, before = [0], 0
-        segments = self._segments(text)
-        for i, (segment, whole) in enumerate(zip(segments, self._counts(segments), strict=True)):
-            starts = [segment[:k] for k in range(1, len(segment))]
-            counts += [before + n for n in (self._counts(starts) + [whole])[i == 0 :]]
-            before += whole
+        for i, segment in enumerate(self._segments(text)):
+            counts += [before + n for n in self._prefixes(segment)][i == 0 :]
+            before = counts[-1] if len(counts) > 1 else 1
         return counts
 
     def fit(self, text: str | None, budget: int) -> tuple[int, int]:
@@ -100,8 +133,14 @@ class TokenCounter:
         if sums[last] == budget:
             last += 1
         before, start = (sums[last - 1], sum(map(len, segments[:last]))) if last else (0, 0)
-        inside = self._counts([segments[last][:k] for k in range(1, len(segments[last]))])
-        fits = max((k for k, n in enumerate(inside, 1) if before + n <= budget), default=0)
+        fits = over = 0
+        for k, n in enumerate(self._prefixes(segments[last]), 1):
+            if before + n <= budget:
+                fits = k
+            # A prefix has more tokens than the one without its last token, which is no longer than a piece.
+            over = over + 1 if before + n >= budget else 0
+            if over > self.longest:
+                break
         return sums[-1], max(start + fits - 1, 0)
 
 

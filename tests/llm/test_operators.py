@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import string
 
 import pytest
 import sentencepiece
@@ -96,6 +97,31 @@ def test_token_counts_are_those_of_the_library_at_every_prefix():
     assert counter.fit(None, 5) == (0, 0)
 
 
+def test_a_budget_ends_inside_a_long_run_without_spaces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECE_MODEL)
+    counter, library = token_counts.TokenCounter(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = random.Random(5)
+    for letters in (string.ascii_letters + string.digits, "aehnorstz", "a", "日本語中文字的"):
+        text = "".join(draw.choices(letters, k=100_000))
+        encoded = []
+        counter.model = _Counting(library, encoded)
+        n, kept = counter.fit(text, 4096)
+        assert n == len(library.encode(text))
+        assert len(library.encode(text[:kept])) <= 4096 < min(len(library.encode(text[:k])) for k in range(kept + 1, kept + 40))
+        assert sum(encoded) < 20 * len(text)
+
+
+class _Counting:
+    """An encoder that notes how many characters it is given."""
+
+    def __init__(self, model, encoded: list[int]):
+        self.model, self.encoded = model, encoded
+
+    def encode(self, texts, **options):
+        self.encoded.append(len(texts) if isinstance(texts, str) else sum(map(len, texts)))
+        return self.model.encode(texts, **options)
+
+
 def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark, small_dir, docs, nothing):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = suffix_tree.score_texts(table, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").agg(F.sum("score"), F.sum("base_score")).first()
