@@ -3,6 +3,9 @@
 Each paragraph gives points, for its length and its commas, to the elements around it, fewer
 the further out they are.  Links take points away.  The best element is the article, and
 those of its siblings that read like it belong to it.
+
+Elements that are named like a page's surroundings are left out, unless they turn out to hold
+the article: some pages are one form, and some class names tell a layout, not a content.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ SKIPPED = set(
     "object script select style svg template textarea title".split()
 )
 
+# Those that may still be around the article.
+WRAPPERS = {"aside", "fieldset", "footer", "form", "header"}
+
 # Elements whose text stands apart from what is around them.
 BLOCKS = set(
     "address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -42,6 +48,10 @@ UNWANTED = re.compile(
 )
 ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search", "toolbar"}
 
+# What looks like surroundings holds the article if it has so many times the points of all text outside
+# of such elements; with an article or main element, while there is none outside, more points are enough.
+WRAPPER_LEAD = 4
+
 # A sibling belongs to the article from this share of its points.
 SIBLING_SHARE = 0.2
 SPACE = re.compile(r"\s+")
@@ -49,11 +59,15 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Element:
-    """An element with its children and texts in page order."""
+    """An element with its children and texts in page order.
+
+    A ``skipped`` one is left out with all it holds; a ``doubtful`` one only if the article isn't in it.
+    """
 
     tag: str
     parent: Element | None
     skipped: bool = False
+    doubtful: bool = False
     content: list = field(default_factory=list)
     points: float = 0.0
     chars: int = 0
@@ -74,11 +88,14 @@ class PageTree(HTMLParser):
             self._end("p", BLOCKS - {"p"})
         if tag in ("li", "dd", "dt", "tr", "td", "th", "option"):
             self._end(tag, {"ul", "ol", "dl", "table"} if tag not in ("td", "th") else {"tr", "table"})
-        skipped = tag in SKIPPED or self._unwanted(tag, dict(attrs))
-        element = Element(tag, self.open, self.open.skipped or skipped)
-        # A header inside the article may hold its title.
-        if tag == "header" and self._within("article", "main") and not self._unwanted(tag, dict(attrs)):
-            element.skipped = self.open.skipped
+        names = dict(attrs)
+        hidden = "hidden" in names or names.get("aria-hidden") == "true"
+        element = Element(tag, self.open, self.open.skipped or hidden or tag in SKIPPED - WRAPPERS)
+        if tag == "header" and self._within("article", "main"):  # It may hold the article's title.
+            doubtful = names.get("role") in ROLES
+        else:
+            doubtful = tag in WRAPPERS or self._unwanted(tag, names)
+        element.doubtful = doubtful and not element.skipped
         self.open.content.append(element)
         if tag not in VOID:
             self.open = element
@@ -115,8 +132,7 @@ class PageTree(HTMLParser):
         if tag in ("article", "main"):
             return "comment" in (attrs.get("class") or "").lower()
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
-        return hidden or attrs.get("role") in ROLES or bool(UNWANTED.search(names))
+        return attrs.get("role") in ROLES or bool(UNWANTED.search(names))
 
 
 def _blocks(element: Element, out: list[tuple[str, Element]]) -> None:
@@ -164,6 +180,45 @@ def _measure(root: Element) -> list[Element]:
     return order
 
 
+def _given(text: str) -> float:
+    """The points of a paragraph."""
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _settle(root: Element, paragraphs: list[tuple[str, Element]]) -> None:
+    """Skip the doubtful elements, but not those around the article."""
+    given: dict[int, float] = {}
+    for text, owner in paragraphs:
+        given[id(owner)] = given.get(id(owner), 0.0) + _given(text)
+    while True:
+        # By outermost doubtful element (None: outside of all), the points and whether an article or main element is there.
+        points: dict[int | None, float] = {None: 0.0}
+        marked, found = set(), {}
+        stack = [(root, None, False)]
+        while stack:
+            at, outermost, has_mark = stack.pop()
+            outermost = at if outermost is None and at.doubtful else outermost
+            has_mark = has_mark or at.tag in ("article", "main") and not at.doubtful
+            if id(at) in given:
+                key = None if outermost is None else id(outermost)
+                found[key] = outermost
+                points[key] = points.get(key, 0.0) + given[id(at)]
+                if has_mark:
+                    marked.add(key)
+            stack += [(c, outermost, has_mark) for c in at.content if isinstance(c, Element) and not c.skipped]
+        outside = points.pop(None)
+        most = max(points, key=points.get, default=None)
+        lead = 1 if most in marked and None not in marked else WRAPPER_LEAD
+        if most is None or points[most] <= lead * outside:
+            break
+        found[most].doubtful = False
+    stack = [root]
+    while stack:
+        at = stack.pop()
+        at.skipped = at.skipped or at.doubtful
+        stack += [c for c in at.content if isinstance(c, Element) and not at.skipped]
+
+
 def _merit(element: Element) -> float:
     return element.points * (1 - element.link_chars / max(element.chars, 1))
 
@@ -175,13 +230,16 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
-    elements = _measure(tree.root)
     paragraphs: list[tuple[str, Element]] = []
     _blocks(tree.root, paragraphs)
+    _settle(tree.root, paragraphs)
+    elements = _measure(tree.root)
+    paragraphs.clear()
+    _blocks(tree.root, paragraphs)
     if not paragraphs:
         return ""
     for text, owner in paragraphs:
-        given = 1 + text.count(",") + min(len(text) / 100, 3)
+        given = _given(text)
         # A paragraph's own element is no container.
         at, share = (owner.parent if owner.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td") and owner.parent else owner), 1.0
         while at is not None and share > 0.1:

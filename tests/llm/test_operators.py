@@ -217,3 +217,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     )
     assert html_text.main_text(page) == "Title\nFirst & best paragraph, with commas, and some length.\nSecond one, too."
     assert [html_text.main_text(t) for t in (None, "", "<nav>menu</nav>", "plain &lt;text")] == ["", "", "", "plain <text"]
+
+
+def test_main_text_is_found_in_wrappers_named_like_surroundings():
+    article = "<h1>Title</h1>" + "<p>A paragraph, with commas, and enough length to be read as an article.</p>" * 4
+    text = html_text.main_text(f"<div>{article}</div>")
+    assert text.count("\n") == 4
+    around = "<header><a href=x>Home</a></header><div class='sidebar'><p>Buy, now.</p></div>{}<div class=footer><p>Imprint</p></div>"
+    for wrapper in ("<form>{}</form>", "<div class='no-sidebar'>{}</div>", "<form><div id=content-sidebar>{}</div></form>"):
+        assert html_text.main_text(wrapper.format(around.format(f"<div>{article}</div>"))) == text
+        assert html_text.main_text(around.format(wrapper.format(f"<article>{article}</article>"))) == text
+    titled = article.replace("<h1>Title</h1>", "<header class='entry-header'><h1>Title</h1></header>")
+    assert html_text.main_text(f"<article>{titled}</article>") == text
+    comments = "<div class=comments>" + "<p>Great, post, I, liked, it.</p>" * 4 + "</div>"
+    assert html_text.main_text(f"<div>{article}</div>{comments}") == text
