@@ -4,6 +4,10 @@ The model spells a text letter by letter.  A state is a context, the last letter
 text so far, and is kept only where the letters after it differ enough from those after the
 context without its first letter.  A letter is scored in the longest context that was kept.
 
+The tree grows with the texts, so it is never in one place: every gram (DEPTH letters and the
+next) that the texts hold is scored once, where all contexts with the same last two letters meet.  The
+scores of frequent grams are broadcast, and those of all others joined.
+
 Letters are small numbers, and a context or gram is one integer: a leading one and LETTER_BITS for
 each letter, the latest one last.
 """
@@ -29,15 +33,15 @@ DEPTH = 5
 # log likelihood that is higher by this much (its count times the divergence), in nats.
 LEAST_GAIN = 4.0
 
-# The tree's size: of more contexts, those that gain most are kept.
-MOST_CONTEXTS = 40_000
-
 # The alphabet: a space between words, the end of a text, any rare letter, and the most frequent letters.
 LETTER_BITS = 7
 LETTERS = 1 << LETTER_BITS
 SPACE, END_LETTER, RARE = 0, 1, 2
 CODE_POINTS = 0x110000
 
+# Places for the scores that are broadcast (a prime number): each has the most frequent of the grams that fall on it.
+PLACES = 2_097_143
+
 # A word is frequent if it makes up more than one in so many, so no more words can be.
 # The frequent words are broadcast; the others are joined by a shuffle.
 FREQUENT = 1_000_000
@@ -46,10 +50,12 @@ FREQUENT = 1_000_000
 END = b"\r"
 PSEUDO_COUNT = 0.1
 
-# Words and letters that a task counts before it sums up, and letters scored in a row.
+# Words and grams that a task counts before it sums up.
 MOST_HELD_WORDS = 1_000_000
 HELD = 1 << 23
-RUN = 1024
+
+# Grams that are scored together, or as many as have the same last two letters in their contexts.
+SCORED = 1 << 20
 
 
 def letter_numbers(frequent: list[str]) -> np.ndarray:
@@ -73,137 +79,153 @@ def spell(text: str | None, numbers: np.ndarray) -> np.ndarray:
     return np.concatenate([ends, letters, ends[:1]])
 
 
-def _shorter(key: int, known: dict[int, int]) -> int:
-    """The longest known context that a longer one ends with."""
-    while key > 1:
-        size = key.bit_length() - 1 - LETTER_BITS
-        key = key & ((1 << size) - 1) | 1 << size
-        if key in known:
-            break
-    return key
-
-
-@dataclass
-class SuffixTree:
-    """The tree as tables by state and letter: log10 probability, and the state that follows."""
-
-    numbers: np.ndarray
-    scores: np.ndarray
-    following: np.ndarray
-
-    @classmethod
-    def build(cls, grams: np.ndarray, counts: np.ndarray, numbers: np.ndarray) -> SuffixTree:
-        """The tree of the contexts in ``grams``, each distribution smoothed by that of the next shorter one."""
-        context, letter = grams >> LETTER_BITS, grams & (LETTERS - 1)
-        order = np.argsort(context, kind="stable")
-        context, letter, counts = context[order], letter[order], counts[order]
-        starts = dict(zip(*(a.tolist() for a in np.unique(context, return_index=True)), strict=True))
-        ends = dict(zip(starts, [*list(starts.values())[1:], len(context)], strict=False))
-        states = {1}
-        for key in starts:  # The way to a context leads through its beginnings.
-            while key > 1:
-                states.add(key)
-                key >>= LETTER_BITS
-        place = {key: i for i, key in enumerate(sorted(states))}  # shorter contexts are smaller
-        scores = np.empty((len(place), LETTERS))
-        following = np.zeros((len(place), LETTERS), np.int32)
-        for key, i in place.items():
-            outer = place[_shorter(key, place)]
-            scores[i] = scores[outer] if i else 1 / LETTERS
-            following[i] = following[outer]
-            # Contexts that go on from this one are longer, and so come later.
-            onward = [(a, place[k]) for a, k in enumerate(range(key << LETTER_BITS, (key + 1) << LETTER_BITS)) if k in place]
-            for a, longer in onward:
-                following[i, a] = longer
-            if key in starts:
-                part = slice(starts[key], ends[key])
-                kinds = part.stop - part.start
-                scores[i] *= kinds
-                scores[i, letter[part]] += counts[part]
-                scores[i] /= kinds + counts[part].sum()
-        return cls(numbers, np.log10(scores).astype(np.float32), following)
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Log10 probability of each text.
-
-        The texts are cut into runs that are read side by side.  A run starts DEPTH letters
-        early, after which its state no longer depends on what came before.
-        """
-        spelled = [spell(t, self.numbers) for t in texts]
-        flat = np.concatenate(spelled).astype(np.int32)
-        at, owner, start = [], [], 0
-        for i, letters in enumerate(spelled):
-            runs = np.arange(start, start + len(letters) - DEPTH, RUN)
-            at.append(np.stack([runs, np.minimum(RUN, start + len(letters) - DEPTH - runs)]))
-            owner.append(np.full(len(runs), i))
-            start += len(letters)
-        (begins, sizes), owner = np.concatenate(at, axis=1), np.concatenate(owner)
-        order = np.argsort(-sizes, kind="stable")
-        begins, sizes, owner = begins[order], sizes[order], owner[order]
-        reading = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), side="right")
-        totals, state = np.zeros(len(begins)), np.zeros(len(begins), np.int64)
-        scores, following = self.scores.ravel(), self.following.ravel()
-        for step in range(DEPTH + sizes[0]):
-            n = reading[max(0, step - DEPTH)]
-            cell = state[:n] * LETTERS + flat[begins[:n] + step]
-            if step >= DEPTH:
-                totals[:n] += scores[cell]
-            state[:n] = following[cell]
-        rare = np.array([np.count_nonzero(s == RARE) for s in spelled])
-        return np.bincount(owner, totals, len(texts)) - rare * log10(CODE_POINTS)
+def grams_of(text: str | None, numbers: np.ndarray) -> np.ndarray:
+    """Each letter of a text with the DEPTH letters before it."""
+    letters = spell(text, numbers).astype(np.int64)
+    grams = np.ones(len(letters) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        grams = grams << LETTER_BITS | letters[k : k + len(grams)]
+    return grams
 
 
 def count_grams(texts: DataFrame, numbers: np.ndarray) -> DataFrame:
-    """How often each letter follows each DEPTH letters in ``texts`` (``text``): ``gram``, ``n``."""
+    """The grams of ``texts`` (``text``, ``learn``): ``gram``, how often it is there (``times``), and in texts to learn from (``n``)."""
+
+    def summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        grams, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+        return grams, *(np.bincount(at, np.concatenate([f[k] for f in found])).astype(np.int64) for k in (1, 2))
 
-    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, at = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-        return grams, np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+    def frame(counts: tuple[np.ndarray, ...]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("gram", "times", "n"), counts, strict=True)))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list = []
         for batch in batches:
-            grams = []
-            for text in batch["text"]:
-                letters = spell(text, numbers).astype(np.int64)
-                gram = np.ones(len(letters) - DEPTH, np.int64)
-                for k in range(DEPTH + 1):
-                    gram = gram << LETTER_BITS | letters[k : k + len(gram)]
-                grams.append(gram)
-            found.append(np.unique(np.concatenate(grams), return_counts=True))
-            if sum(len(g) for g, _ in found) > HELD:
+            for learn, part in batch.groupby("learn")["text"]:
+                grams, times = np.unique(np.concatenate([grams_of(t, numbers) for t in part]), return_counts=True)
+                found.append((grams, times, times * int(learn)))
+            if sum(len(f[0]) for f in found) > HELD:
                 found = [summed(found)]
                 if len(found[0][0]) > HELD // 2:
-                    yield pd.DataFrame(dict(zip(("gram", "n"), found.pop(), strict=True)))
+                    yield frame(found.pop())
         if found:
-            yield pd.DataFrame(dict(zip(("gram", "n"), summed(found), strict=True)))
-
-    return texts.select("text").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _last_letters(gram: str, letters: str) -> str:
-    """SQL for the gram of the last letters of a longer one."""
-    bits = f"({LETTER_BITS} * ({letters}))"
-    return f"{gram} & (shiftleft(1L, {bits}) - 1) | shiftleft(1L, {bits})"
-
-
-def fit(texts: DataFrame, frequent: list[str]) -> SuffixTree:
-    """The suffix tree of ``texts`` (``text``) over the ``frequent`` letters."""
-    numbers = letter_numbers(frequent)
-    deepest = count_grams(texts, numbers).select("gram", "n", F.explode(F.sequence(F.lit(1), F.lit(DEPTH + 1))).alias("size"))
-    grams = deepest.groupBy("size", F.expr(_last_letters("gram", "size")).alias("gram")).agg(F.sum("n").alias("n"))
-    grams = checkpoint(grams.withColumn("context", F.shiftright("gram", LETTER_BITS)))
-    totals = grams.groupBy("context").agg(F.sum("n").alias("total"))
-    shares = grams.join(totals, "context").withColumn("share", F.col("n") / F.col("total"))
-    outer = shares.select(F.col("gram").alias("outer"), F.col("share").alias("outer_share"))
-    gains = (
-        shares.where("size > 1").withColumn("outer", F.expr(_last_letters("gram", "size - 1"))).join(outer, "outer")
-        .groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("outer_share"))).alias("gain"))
-        .where(F.col("gain") > LEAST_GAIN).orderBy(F.desc("gain"), "context").limit(MOST_CONTEXTS)
-    )
-    kept = grams.join(F.broadcast(gains), "context", "left_semi").unionByName(grams.where("size = 1"))
-    kept = kept.select("gram", "n").toPandas()
-    return SuffixTree.build(kept["gram"].to_numpy(np.int64), kept["n"].to_numpy(np.int64), numbers)
+            yield frame(summed(found))
+
+    counts = texts.select("text", "learn").mapInPandas(counted, "gram long, times long, n long")
+    return counts.groupBy("gram").agg(F.sum("times").alias("times"), F.sum("n").alias("n"))
+
+
+def _last_letters(grams, letters: int):
+    """The grams of the last letters of longer ones."""
+    return grams & ((1 << LETTER_BITS * letters) - 1) | 1 << LETTER_BITS * letters
+
+
+def _deepen(context: np.ndarray, n: np.ndarray, outer_share: np.ndarray, outer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shares and probabilities of letters in their contexts, from those in the next shorter contexts.
+
+    ``context`` is sorted.  A context that isn't kept has the probabilities of the shorter one.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+    sizes = np.diff([*starts, len(context)])
+    total, kinds = np.add.reduceat(n, starts), np.add.reduceat((n > 0).astype(np.int64), starts)
+    share = n / np.repeat(np.maximum(total, 1), sizes)
+    seen = n > 0
+    gain = np.zeros(len(n))
+    gain[seen] = n[seen] * np.log(share[seen] / outer_share[seen])
+    kept = np.repeat(np.add.reduceat(gain, starts) > LEAST_GAIN, sizes)
+    kinds, total = np.repeat(kinds, sizes), np.repeat(total, sizes)
+    return share, np.where(kept, (kinds * outer + n) / np.maximum(kinds + total, 1), outer)
+
+
+@dataclass
+class ShortContexts:
+    """Shares and probabilities of letters after each single letter, by both."""
+
+    shares: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def build(cls, pairs: np.ndarray, counts: np.ndarray) -> ShortContexts:
+        n = np.zeros(LETTERS * LETTERS, np.int64)
+        n[pairs & (LETTERS * LETTERS - 1)] = counts
+        single = n.reshape(LETTERS, LETTERS).sum(axis=0)
+        kinds, total = np.count_nonzero(single), single.sum()
+        root = (kinds / LETTERS + single) / (kinds + total) if total else np.full(LETTERS, 1 / LETTERS)
+        context = np.repeat(np.arange(LETTERS), LETTERS)
+        return cls(*_deepen(context, n, np.tile(single / max(total, 1), LETTERS), np.tile(root, LETTERS)))
+
+    def score(self, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of the last letters of ``grams``, with all others whose contexts end with the same two letters."""
+        levels = [(grams, n, np.arange(len(grams)))]
+        for size in range(DEPTH, 2, -1):
+            shorter, at = np.unique(_last_letters(levels[-1][0], size), return_inverse=True)
+            levels.append((shorter, np.bincount(at, levels[-1][1]).astype(np.int64), at))
+        pair = levels[-1][0] & (LETTERS * LETTERS - 1)
+        share, score = self.shares[pair], self.scores[pair]
+        for k in range(len(levels) - 1, -1, -1):
+            level, count, _ = levels[k]
+            share, score = _deepen(level >> LETTER_BITS, count, share, score)
+            if k:
+                share, score = share[levels[k][2]], score[levels[k][2]]
+        return np.log10(score)
+
+
+def score_grams(counts: DataFrame) -> DataFrame:
+    """``counts`` (of ``count_grams``, stored) with the log10 probability of each gram's last letter: ``gram``, ``times``, ``score``."""
+    pairs = counts.where("n > 0").groupBy(_last_letters_column(2).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    short = counts.sparkSession.sparkContext.broadcast(ShortContexts.build(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("gram")
+        return rows[["gram", "times"]].assign(score=short.value.score(rows["gram"].to_numpy(), rows["n"].to_numpy()))
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size, most = [], 0, SCORED
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size > most:
+                rows = pd.concat(held)
+                whole = int(np.searchsorted(rows["ending"], rows["ending"].iloc[-1]))
+                if whole:
+                    yield score(rows[:whole])
+                held, size = [rows[whole:]], size - whole
+                most = max(SCORED, 2 * size)
+        if size:
+            yield score(pd.concat(held))
+
+    ending = F.shiftright(_last_letters_column(3), LETTER_BITS).alias("ending")
+    together = counts.select("*", ending).repartition("ending").sortWithinPartitions("ending")
+    return together.mapInPandas(scored, "gram long, times long, score double")
+
+
+def _last_letters_column(letters: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << LETTER_BITS * letters) - 1)).bitwiseOR(F.lit(1 << LETTER_BITS * letters))
+
+
+@dataclass
+class FrequentGrams:
+    """The scores of frequent grams, each at its place."""
+
+    numbers: np.ndarray
+    grams: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def build(cls, scores: DataFrame, numbers: np.ndarray) -> FrequentGrams:
+        best = scores.groupBy((F.col("gram") % PLACES).alias("place")).agg(F.max_by(F.struct("gram", "score"), F.struct("times", "gram")).alias("g"))
+        rows = best.select("place", "g.gram", "g.score").toPandas()
+        out = cls(numbers, np.zeros(PLACES, np.int64), np.zeros(PLACES, np.float64))
+        out.grams[rows["place"]], out.scores[rows["place"]] = rows["gram"], rows["score"]
+        return out
+
+    def score(self, text: str | None) -> tuple[float, np.ndarray]:
+        """The summed scores of a text's frequent grams, and its other grams."""
+        grams = grams_of(text, self.numbers)
+        place = grams % len(self.grams)
+        known = self.grams[place] == grams
+        rare = np.count_nonzero(grams & (LETTERS - 1) == RARE)
+        return float(self.scores[place[known]].sum()) - rare * log10(CODE_POINTS), grams[~known]
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,9 +245,9 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 
 def _text_scores(tree, frequent):
-    """For each text: sums over its frequent words and by the tree, and its other words."""
+    """For each text: sums over its frequent words and grams, and its other words and grams."""
 
-    @F.pandas_udf("n long, known long, base double, spelled double, others array<struct<word: binary, times: long>>")
+    @F.pandas_udf("n long, known long, base double, spelled double, others array<struct<word: binary, times: long>>, grams array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
         known, rows = frequent.value, []
         for text in texts:
@@ -238,7 +260,9 @@ def _text_scores(tree, frequent):
                     others.append({"word": word, "times": times})
             rows.append((tokens.total(), n, base, others))
         out = pd.DataFrame(rows, columns=["n", "known", "base", "others"])
-        out.insert(3, "spelled", tree.value.score([t.decode("utf-8", "replace") if t else None for t in texts]))
+        spelled = [tree.value.score(t.decode("utf-8", "replace") if t else None) for t in texts]
+        out.insert(3, "spelled", [score for score, _ in spelled])
+        out["grams"] = [grams for _, grams in spelled]
         return out
 
     return scored(F.col("text").cast("binary"))
@@ -266,7 +290,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         words.where(F.col("word") != F.lit(END)).select("n", F.explode(F.split(F.col("word").cast("string"), "")).alias("letter"))
         .where("letter <> ''").groupBy("letter").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter").limit(LETTERS)
     )
-    tree = context.broadcast(fit(learnt_docs, [r.letter for r in letters.collect() if len(r.letter) == 1]))
+    numbers = letter_numbers([r.letter for r in letters.collect() if len(r.letter) == 1])
+    scores = checkpoint(score_grams(checkpoint(count_grams(docs.select("text", F.coalesce(learn, F.lit(False)).alias("learn")), numbers))))
+    tree = context.broadcast(FrequentGrams.build(scores, numbers))
 
     base = F.log10((F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) / (learnt + PSEUDO_COUNT * (size.kinds + 1)))
     is_frequent = F.col("n") > learnt / FREQUENT
@@ -281,8 +307,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("n_tokens"),
         F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("known"), F.sum(times * base).alias("base"), F.lit(0.0).alias("spelled"),
     )
+    spelled = rows.select("doc_id", "same", F.explode("grams").alias("gram")).join(scores.select("gram", "score"), "gram").groupBy("doc_id", "same").agg(
+        *[F.lit(0).cast("long").alias(c) for c in ("copies", "n_tokens", "known")], F.lit(0.0).alias("base"), F.sum("score").alias("spelled"),
+    )
     whole = rows.select("doc_id", "same", F.lit(1).cast("long").alias("copies"), F.col("n").alias("n_tokens"), "known", "base", "spelled")
-    each = whole.unionByName(others).groupBy("doc_id", "same").agg(*[F.sum(c).alias(c) for c in whole.columns[2:]])
+    each = whole.unionByName(others).unionByName(spelled).groupBy("doc_id", "same").agg(*[F.sum(c).alias(c) for c in whole.columns[2:]])
     part = {c: F.col(c) / F.col("copies") for c in whole.columns[3:]}
     return each.select(
         "doc_id", part["n_tokens"].cast("long").alias("n_tokens"), part["known"].cast("long").alias("n_known"),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import string
+from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
@@ -132,6 +134,39 @@ def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark, small_dir,
     assert suffix_tree.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_every_context_that_differs_enough_is_used(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "PLACES", 101)  # most grams are joined
+    texts = [prose(i, 80) for i in range(30)]
+    held = [prose(99, 50), "the new river"]
+    rows = [(i, t) for i, t in enumerate(texts + held)]
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(texts)).collect()}
+
+    numbers = suffix_tree.letter_numbers(sorted(set("".join(texts)) - {" "}))
+    after: dict = defaultdict(Counter)
+    depth = suffix_tree.DEPTH
+    for text in texts:
+        letters = suffix_tree.spell(text, numbers).tolist()
+        for i in range(depth, len(letters)):
+            for k in range(depth + 1):
+                after[tuple(letters[i - k : i])][letters[i]] += 1
+
+    def kept(context: tuple) -> bool:
+        own, outer = after[context], after[context[1:]]
+        return sum(n * math.log(n / own.total() / (outer[a] / outer.total())) for a, n in own.items()) > suffix_tree.LEAST_GAIN
+
+    keep = {c for c in list(after) if not c or kept(c)}
+
+    def probability(context: tuple, letter: int) -> float:
+        outer = probability(context[1:], letter) if context else 1 / suffix_tree.LETTERS
+        own = after[context] if context in keep else None
+        return (len(own) * outer + own[letter]) / (len(own) + own.total()) if own else outer
+
+    for i, text in rows:
+        letters = suffix_tree.spell(text, numbers).tolist()
+        want = sum(math.log10(probability(tuple(letters[k - depth : k]), letters[k])) for k in range(depth, len(letters)))
+        assert got[i] == pytest.approx(want)
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     rows = mixture.mixed(docs).collect()
     assert len(rows) == docs.count()
