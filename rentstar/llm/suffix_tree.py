@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pandas as pd
@@ -33,10 +32,13 @@ DEPTH = 5
 # log likelihood that is higher by this much (its count times the divergence), in nats.
 LEAST_GAIN = 4.0
 
-# The alphabet: a space between words, the end of a text, any rare letter, and the most frequent letters.
-LETTER_BITS = 7
+# The alphabet: a space between words, the end of a text, the 256 bytes, and the most frequent letters outside
+# ASCII.  All other letters are spelled as their UTF-8 bytes.
+LETTER_BITS = 10
 LETTERS = 1 << LETTER_BITS
-SPACE, END_LETTER, RARE = 0, 1, 2
+SPACE, END_LETTER, FIRST_BYTE = 0, 1, 2
+FIRST_FREQUENT = FIRST_BYTE + 256
+SPELLED = LETTERS
 CODE_POINTS = 0x110000
 
 # Places for the scores that are broadcast (a prime number): each has the most frequent of the grams that fall on it.
@@ -59,10 +61,11 @@ SCORED = 1 << 20
 
 
 def letter_numbers(frequent: list[str]) -> np.ndarray:
-    """By code point: the number of each letter."""
-    numbers = np.full(CODE_POINTS, RARE, np.uint8)
-    for number, letter in enumerate(frequent[: LETTERS - RARE - 1], RARE + 1):
+    """By code point: the number of each letter, or SPELLED."""
+    numbers = np.full(CODE_POINTS, SPELLED, np.uint16)
+    for number, letter in enumerate(frequent[: LETTERS - FIRST_FREQUENT], FIRST_FREQUENT):
         numbers[ord(letter)] = number
+    numbers[:0x80] = np.arange(0x80) + FIRST_BYTE
     numbers[[0x20, *range(0x09, 0x0E)]] = SPACE
     numbers[ord("A") : ord("Z") + 1] = numbers[ord("a") : ord("z") + 1]
     return numbers
@@ -72,10 +75,14 @@ def spell(text: str | None, numbers: np.ndarray) -> np.ndarray:
     """A text's letters with one space between words, an end, and DEPTH ends before them as the first context."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = numbers[points]
+    if len(others := points[letters == SPELLED]):
+        spelled = others.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        letters = np.repeat(letters, np.where(letters == SPELLED, 2 + (points > 0x7FF) + (points > 0xFFFF), 1))
+        letters[letters == SPELLED] = np.frombuffer(spelled, np.uint8).astype(np.uint16) + FIRST_BYTE
     letters = letters[(letters != SPACE) | (np.concatenate([[SPACE], letters[:-1]]) != SPACE)] if len(letters) else letters
     if len(letters) and letters[-1] == SPACE:
         letters = letters[:-1]
-    ends = np.full(DEPTH, END_LETTER, np.uint8)
+    ends = np.full(DEPTH, END_LETTER, np.uint16)
     return np.concatenate([ends, letters, ends[:1]])
 
 
@@ -172,8 +179,8 @@ class ShortContexts:
 
 def score_grams(counts: DataFrame) -> DataFrame:
     """``counts`` (of ``count_grams``, stored) with the log10 probability of each gram's last letter: ``gram``, ``times``, ``score``."""
-    pairs = counts.where("n > 0").groupBy(_last_letters_column(2).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
-    short = counts.sparkSession.sparkContext.broadcast(ShortContexts.build(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)))
+    pairs = counts.where("n > 0").groupBy(_last_letters_column(2).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    short = counts.sparkSession.sparkContext.broadcast(ShortContexts.build(pairs["pair"].to_numpy(), pairs["n"].to_numpy()))
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("gram")
@@ -214,9 +221,10 @@ class FrequentGrams:
     @classmethod
     def build(cls, scores: DataFrame, numbers: np.ndarray) -> FrequentGrams:
         best = scores.groupBy((F.col("gram") % PLACES).alias("place")).agg(F.max_by(F.struct("gram", "score"), F.struct("times", "gram")).alias("g"))
-        rows = best.select("place", "g.gram", "g.score").toPandas()
-        out = cls(numbers, np.zeros(PLACES, np.int64), np.zeros(PLACES, np.float64))
-        out.grams[rows["place"]], out.scores[rows["place"]] = rows["gram"], rows["score"]
+        rows = best.select("g.gram", "g.score").toArrow()
+        grams = rows["gram"].to_numpy()
+        out = cls(numbers, np.zeros(PLACES, np.int64), np.zeros(PLACES))
+        out.grams[grams % PLACES], out.scores[grams % PLACES] = grams, rows["score"].to_numpy()
         return out
 
     def score(self, text: str | None) -> tuple[float, np.ndarray]:
@@ -224,8 +232,7 @@ class FrequentGrams:
         grams = grams_of(text, self.numbers)
         place = grams % len(self.grams)
         known = self.grams[place] == grams
-        rare = np.count_nonzero(grams & (LETTERS - 1) == RARE)
-        return float(self.scores[place[known]].sum()) - rare * log10(CODE_POINTS), grams[~known]
+        return float(self.scores[place[known]].sum()), grams[~known]
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -288,7 +295,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     letters = (
         words.where(F.col("word") != F.lit(END)).select("n", F.explode(F.split(F.col("word").cast("string"), "")).alias("letter"))
-        .where("letter <> ''").groupBy("letter").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter").limit(LETTERS)
+        .where("letter > '\\u007f'").groupBy("letter").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter").limit(LETTERS)
     )
     numbers = letter_numbers([r.letter for r in letters.collect() if len(r.letter) == 1])
     scores = checkpoint(score_grams(checkpoint(count_grams(docs.select("text", F.coalesce(learn, F.lit(False)).alias("learn")), numbers))))

@@ -136,12 +136,15 @@ def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark, small_dir,
 
 def test_every_context_that_differs_enough_is_used(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "PLACES", 101)  # most grams are joined
-    texts = [prose(i, 80) for i in range(30)]
-    held = [prose(99, 50), "the new river"]
+    draw = random.Random(6)
+    signs = [chr(0x4E00 + i) for i in range(1500)]  # more than have numbers of their own
+    texts = [prose(i, 80) for i in range(30)] + ["".join(signs[(k + j) % 1500] for j in range(300)) for k in range(0, 1500, 50)]
+    held = [prose(99, 50), "".join(signs[700:900]), "".join(draw.sample(signs, 200)), "new ß"]
     rows = [(i, t) for i, t in enumerate(texts + held)]
     got = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(texts)).collect()}
 
-    numbers = suffix_tree.letter_numbers(sorted(set("".join(texts)) - {" "}))
+    shown = Counter(c for t in texts for c in t if c > "\x7f")
+    numbers = suffix_tree.letter_numbers(sorted(shown, key=lambda c: (-shown[c], c)))
     after: dict = defaultdict(Counter)
     depth = suffix_tree.DEPTH
     for text in texts:
@@ -165,6 +168,7 @@ def test_every_context_that_differs_enough_is_used(spark, monkeypatch):
         letters = suffix_tree.spell(text, numbers).tolist()
         want = sum(math.log10(probability(tuple(letters[k - depth : k]), letters[k])) for k in range(depth, len(letters)))
         assert got[i] == pytest.approx(want)
+    assert got[len(texts) + 1] > got[len(texts) + 2] / 2  # signs in a learnt order
 
 
 def test_mix_reaches_its_targets(docs, nothing):
