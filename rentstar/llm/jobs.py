@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from . import decontaminate, html_text, jaccard_join, language, mixture, shards, suffix_tree, token_counts, top_k, warc
+from . import (
+    decontaminate, html_text, jaccard_join, language, merkle, mixture, quality_rules, shards, spelling, suffix_tree, token_counts, top_k,
+    warc,
+)
 from .common import checkpoint, read_table
 
 # Of the documents, language identification holds back one in 4 and the language model one in 10.
@@ -101,3 +104,28 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     text = html_text.extract_text("html").alias("text")
     pages = read_table(spark, folder, "pages").select("page_id", "url", text)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The spelling variants among the frequent words of all documents."""
+    return spelling.group_variants(read_table(spark, folder, "documents"))
+
+
+def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The text statistics of every document, and whether its quality keeps it."""
+    return quality_rules.judge(read_table(spark, folder, "documents"))
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, checked against rows of which some were changed.
+
+    One row in seven is changed by adding one to its ``n_chars``, so its proof must fail.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    now = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select("doc_id", "lang", merkle.digest_of(*docs.columns).alias("leaf"), merkle.digest_of("doc_id", "source", "lang", now, "text").alias("leaf_now"))
+    return merkle.prove(leaves, "lang", "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest_of_proof("proof").alias("proof_sha256"),
+        merkle.fold("leaf_now", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
