@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from .common import checkpoint, prepare, small
 
-# Levels with at most so many nodes, and proofs for them, are broadcast.
-SMALL_LEVEL = 20_000
+# Levels with at most so many nodes, and proofs for them (some kilobytes each), are broadcast.
+SMALL_LEVEL = 4096
 
 # The bits of ``monotonically_increasing_id`` that number the rows of a partition.
 ROW_BITS = 33
@@ -104,9 +104,7 @@ def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
     for level, most_rows in reversed(levels):
         level = level.select("tree", "place", "row", own.alias("proof"))
         if proofs is not None:
-            above = proofs.select("tree", F.col("place").alias("parent"), F.col("proof").alias("above"))
-            if rows_above > SMALL_LEVEL:
-                above = checkpoint(above)
+            above = checkpoint(proofs.select("tree", F.col("place").alias("parent"), F.col("proof").alias("above")))
             level = level.withColumn("parent", F.expr(f"place div {fan_out}")).join(_few(above, rows_above), ["tree", "parent"], "left")
             level = level.select("tree", "place", "row", F.concat("proof", F.coalesce("above", F.lit(""))).alias("proof"))
         proofs, rows_above = level, most_rows
