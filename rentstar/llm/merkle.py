@@ -12,12 +12,14 @@ A proof is a text with one part for each level from leaf to root: the siblings b
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import checkpoint, prepare, small
+from .. import session
+from .common import prepare, small
 
 # Levels with at most so many nodes, and proofs for them (some kilobytes each), are broadcast.
 SMALL_LEVEL = 4096
@@ -47,6 +49,16 @@ def digest_of_proof(proof: Column | str) -> Column:
     return F.sha2(F.translate(proof, "./", ""), 256)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table of its own in the shared checkpoint folder, and read from there.
+
+    A checkpoint would carry what the planner inferred about all levels before, which soon takes it minutes.
+    """
+    path = f"{session.checkpoint_root(df.sparkSession)}/manifest-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _placed(rows: DataFrame) -> DataFrame:
     """``rows`` (``tree``, ``key``, ``node``, ``row``) with their ``place`` in their tree by key, and its ``size``.
 
@@ -54,14 +66,14 @@ def _placed(rows: DataFrame) -> DataFrame:
     """
     order = ["tree", "key", "node", "id"]
     # The id deals out rows that are equal in all else.
-    rows = checkpoint(rows.withColumn("id", F.monotonically_increasing_id()))
+    rows = _stored(rows.withColumn("id", F.monotonically_increasing_id()))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = checkpoint(rows.select("tree", "node", "row", F.monotonically_increasing_id().alias("at")))
+    rows = _stored(rows.select("tree", "node", "row", F.monotonically_increasing_id().alias("at")))
     part = F.shiftright("at", ROW_BITS).alias("part")
     parts = rows.groupBy("tree", part).agg(F.min("at").alias("first"), F.count("*").alias("n"))
     tree = Window.partitionBy("tree")
     before = F.sum("n").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = checkpoint(parts.select("tree", "part", (F.col("first") - F.coalesce(before, F.lit(0))).alias("start"), F.sum("n").over(tree).alias("size")))
+    parts = _stored(parts.select("tree", "part", (F.col("first") - F.coalesce(before, F.lit(0))).alias("start"), F.sum("n").over(tree).alias("size")))
     placed = rows.withColumn("part", part).join(small(parts), ["tree", "part"])
     return placed.select("tree", (F.col("at") - F.col("start")).alias("place"), "size", "node", "row")
 
@@ -85,16 +97,16 @@ def _with_siblings(nodes: DataFrame, fan_out: int, most_rows: int) -> DataFrame:
 
 def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
     """The ``proof`` of every leaf (``tree``, ``row``) within its tree, and the trees' roots (``tree``, ``node``)."""
-    leaves = checkpoint(_placed(leaves))
+    leaves = _stored(_placed(leaves))
     known = leaves.agg(F.count("*").alias("rows"), F.count_if(F.col("place") == 0).alias("trees"), F.max("size").alias("size")).first()
     nodes, size, most_rows, levels = leaves, known.size or 0, known.rows, []
     while True:
-        levels.append((checkpoint(_with_siblings(nodes, fan_out, most_rows)) if size > 1 else nodes.select("*", F.lit("").alias("before"), F.lit("").alias("after")), most_rows))
+        levels.append((_stored(_with_siblings(nodes, fan_out, most_rows)) if size > 1 else nodes.select("*", F.lit("").alias("before"), F.lit("").alias("after")), most_rows))
         if size <= 1:
             break
         nodes = levels[-1][0].where((F.col("size") > 1) & (F.col("place") % fan_out == 0)).select(
             "tree", (F.col("place") / fan_out).cast("long").alias("place"), F.ceil(F.col("size") / fan_out).alias("size"),
-            F.sha2(F.concat("node", "after"), 256).alias("node"), F.lit(None).alias("row"),
+            F.sha2(F.concat("node", "after"), 256).alias("node"), F.lit(None).cast(leaves.schema["row"].dataType).alias("row"),
         )
         size, most_rows = -(-size // fan_out), most_rows // fan_out + known.trees
 
@@ -104,7 +116,7 @@ def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
     for level, most_rows in reversed(levels):
         level = level.select("tree", "place", "row", own.alias("proof"))
         if proofs is not None:
-            above = checkpoint(proofs.select("tree", F.col("place").alias("parent"), F.col("proof").alias("above")))
+            above = _stored(proofs.select("tree", F.col("place").alias("parent"), F.col("proof").alias("above")))
             level = level.withColumn("parent", F.expr(f"place div {fan_out}")).join(_few(above, rows_above), ["tree", "parent"], "left")
             level = level.select("tree", "place", "row", F.concat("proof", F.coalesce("above", F.lit(""))).alias("proof"))
         proofs, rows_above = level, most_rows
@@ -127,7 +139,7 @@ def prove(rows: DataFrame, group: str, key: str, leaf: str, fan_out: int = 2) ->
     tops = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "node", F.struct("tree", "node").alias("row"))
     upper, root = _grow(tops, fan_out)
     found = root.first()
-    upper = checkpoint(upper.select("row.tree", F.col("row.node").alias("subroot"), F.col("proof").alias("above")))
+    upper = _stored(upper.select("row.tree", F.col("row.node").alias("subroot"), F.col("proof").alias("above")))
     return proofs.join(small(upper, SMALL_LEVEL), "tree").select(
         "row.*", "subroot", F.lit(found and found.node).cast("string").alias("root"), F.concat("proof", "above").alias("proof")
     )
