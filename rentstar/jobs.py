@@ -45,7 +45,7 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _dim_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     listings, calendar, reviews = _src(spark, source_dir, "listings", "calendar", "generated_reviews")
-    return star.dim_listings(listings, calendar, reviews)
+    return star.dim_listings(listings, calendar, reviews, whole=False)
 
 
 def _publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -164,8 +164,8 @@ def q3a_longest_stay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def q3b_longest_stay_with_lockbox_and_first_aid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Q3b: Q3a for listings that had a lockbox and a first aid kit on one day."""
-    fact = marts.days_of_listings_with(_fact(spark, source_dir))
-    return marts.q3a_longest_stay(marts.mart_max_stay(fact, _dim_listings(spark, source_dir)))
+    runs = marts.unreserved_runs_with(_fact(spark, source_dir))
+    return marts.q3a_longest_stay(marts.longest_stays(runs, _dim_listings(spark, source_dir)))
 
 
 def unreserved_runs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,18 +22,37 @@ def same_or_stop(first: Column, last: Column, message: Column | str) -> Column:
     return F.when(first.eqNullSafe(last), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
-def distinct_by_key(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of a row, NULL apart from every value: two differing rows share one once in 2^64."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def distinct_by_key(
+    df: DataFrame, key: Sequence[str], what: str, values: Sequence[Column] | None = None, apart: Sequence[str] = ()
+) -> DataFrame:
     """One row per key: whole-row repeats collapse, differing rows stop the job.
 
-    A single aggregation with map-side partial results: each key keeps the
-    smallest and greatest copy of its row, and the two must be equal.
+    A single aggregation with map-side partial results.  Rows are compared by
+    their hashes, so only the columns that the caller goes on to read are
+    shuffled.  ``values`` are returned instead of the other columns; if all are
+    numbers, dates or flags, nothing is sorted.  Columns named ``apart``
+    (long texts) aren't even scanned unless they are read, and then stop the job if they differ.
     """
     key = list(key)
-    rest = [c for c in df.columns if c not in key]
-    row = F.struct(*rest)
-    agg = df.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    checked = agg.filter(same_or_stop(F.col("_lo"), F.col("_hi"), f"{what} holds differing rows for one key"))
-    return checked.select(*key, *[F.col("_lo")[c].alias(c) for c in rest])
+    rest = [c for c in df.columns if c not in key and c not in apart]
+    message = f"{what} holds differing rows for one key"
+    values = [F.col(c) for c in rest] if values is None else list(values)
+    rows = df.select(*key, *values, *apart, row_hash(*rest).alias("_row"), *[row_hash(c).alias("_row_" + c) for c in apart])
+    names = rows.columns[len(key) : len(key) + len(values)]
+    agg = rows.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in [*names, *apart]],
+        *[f(c).alias(end + c) for c in rows.columns if c.startswith("_row") for f, end in ((F.min, "_lo"), (F.max, "_hi"))],
+    )
+    texts = [
+        F.when(F.col("_lo_row_" + c) == F.col("_hi_row_" + c), F.col(c)).otherwise(F.raise_error(F.lit(message)).cast(df.schema[c].dataType)).alias(c)
+        for c in apart
+    ]
+    return agg.filter(same_or_stop(F.col("_lo_row"), F.col("_hi_row"), message)).select(*key, *names, *texts)
 
 
 def mode_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], all_or_none: bool = False) -> DataFrame:

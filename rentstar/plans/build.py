@@ -194,13 +194,14 @@ def refresh_fact(
 
     After each merge, what the batch and the other two tables held is recorded beside
     the table.  A rerun skips recorded batches, and a batch interrupted before it was
-    recorded is merged again, which changes nothing.  If a recorded batch, the
-    changelog or the listings hold other rows than before, the fact is built anew.
+    recorded is merged again, which changes nothing.  If there is no record, or a recorded
+    batch, the changelog or the listings hold other rows than before, the fact is built anew.
     """
     progress = os.path.join(path, "_progress")
     done = _completed_batches(spark, progress)
     held = [f"{_content(changelog)} {_content(listings)}", *map(_content, batches)]
-    anew = done != held[: len(done)]
+    # Without a record, nothing tells what a stored table holds.
+    anew = not done or done != held[: len(done)]
     start = 0 if anew else max(len(done) - 1, 0)
     if start < len(batches):
         # The changelog reduction and the listing attributes do not depend on

@@ -53,6 +53,10 @@ def monthly_revenue_split(fact: DataFrame, flag: str) -> DataFrame:
 
 
 def mart_monthly_revenue(fact: DataFrame, flag: str = REVENUE_FLAG, at: Column | None = None) -> DataFrame:
+    """The monthly revenue split by one amenity flag.
+
+    The stored table has one schema: its column ``has_air_conditioning`` holds the values of whichever ``flag`` was chosen.
+    """
     split = monthly_revenue_split(fact, flag)
     return split.select(
         surrogate_key_of("month", "flag_value").alias("month_amenity_key"),
@@ -130,11 +134,15 @@ def stay_allowance(run_days: Column, minimum: Column, maximum: Column) -> Column
 
 def mart_max_stay(fact: DataFrame, listings_dim: DataFrame, at: Column | None = None) -> DataFrame:
     """Per listing, the longest stay that fits one of its unreserved runs and
-    its modal night limits; listings allowing no positive stay are absent.
+    its modal night limits; listings allowing no positive stay are absent."""
+    return longest_stays(unreserved_runs(fact), listings_dim, at)
+
+
+def longest_stays(runs: DataFrame, listings_dim: DataFrame, at: Column | None = None) -> DataFrame:
+    """``mart_max_stay`` from unreserved runs.
 
     The limits are joined to the runs (one row per run), not to every day.
     """
-    runs = unreserved_runs(fact)
     limits = listings_dim.select("listing_id", "minimum_nights", "maximum_nights")
     allowed = runs.join(limits, "listing_id", "inner").select(
         "listing_id", stay_allowance(F.col("run_days"), F.col("minimum_nights"), F.col("maximum_nights")).alias("stay")
@@ -213,13 +221,20 @@ def _all_of(flags: Sequence[str]) -> Column:
     return reduce(Column.__and__, [F.col(f) for f in flags])
 
 
-def days_of_listings_with(fact: DataFrame, flags: Sequence[str] = STAY_FLAGS) -> DataFrame:
-    """All fact days of the listings that had all ``flags`` true on one same day.
+def unreserved_runs_with(fact: DataFrame, flags: Sequence[str] = STAY_FLAGS) -> DataFrame:
+    """The unreserved runs of the listings that had all ``flags`` true on one same day, reserved or not.
 
-    The fact is partitioned by listing already, so it is neither computed nor shuffled twice.
+    The flags are reduced beside the runs, so the fact is computed, shuffled and sorted once.
     """
-    had = F.max(_all_of(flags)).over(Window.partitionBy("listing_id"))
-    return fact.withColumn("_had", had).filter("_had").drop("_had")
+    free = ~F.col("has_reservation")
+    free_so_far = F.count_if(free).over(Window.partitionBy("listing_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    days = fact.select("listing_id", "date", free.alias("free"), _all_of(flags).alias("had"), free_so_far.cast("int").alias("nth"))
+    # A free day less the number of free days up to it is constant along a run; reserved days have no run.
+    runs = days.groupBy("listing_id", F.when(F.col("free"), F.date_sub("date", F.col("nth"))).alias("run")).agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("run_days"), F.max("had").alias("had")
+    )
+    ever = runs.withColumn("had", F.max("had").over(Window.partitionBy("listing_id")))
+    return ever.filter("had AND run IS NOT NULL").select("listing_id", "start_date", "end_date", "run_days")
 
 
 def answers(

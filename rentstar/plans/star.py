@@ -34,7 +34,7 @@ from ..functions.columns import (
     surrogate_key_of,
     timestamp_of,
 )
-from ..operators.relational import distinct_by_key, mode_by, same_or_stop
+from ..operators.relational import distinct_by_key, mode_by, row_hash, same_or_stop
 from ..operators.temporal import asof_join, carry_forward, date_spine, latest_per_key
 
 # Analysis period: the spine runs from the start up to, not including, the end.
@@ -56,10 +56,14 @@ def in_period(date: Column, start: str, end: str) -> Column:
 # --- listings ------------------------------------------------------------------
 
 
-def known_listings(listings: DataFrame) -> DataFrame:
+def known_listings(listings: DataFrame, whole: bool = False) -> DataFrame:
     """Listings rows with a non-null id, one per id: whole-row repeats collapse
-    and an id with differing rows stops the job."""
-    return distinct_by_key(listings.filter(F.col("id").isNotNull()), ["id"], "listings")
+    and an id with differing rows stops the job.
+
+    The long amenity lists are scanned and compared only by those who read
+    them, or by everyone if ``whole``."""
+    apart = [] if whole else ["amenities"]
+    return distinct_by_key(listings.filter(F.col("id").isNotNull()), ["id"], "listings", apart=apart)
 
 
 # --- calendar ------------------------------------------------------------------
@@ -72,11 +76,10 @@ def daily_listing_revenue(calendar: DataFrame) -> DataFrame:
     rows for one listing and day stop the job.  Occupancy comes from the
     reservation id alone, so a blocked day without reservation earns 0.
     """
-    days = distinct_by_key(
-        calendar.withColumn("day", F.col("date").cast("date")), ["listing_id", "day"], "calendar"
-    )
     revenue, price, reserved = _calendar_measures()
-    return days.select("listing_id", F.col("day").alias("date"), reserved, price, revenue)
+    days = calendar.withColumn("day", F.col("date").cast("date"))
+    found = distinct_by_key(days, ["listing_id", "day"], "calendar", values=[reserved, price, revenue])
+    return found.withColumnRenamed("day", "date")
 
 
 def _calendar_measures(prefix: str = "") -> list[Column]:
@@ -193,14 +196,16 @@ def dim_neighborhoods(listings: DataFrame) -> DataFrame:
     )
 
 
-def dim_listings(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:
+def dim_listings(listings: DataFrame, calendar: DataFrame, reviews: DataFrame, whole: bool = True) -> DataFrame:
     """Listing attributes, host key, modal night limits and review metrics.
 
     Review metrics computed from the reviews override the declared ones; the
     count falls back to the declared count and then 0, the mean to the
-    declared rating, and the dates have no fallback.
+    declared rating, and the dates have no fallback.  An id with differing rows
+    stops the job; those that differ in nothing but the amenity list, which isn't
+    among the attributes, do so only if ``whole``.
     """
-    base = known_listings(listings)
+    base = known_listings(listings, whole)
     limits = modal_night_limits(calendar).withColumnRenamed("listing_id", "id")
     metrics = listing_review_metrics(reviews).withColumnRenamed("listing_id", "id")
     joined = base.join(limits, "id", "left").join(metrics, "id", "left")
@@ -269,7 +274,8 @@ def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings
         name="change",
     ).groupBy("listing_id", "date").agg(F.first("change").alias("change"))
     own = known_listings(listings).select(F.col("id").alias("listing_id"), F.col("amenities").alias("own"))
-    return asof.join(own, "listing_id", "left").select(
+    # Lists are long: never broadcast them, however small their compressed files are.
+    return asof.join(own.hint("merge"), "listing_id", "left").select(
         "listing_id",
         "date",
         F.coalesce(F.col("change.text"), F.col("own")).alias("amenities_array"),
@@ -347,13 +353,13 @@ def fct_listings_daily(
     """
     day = F.col("date").cast("date")
     cal = calendar.filter(in_period(day, start, end)).select(
-        "listing_id", day.alias("day"), F.struct(*calendar.columns).alias("raw")
+        "listing_id", day.alias("day"), F.struct(*dict.fromkeys(("reservation_id", "price", *extra))).alias("raw"), row_hash(*calendar.columns).alias("row")
     )
     if change_flags is None:
         change_flags = daily_change_flags(changelog, end)
     asof = carry_forward(cal, change_flags, ["listing_id"], "day", "change_day", "flags", "am")
     one_per_day = asof.groupBy("listing_id", "day").agg(
-        F.min("raw").alias("raw"), F.max("raw").alias("_hi"), F.first("am").alias("am")
+        F.first("raw").alias("raw"), F.min("row").alias("_lo"), F.max("row").alias("_hi"), F.first("am").alias("am")
     )
     own = attributes if attributes is not None else listing_attributes(listings)
     # Differing rows stop the job only for known listings.  The message names a
@@ -361,7 +367,7 @@ def fct_listings_daily(
     differing = F.concat(
         F.lit("calendar holds differing rows for one listing-day of host "), F.coalesce(F.col("host_id").cast("string"), F.lit("-"))
     )
-    joined = one_per_day.join(own, "listing_id", "inner").filter(same_or_stop(F.col("raw"), F.col("_hi"), differing))
+    joined = one_per_day.join(own, "listing_id", "inner").filter(same_or_stop(F.col("_lo"), F.col("_hi"), differing))
     flags = [
         F.when(F.col("am.has_list"), F.col("am." + name))
         .otherwise(F.coalesce(F.col("own." + name), F.lit(False)))

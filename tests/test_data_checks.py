@@ -145,6 +145,15 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<listing_id:bigint,date:string,available:string,reservation_id:bigint,price:string" in plan
 
 
+@pytest.mark.parametrize("report", ["occupancy_by_neighborhood_month", "q2_neighborhood_price_change", "q3a_longest_stay"])
+def test_reports_without_amenities_scan_no_amenity_lists(spark, small_dir, report):
+    assert "amenities:string" not in _plan(getattr(jobs, report)(spark, small_dir))
+
+
+def test_amenity_lists_are_never_broadcast(spark, small_dir):
+    assert "Broadcast" not in _plan(jobs.amenities_in_force_daily(spark, small_dir))
+
+
 def _conflicting_listing(spark):
     return fixtures.listings(spark).unionByName(
         fixtures.listings(spark).filter("id = 1").withColumn("name", F.lit("another title"))
@@ -158,6 +167,17 @@ def test_conflicting_listing_rows_stop_readers_of_any_column(spark, columns):
         dim.select(*columns).collect()
 
 
+def test_amenity_lists_that_differ_stop_their_readers_and_the_stored_dimension(spark):
+    other = fixtures.listings(spark).filter("id = 1").withColumn("amenities", F.lit('["Moat"]'))
+    listings = fixtures.listings(spark).unionByName(other)
+    dim = star.dim_listings(listings, fixtures.calendar(spark), fixtures.reviews(spark))
+    fact = star.fct_listings_daily(fixtures.calendar(spark), fixtures.changelog(spark), listings)
+    for stopped in (dim.select("listing_id"), fact.select("has_lockbox"), star.known_listings(listings).select("amenities")):
+        with pytest.raises(Exception, match="differing rows"):
+            stopped.collect()
+    assert star.known_listings(listings).count() == fixtures.listings(spark).filter("id IS NOT NULL").distinct().count()
+
+
 @pytest.mark.parametrize("listing, stops", [(99, False), (1, True)])
 def test_differing_calendar_rows_matter_only_for_known_listings(spark, listing, stops):
     calendar = fixtures.calendar(spark)
