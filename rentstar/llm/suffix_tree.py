@@ -96,7 +96,10 @@ def grams_of(text: str | None, numbers: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame, numbers: np.ndarray) -> DataFrame:
-    """The grams of ``texts`` (``text``, ``learn``): ``gram``, how often it is there (``times``), and in texts to learn from (``n``)."""
+    """The grams of ``texts`` (``text``, ``learn``): ``gram``, how often it is there (``times``), and in texts to learn from (``n``).
+
+    Grams whose contexts have the same last two letters (``ending``) are in one partition.
+    """
 
     def summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         grams, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
@@ -119,7 +122,8 @@ def count_grams(texts: DataFrame, numbers: np.ndarray) -> DataFrame:
             yield frame(summed(found))
 
     counts = texts.select("text", "learn").mapInPandas(counted, "gram long, times long, n long")
-    return counts.groupBy("gram").agg(F.sum("times").alias("times"), F.sum("n").alias("n"))
+    ending = F.shiftright(_last_letters_column(3), LETTER_BITS).alias("ending")
+    return counts.select("*", ending).repartition("ending").groupBy("ending", "gram").agg(F.sum("times").alias("times"), F.sum("n").alias("n"))
 
 
 def _last_letters(grams, letters: int):
@@ -201,9 +205,8 @@ def score_grams(counts: DataFrame) -> DataFrame:
         if size:
             yield score(pd.concat(held))
 
-    ending = F.shiftright(_last_letters_column(3), LETTER_BITS).alias("ending")
-    together = counts.select("*", ending).repartition("ending").sortWithinPartitions("ending")
-    return together.mapInPandas(scored, "gram long, times long, score double")
+    # Stored rows are read in the partitions that they were written in.
+    return counts.sortWithinPartitions("ending").mapInPandas(scored, "gram long, times long, score double")
 
 
 def _last_letters_column(letters: int) -> Column:
@@ -281,7 +284,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     The tree and the frequencies are learnt from the rows where ``learn`` is true.  A text's tokens are
     its words (runs of characters other than ASCII white space, A-Z lowered) and one end.
 
-    Returns one row for each distinct ``doc_id`` and text, with ``n_tokens``, ``n_known`` (tokens
+    Returns one row for each of ``docs``: ``doc_id``, with ``n_tokens``, ``n_known`` (tokens
     that were learnt), ``train_tokens``, ``base_score`` (by smoothed word
     frequencies) and ``score`` (by the tree).  A null text counts as empty.
     """
@@ -306,21 +309,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     common = words.where(is_frequent).select("word", base.alias("base")).toPandas()
     frequent = context.broadcast(dict(zip(map(bytes, common["word"]), common["base"], strict=True)))
 
-    # Rows that share an id are told apart by their texts, and repeated rows counted.
-    rows = checkpoint(docs.select("doc_id", F.xxhash64("text").alias("same"), _text_scores(tree, frequent).alias("s")).select("doc_id", "same", "s.*"))
-    others = rows.select("doc_id", "same", F.explode("others").alias("o")).select("doc_id", "same", "o.word", "o.times")
-    times = F.col("times")
-    others = others.join(words.where(~is_frequent), "word", "left").groupBy("doc_id", "same").agg(
-        F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("n_tokens"),
-        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("known"), F.sum(times * base).alias("base"), F.lit(0.0).alias("spelled"),
+    # Ids may repeat, so rows are told apart by a number of their own.
+    rows = docs.select("doc_id", _text_scores(tree, frequent).alias("s"))
+    rows = checkpoint(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"))
+    nothing = {"doc_id": F.lit(None).cast(rows.schema["doc_id"].dataType), "n": F.lit(None).cast("long")}
+    others = rows.select("row", F.explode("others").alias("o")).select("row", "o.word", "o.times").join(words.where(~is_frequent), "word", "left").select(
+        "row", F.when(F.col("n") > 0, F.col("times")).alias("known"), (F.col("times") * base).alias("base"), F.lit(None).cast("double").alias("spelled"),
     )
-    spelled = rows.select("doc_id", "same", F.explode("grams").alias("gram")).join(scores.select("gram", "score"), "gram").groupBy("doc_id", "same").agg(
-        *[F.lit(0).cast("long").alias(c) for c in ("copies", "n_tokens", "known")], F.lit(0.0).alias("base"), F.sum("score").alias("spelled"),
+    spelled = rows.select("row", F.explode("grams").alias("gram")).join(scores.select("gram", "score"), "gram").select(
+        "row", F.lit(None).cast("long").alias("known"), F.lit(None).cast("double").alias("base"), F.col("score").alias("spelled"),
     )
-    whole = rows.select("doc_id", "same", F.lit(1).cast("long").alias("copies"), F.col("n").alias("n_tokens"), "known", "base", "spelled")
-    each = whole.unionByName(others).unionByName(spelled).groupBy("doc_id", "same").agg(*[F.sum(c).alias(c) for c in whole.columns[2:]])
-    part = {c: F.col(c) / F.col("copies") for c in whole.columns[3:]}
+    parts = rows.select("row", "known", "base", "spelled", "doc_id", "n").unionByName(others.unionByName(spelled).withColumns(nothing))
+    # Each row's own part alone has its id.
+    each = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n", "known", "base", "spelled")])
     return each.select(
-        "doc_id", part["n_tokens"].cast("long").alias("n_tokens"), part["known"].cast("long").alias("n_known"),
-        F.lit(learnt).cast("long").alias("train_tokens"), part["base"].alias("base_score"), part["spelled"].alias("score"),
+        "doc_id", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(learnt).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("spelled").alias("score"),
     )
