@@ -11,6 +11,7 @@ the article: some pages are one form, and some class names tell a layout, not a
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -39,17 +40,25 @@ BLOCKS = set(
 # Elements whose start ends an open paragraph.
 PARAGRAPH_ENDS = BLOCKS - {"br", "caption", "td", "th", "tr", "tbody", "thead", "tfoot", "body", "html"}
 
-# Words in classes and ids of what isn't the article, and of what is even if they occur.
-UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
-    r"widget)(?:$|[\s_-])",
-    re.I,
+
+
+def _named(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.I)
+
+
+# Words in classes and ids of a page's surroundings, which layouts around the article also have in theirs.
+LAYOUT = _named(r"banner|footer|header|login|masthead|menu|modal|nav\w*|sidebar|toolbar|widget")
+
+# Those of texts that readers or advertisers add to the article.
+ADDED = _named(
+    r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|"
+    r"share|sharing|signup|social|sponsor\w*|subscribe"
 )
 ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search", "toolbar"}
 
 # What looks like surroundings holds the article if it has so many times the points of all text outside
 # of such elements; with an article or main element, while there is none outside, more points are enough.
+# What looks like added text never does, unless the page has no other.
 WRAPPER_LEAD = 4
 
 # A sibling belongs to the article from this share of its points.
@@ -61,13 +70,16 @@ SPACE = re.compile(r"\s+")
 class Element:
     """An element with its children and texts in page order.
 
-    A ``skipped`` one is left out with all it holds; a ``doubtful`` one only if the article isn't in it.
+    A ``skipped`` one is left out with all it holds; a ``doubtful`` one only if the article isn't in it.  ``added`` ones are
+    doubtful ones named like comments, adverts or notices.  Elements of the same ``kind`` have the same tag and class.
     """
 
     tag: str
     parent: Element | None
     skipped: bool = False
     doubtful: bool = False
+    added: bool = False
+    kind: tuple = ()
     content: list = field(default_factory=list)
     points: float = 0.0
     chars: int = 0
@@ -80,6 +92,7 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        self.times_open: Counter = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -90,15 +103,17 @@ class PageTree(HTMLParser):
             self._end(tag, {"ul", "ol", "dl", "table"} if tag not in ("td", "th") else {"tr", "table"})
         names = dict(attrs)
         hidden = "hidden" in names or names.get("aria-hidden") == "true"
-        element = Element(tag, self.open, self.open.skipped or hidden or tag in SKIPPED - WRAPPERS)
-        if tag == "header" and self._within("article", "main"):  # It may hold the article's title.
+        element = Element(tag, self.open, self.open.skipped or hidden or tag in SKIPPED - WRAPPERS, kind=(tag, names.get("class")))
+        if tag == "header" and (self.times_open["article"] or self.times_open["main"]):  # It may hold the article's title.
             doubtful = names.get("role") in ROLES
         else:
             doubtful = tag in WRAPPERS or self._unwanted(tag, names)
         element.doubtful = doubtful and not element.skipped
+        element.added = element.doubtful and self._is_added(tag, names)
         self.open.content.append(element)
         if tag not in VOID:
             self.open = element
+            self.times_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -112,27 +127,32 @@ class PageTree(HTMLParser):
 
     def _end(self, tag: str, within: set[str]) -> None:
         """Close the innermost open ``tag``, unless an element of ``within`` is open inside it."""
+        if not self.times_open[tag]:
+            return
         at = self.open
-        while at.parent is not None:
-            if at.tag == tag:
-                self.open = at.parent
-                return
+        while at.tag != tag:
             if at.tag in within:
                 return
             at = at.parent
+        while self.open is not at.parent:
+            self.times_open[self.open.tag] -= 1
+            self.open = self.open.parent
 
-    def _within(self, *tags: str) -> bool:
-        at = self.open
-        while at is not None and at.tag not in tags:
-            at = at.parent
-        return at is not None
+    @classmethod
+    def _unwanted(cls, tag: str, attrs: dict) -> bool:
+        if cls._is_added(tag, attrs):
+            return True
+        return tag not in ("article", "main") and (attrs.get("role") in ROLES or bool(LAYOUT.search(_names(attrs))))
 
     @staticmethod
-    def _unwanted(tag: str, attrs: dict) -> bool:
+    def _is_added(tag: str, attrs: dict) -> bool:
         if tag in ("article", "main"):
             return "comment" in (attrs.get("class") or "").lower()
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return attrs.get("role") in ROLES or bool(UNWANTED.search(names))
+        return bool(ADDED.search(_names(attrs)))
+
+
+def _names(attrs: dict) -> str:
+    return f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
 
 
 def _blocks(element: Element, out: list[tuple[str, Element]]) -> None:
@@ -207,7 +227,9 @@ def _settle(root: Element, paragraphs: list[tuple[str, Element]]) -> None:
                     marked.add(key)
             stack += [(c, outermost, has_mark) for c in at.content if isinstance(c, Element) and not c.skipped]
         outside = points.pop(None)
-        most = max(points, key=points.get, default=None)
+        if outside:
+            points = {key: p for key, p in points.items() if not found[key].added and (key in marked or None not in marked)}
+        most = max(points, key=lambda key: (not outside and key in marked, points[key]), default=None)
         lead = 1 if most in marked and None not in marked else WRAPPER_LEAD
         if most is None or points[most] <= lead * outside:
             break
@@ -267,6 +289,8 @@ def _belongs(sibling: Element, best: Element) -> bool:
     links = sibling.link_chars / max(sibling.chars, 1)
     if sibling.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
         return sibling.chars > 0 and links < 0.25
+    if sibling.kind == best.kind:  # Another part of the article, however short.
+        return sibling.chars > 0 and links < 0.25
     return _merit(sibling) >= SIBLING_SHARE * _merit(best) and links < 0.5
 
 

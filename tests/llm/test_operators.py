@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import string
 from collections import Counter, defaultdict
 
@@ -270,3 +271,20 @@ def test_main_text_is_found_in_wrappers_named_like_surroundings():
     assert html_text.main_text(f"<article>{titled}</article>") == text
     comments = "<div class=comments>" + "<p>Great, post, I, liked, it.</p>" * 4 + "</div>"
     assert html_text.main_text(f"<div>{article}</div>{comments}") == text
+
+
+def test_main_text_keeps_short_articles_and_sections():
+    # Comments made up for the test.
+    comments = "<div id=comments>" + "<p>Great, post, I, liked, it, and, more, of, them, please.</p>" * 20 + "</div>"
+    short = "<h1>Title</h1><p>One short paragraph.</p>"
+    for page in (f"<article>{short}</article>{comments}", f"<div>{short}</div>{comments}", f"<form><article>{short}</article>{comments}</form>"):
+        assert html_text.main_text(page) == "Title\nOne short paragraph."
+    long = "<p>A paragraph, with commas, and enough length to be read as an article.</p>" * 9
+    text = html_text.main_text(f"<div><section>{long}</section><section><h2>Last</h2><p>Short end.</p></section></div>")
+    assert text.endswith("article.\nLast\nShort end.") and text.count("\n") == 10
+
+
+def test_time_of_main_text_grows_with_the_page():
+    start = time.perf_counter()
+    text = html_text.main_text("<b><p>Never, closed.</p>" * 20_000)
+    assert text.count("\n") == 19_999 and time.perf_counter() - start < 5
