@@ -103,6 +103,25 @@ def source_rates(docs: DataFrame, **settings) -> DataFrame:
     return cuts.select("source", "source_size", "target", "whole", F.when(none, 0).otherwise(F.col("cut")).alias("cut"))
 
 
+def _rated(docs: DataFrame, **settings) -> tuple[DataFrame, Column]:
+    """``docs`` with the rates of each row's source, in one more column, and that column."""
+    # Longer than every other name, so that none is the same.
+    name = max(docs.columns, key=len) + "_"
+    rate = F.col(f"`{name}`")
+    rates = checkpoint(source_rates(docs, **settings).select(F.struct("*").alias(name)))
+    if rates.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        rates = F.broadcast(rates)
+    return docs.join(rates, F.col("source").eqNullSafe(rate["source"])), rate
+
+
+def _copies(rate: Column) -> Column:
+    return rate["whole"] + (_draw() < rate["cut"]).cast("int")
+
+
+def _all(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with how often the mix takes each row.
 
@@ -113,16 +132,16 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     copies are 0.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    rates = checkpoint(source_rates(docs, **settings)).withColumnRenamed("source", "_source")
-    if rates.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        rates = F.broadcast(rates)
-    copies = F.col("whole") + (_draw() < F.col("cut")).cast("int")
-    return docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *docs.columns, word_count("text").alias("size"), "source_size", "target", copies.alias("copies")
+    rated, rate = _rated(docs, **settings)
+    return rated.select(
+        *_all(docs), word_count("text").alias("size"), rate["source_size"].alias("source_size"), rate["target"].alias("target"),
+        _copies(rate).alias("copies"),
     )
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken."""
-    taken = mixed(docs, **settings).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mix itself: each row of ``docs``, unchanged, as often as it is taken."""
+    rated, rate = _rated(docs, **settings)
+    copy = max(rated.columns, key=len) + "_"
+    taken = rated.where(_copies(rate) > 0)
+    return taken.select(*_all(docs), F.explode(F.sequence(F.lit(1), _copies(rate))).alias(copy)).drop(copy)

@@ -193,6 +193,11 @@ def test_mix_reaches_its_targets(docs, nothing):
         assert abs(sum(r.copies * r.size for r in own) - target) <= 60
     assert mixture.mix(docs).count() == sum(r.copies for r in rows)
     assert mixture.mix(nothing).count() == 0
+    names = ("whole", "cut", "size", "_source", "_copy", "a.b")
+    named = docs.select("*", *[F.lit("own").alias(n) for n in names])
+    assert set(mixture.mixed(named).columns) == {*named.columns, "source_size", "target", "copies"}
+    taken = mixture.mix(named)
+    assert taken.count() == mixture.mix(docs).count() and {r[len(docs.columns):] for r in taken.collect()} == {("own",) * len(names)}
 
 
 def test_top_k_matches_brute_force(spark):
