@@ -603,6 +603,11 @@ def price_against_similar_listings(spark: SparkSession, source_dir: str, k: int
     return pricing.price_against_similar_listings(*_src(spark, source_dir, "listings"), k)
 
 
+def best_value_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The listings that no other nearby beats on price, review score and capacity together."""
+    return pricing.best_value_listings(*_src(spark, source_dir, "listings"), _dim_listings(spark, source_dir))
+
+
 def amenity_price_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each amenity adds to the price, all else being equal."""
     return pricing.amenity_price_premium(*_src(spark, source_dir, "listings"))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import session as rs_session
@@ -143,3 +143,36 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
     return offered.join(learnt, "feature").select(
         F.substring("feature", len("amenity ") + 1, 2**31 - 1).alias("amenity"), "listings", F.exp("weight").alias("price_ratio")
     )
+
+
+# Listings of one neighborhood and capacity are first compared in so many parts.
+VALUE_PARTS = 64
+
+
+def _unbeaten(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Rows to which no other of their ``group`` is at most as dear and at least as well reviewed, and better in one."""
+    up_to_price = Window.partitionBy(*group).orderBy("price_usd").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_score = Window.partitionBy(*group, "avg_review_score")
+    marked = rows.withColumns({
+        "_best": F.max("avg_review_score").over(up_to_price), "_least": F.min("price_usd").over(same_score),
+    })
+    return marked.filter("avg_review_score = _best AND price_usd = _least").drop("_best", "_least")
+
+
+def best_value_listings(listings: DataFrame, listings_dim: DataFrame) -> DataFrame:
+    """The listings that no other of their neighborhood beats on price, review score and capacity together.
+
+    A listing beats another if it is no worse in any of the three and better in one, so equals stay together.  Listings without
+    a neighborhood or one of the values are left out.  Each part of a neighborhood drops its beaten listings before the rest
+    are compared, first with those of the same capacity and then with larger ones, so only the few left are ever paired.
+    """
+    rs_session.checkpoint_root(listings.sparkSession)
+    prices = known_listings(listings).select(F.col("id").alias("listing_id"), money_of("price").alias("price_usd"))
+    columns = ["neighborhood", "listing_id", "price_usd", "avg_review_score", "accommodates"]
+    rows = listings_dim.join(prices, "listing_id").select(*columns).dropna()
+    parts = _unbeaten(rows.withColumn("part", F.pmod(F.xxhash64("listing_id"), F.lit(VALUE_PARTS))), ["neighborhood", "accommodates", "part"])
+    left = _unbeaten(parts.drop("part"), ["neighborhood", "accommodates"]).checkpoint()
+    larger = left.drop("listing_id").distinct()
+    larger = larger.toDF(*["o_" + c for c in larger.columns])
+    beaten = "o_neighborhood = neighborhood AND o_accommodates > accommodates AND o_price_usd <= price_usd AND o_avg_review_score >= avg_review_score"
+    return left.join(larger, F.expr(beaten), "left_anti").select(*columns)

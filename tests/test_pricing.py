@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -46,3 +47,20 @@ def test_premiums_without_priced_listings(spark):
 def test_similar_listings_do_not_depend_on_blocks(spark, small_dir):
     found = pricing.price_against_similar_listings(read_source(spark, small_dir, "listings"), block_listings=2)
     assert_same(found, duck(small_dir), reference_sql.statement("price_against_similar_listings"))
+
+
+def test_best_value_listings_are_those_that_no_other_beats(spark, monkeypatch):
+    monkeypatch.setattr(pricing, "VALUE_PARTS", 3)
+    draw = random.Random(5)
+    rows = [(i, draw.choice("ab"), draw.randint(1, 9), draw.randint(1, 5) / 1.0, draw.randint(1, 4)) for i in range(120)]
+    listings = spark.createDataFrame([(i, f"${p}.00", "[]") for i, _, p, _, _ in rows], "id long, price string, amenities string")
+    dim = spark.createDataFrame(
+        [(i, n, s, c) for i, n, _, s, c in rows] + [(0, None, 5.0, 4)], "listing_id long, neighborhood string, avg_review_score double, accommodates int"
+    )
+
+    def beats(o: tuple, v: tuple) -> bool:
+        return o[1] == v[1] and o[2] <= v[2] and o[3] >= v[3] and o[4] >= v[4] and o[2:] != v[2:]
+
+    want = {v[0] for v in rows if not any(beats(o, v) for o in rows)}
+    found = [r.listing_id for r in pricing.best_value_listings(listings, dim).collect()]
+    assert len(want) > 2 and sorted(found) == sorted(want)
