@@ -7,10 +7,13 @@ import hashlib
 import math
 import os
 import random
-import time
 import string
+import time
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -74,7 +77,64 @@ def test_multi_index_finds_every_fingerprint_within_the_radius():
         for bit in draw.sample(range(64), decontaminate.RADIUS):
             b ^= 1 << bit
         blocks = zip(a.to_bytes(8, "little"), b.to_bytes(8, "little"), strict=True)
-        assert any(decontaminate._NEAR[x, y] for x, y in blocks)
+        assert any(near[x, y] for near, (x, y) in zip(decontaminate._NEAR, blocks, strict=True))
+
+
+def brute_force_leaks(text: str, items: dict[int, str]) -> dict[int, float]:
+    """The highest weighted Jaccard similarity of any window with each item, if high enough."""
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    words, found = text.lower().split(), {}
+    for number, item in items.items():
+        own = item.lower().split()
+        for at in range(max(1, len(words) - len(own) + 1)):
+            window, wanted = shingles(words[at : at + len(own)]), shingles(own)
+            similarity = (window & wanted).total() / max(1, (window | wanted).total())
+            if similarity >= 0.8:
+                found[number] = max(similarity, found.get(number, 0.0))
+    return found
+
+
+def test_every_similar_window_is_found():
+    draw = random.Random(3)
+    items = {i: prose(500 + i, draw.choice([5, 6, 12, 30, 31, 80])) for i in range(60)}
+    index = decontaminate.ItemIndex.build(list(items.items()))
+    for _ in range(12):
+        parts = []
+        for number in draw.sample(range(60), 6):
+            words = items[number].split()
+            for _ in range(draw.choice([0, 0, 1, 2])):
+                words[draw.choice([0, 1, -1, -2, len(words) // 2])] = "other"
+            parts += [*words, *prose(draw.random(), draw.choice([0, 3, 20])).split()]
+        text = " ".join(parts)
+        found = index.matches(text)
+        assert {number: similarity for number, similarity, _ in found} == pytest.approx(brute_force_leaks(text, items))
+        for number, similarity, first in found:
+            size = len(items[number].split())
+            window = " ".join(parts[first : first + size])
+            assert brute_force_leaks(window, {number: items[number]}) == {number: pytest.approx(similarity)}
+
+
+def test_a_text_of_thousands_of_items_is_searched_in_little_memory():
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(4000)]
+    index = decontaminate.ItemIndex.build(items)
+    tracemalloc.start()
+    found = index.matches(" ".join(text for _, text in items))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i, 1.0, 30 * i) for i in range(4000)]
+    assert peak < 300e6
+
+
+def test_short_items_are_found_as_whole_lines_and_unspaced_scripts_by_letter():
+    items = [(1, "Paris, France"), (2, "今日はとても良い天気ですね"), (3, "?!"), (4, "paris france")]
+    index = decontaminate.ItemIndex.build(items)
+    assert index.matches("Where?\n paris: FRANCE. \nnext") == [(1, 1.0, 1), (4, 1.0, 1)]
+    assert index.matches("I like Paris, France") == []
+    assert index.matches("朝。今日はとても良い天気ですね。散歩に行きます") == [(2, 1.0, 1)]
+    assert index.matches("?!\n\n") == index.matches("") == index.matches(None) == []
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, small_dir, nothing):
@@ -83,8 +143,36 @@ def test_languages_are_told_apart_on_held_out_texts(spark, small_dir, nothing):
     held = table.where("doc_id % 4 = 2 AND lang IS NOT NULL AND text IS NOT NULL")
     right = held.select((language.predict(model, "text")["lang_pred"] == F.col("lang")).cast("int").alias("r")).agg(F.avg("r")).first()[0]
     assert right > 0.98
-    assert [model.predict(t, language.WordMemory(model)) for t in (None, "", "12 !", "²")] == [("und", 0.0)] * 4
-    assert language.fit(nothing).predict("text", language.WordMemory(language.fit(nothing))) == ("und", 0.0)
+    assert [model.predict(t, language.WordMemory(model)) for t in (None, "", "12 !", "²")] == [("und", 0.0, False)] * 4
+    assert language.fit(nothing).predict("text", language.WordMemory(language.fit(nothing))) == ("und", 0.0, False)
+
+
+def test_every_language_is_learnt_and_unknown_scripts_are_told(spark):
+    # Made-up languages, each with words of its own.
+    rows = [(i, f"{'abcdefghij'[i // 60]}o{'klmnpqrstu'[i // 6 % 10]}i{'vwxyzbcdfg'[i % 10]} " * 5, f"l{i}") for i in range(600)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    memory = language.WordMemory(model)
+    assert len(model.languages) == 600
+    distinct = Counter(text for _, text, _ in rows)
+    for _, text, lang in rows:
+        found, score, known = model.predict(text, memory)
+        assert known and (found == lang or distinct[text] > 1) and score > 0.5 / distinct[text]
+    assert model.predict("Добрый день", memory)[2] is False
+    memory.most = 2
+    assert model.predict(" ".join(text for _, text, _ in rows[:9]) + rows[20][1] * 9, memory)[0] == "l20"
+
+
+def test_word_scores_follow_their_definition():
+    words = pd.DataFrame([("x", "ab", 3), ("y", "ab", 1), ("y", "cd", 5)], columns=["lang", "term", "n"])
+    grams = pd.DataFrame([("x", "a", 4), ("y", "b", 2), ("x", "ab", 7)], columns=["lang", "term", "n"])
+    model = language.LanguageModel.build(["x", "y"], words, grams)
+    expected = [
+        [math.log(4 / 5), math.log(2 / 8)],  # a word of the model
+        [math.log(8 / 8), math.log(1 / 1)],  # no word, but the n-gram "ab"
+        [(math.log(5 / 6) + math.log(1 / 6)) / 2, (math.log(1 / 4) + math.log(3 / 4)) / 2],  # "b" and "a" only
+        [0, 0],
+    ]
+    assert model.word_scores(["ab", "xab", "ba", "z"]) == pytest.approx(np.array(expected))
 
 
 def test_token_counts_are_those_of_the_library_at_every_prefix():
