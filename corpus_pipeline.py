@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep the documents whose language can be told, with that language in ``lang``."""
     prepare(spark)
     predicted = language.predict(jobs.fit_languages(docs), "text").alias("_language")
-    told = docs.select("*", predicted).where(F.col("_language.lang_pred") != language.UNDETERMINED)
+    told = docs.select("*", predicted).where("_language.known")
     return told.withColumn("lang", F.col("_language.lang_pred")).select(*docs.columns)
 
 
