@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from . import __version__, session
-from .plans import amenities, build, checks, marts, pricing, reports, snapshots, staging, star
+from .plans import amenities, build, checks, marts, pricing, reports, snapshots, staging, standing, star
 from .plans.contracts import check_schema
 from .sources.raw import read_source, read_sources
 from .sources.schemas import STAR_TABLES
@@ -496,6 +496,16 @@ def answer_questions_for_period(
     return marts.answers(build.published_star(spark, root), d0, d1, stay_flags.split(","))
 
 
+def publish_reports_from_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema once, then store every standing report from its stored tables.
+
+    The star is stored in a folder of its own, with the reports under ``reports/``."""
+    session.prepare(spark)
+    root = os.path.join(tables_root(spark, source_dir), "star_with_reports")
+    build.build_star_schema(spark, read_sources(spark, source_dir), root)
+    return standing.publish_reports(spark, build.published_star(spark, root), os.path.join(root, "reports"))
+
+
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the four raw sources unchanged as raw tables."""
     session.prepare(spark)
@@ -624,3 +634,9 @@ def booking_pace_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of stays per check-in month that later snapshots no longer show."""
     return snapshots.cancellation_rate_by_month(*_src(spark, source_dir, "calendar_snapshots"))
+
+
+def booking_lead_time_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per neighborhood, the share of nights still open so many days ahead."""
+    (seen,) = _src(spark, source_dir, "calendar_snapshots")
+    return snapshots.booking_lead_time_survival(seen, _dim_listings(spark, source_dir))

@@ -7,7 +7,7 @@ large as the number of scrapes that covered the day, however many days a listing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_of, timestamp_of
@@ -74,3 +74,43 @@ def cancellation_rate_by_month(snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stays"), F.count_if(~F.col("kept")).alias("cancelled_stays")
     )
     return agg.withColumn("cancellation_rate", ratio_of(F.col("cancelled_stays"), F.col("stays")))
+
+
+def booking_lead_time_survival(snapshots: DataFrame, listings_dim: DataFrame) -> DataFrame:
+    """Per neighborhood and number of days ahead, the share of nights still open (Kaplan-Meier).
+
+    A night is watched from its first version, if that is open, until its first reservation.
+    One that was never seen reserved counts as open until it was last seen, and not beyond.
+    """
+    seen = snapshots.select(
+        "listing_id", F.col("date").cast("date").alias("date"), timestamp_of("scraped_at").alias("at"), "version_id", "reservation_id"
+    ).filter(F.to_date("at") <= F.col("date"))
+    # One shuffle serves both groupings.
+    versions = seen.repartition("listing_id", "date").groupBy("listing_id", "date", "at").agg(
+        F.max_by(F.col("reservation_id").isNotNull(), "version_id").alias("reserved")
+    )
+    nights = versions.groupBy("listing_id", "date").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min(F.when(F.col("reserved"), F.col("at"))).alias("booked")
+    )
+
+    def ahead(at: str | Column) -> Column:
+        return F.datediff("date", F.to_date(at))
+
+    watched = nights.select(
+        "listing_id", ahead("first").alias("enters"), ahead(F.coalesce("booked", "last")).alias("leaves"), F.col("booked").isNotNull().cast("int").alias("booked")
+    ).filter("enters > leaves")
+    zero, one = F.lit(0), F.lit(1)
+    events = F.array(
+        F.struct(F.col("enters").alias("days_ahead"), one.alias("net"), zero.alias("booked")),
+        F.struct(F.col("leaves").alias("days_ahead"), F.lit(-1).alias("net"), F.col("booked").alias("booked")),
+    )
+    totals = [F.sum("net").alias("net"), F.sum("booked").alias("booked")]
+    by_listing = watched.select("listing_id", F.inline(events)).groupBy("listing_id", "days_ahead").agg(*totals)
+    known = listings_dim.select("listing_id", "neighborhood").filter(F.col("neighborhood").isNotNull())
+    days = by_listing.join(known, "listing_id").groupBy("neighborhood", "days_ahead").agg(*totals)
+
+    earlier = Window.partitionBy("neighborhood").orderBy(F.desc("days_ahead"))
+    at_risk = F.sum("net").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    steps = days.withColumn("nights_at_risk", at_risk).filter("booked > 0")
+    still_open = F.product(1 - F.col("booked") / F.col("nights_at_risk")).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+    return steps.select("neighborhood", "days_ahead", "nights_at_risk", F.col("booked").alias("nights_booked"), still_open.alias("share_open"))
