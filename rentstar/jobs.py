@@ -618,6 +618,16 @@ def best_value_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.best_value_listings(*_src(spark, source_dir, "listings"), _dim_listings(spark, source_dir))
 
 
+def cheapest_free_stays(spark: SparkSession, source_dir: str, nights: int = 7, guests: int = 4) -> DataFrame:
+    """The cheapest listing that a party can book for a week, per neighborhood and check-in date."""
+    return pricing.cheapest_free_stays(*_fact_and_dim(spark, source_dir), nights, guests)
+
+
+def price_level_shifts(spark: SparkSession, source_dir: str, penalty: float = 0.5) -> DataFrame:
+    """The days on which a listing's price level changed for good."""
+    return pricing.price_level_shifts(_fact(spark, source_dir), penalty)
+
+
 def amenity_price_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each amenity adds to the price, all else being equal."""
     return pricing.amenity_price_premium(*_src(spark, source_dir, "listings"))

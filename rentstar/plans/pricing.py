@@ -176,3 +176,84 @@ def best_value_listings(listings: DataFrame, listings_dim: DataFrame) -> DataFra
     larger = larger.toDF(*["o_" + c for c in larger.columns])
     beaten = "o_neighborhood = neighborhood AND o_accommodates > accommodates AND o_price_usd <= price_usd AND o_avg_review_score >= avg_review_score"
     return left.join(larger, F.expr(beaten), "left_anti").select(*columns)
+
+
+def cheapest_free_stays(fact: DataFrame, listings_dim: DataFrame, nights: int = 7, guests: int = 4) -> DataFrame:
+    """Per neighborhood and check-in date, the cheapest listing free for ``nights`` nights.
+
+    A night is free without a reservation and with a price.  Listings too small for
+    ``guests``, or whose night limits exclude the stay, are left out, as are those that don't
+    state them.  Of equally cheap listings the least id is named.
+    """
+    fits = listings_dim.filter(
+        F.col("neighborhood").isNotNull() & (F.col("accommodates") >= guests) & F.lit(nights).between(F.col("minimum_nights"), F.col("maximum_nights"))
+    ).select("listing_id", "neighborhood")
+    free = fact.filter(~F.col("has_reservation") & F.col("price_usd").isNotNull()).select("listing_id", "date", "price_usd")
+    # The free nights among those of a stay that starts on the row's date.
+    stay = Window.partitionBy("listing_id").orderBy(F.unix_date("date")).rangeBetween(0, nights - 1)
+    offers = (
+        free.join(fits, "listing_id")
+        .withColumn("free_nights", F.count(F.lit(1)).over(stay))
+        .withColumn("total_usd", F.sum("price_usd").over(stay))
+        .filter(F.col("free_nights") == nights)
+    )
+    best = offers.groupBy("neighborhood", F.col("date").alias("check_in")).agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.min(F.struct("total_usd", "listing_id")).alias("cheapest"),
+        F.sum("total_usd").cast("double").alias("sum_usd"),
+    )
+    return best.select(
+        "neighborhood", "check_in", "offers", "cheapest.listing_id", F.col("cheapest.total_usd").cast("decimal(20,2)").alias("total_usd"),
+        (F.col("sum_usd") / F.col("offers")).alias("avg_total_usd"),
+    )
+
+
+def level_starts(values: np.ndarray, penalty: float) -> list[int]:
+    """Where to cut a series into stretches so that the squared distances from each stretch's
+    mean, plus ``penalty`` for each stretch, are least in total.
+
+    The best cut up to each value extends the best cut up to some earlier one.  An earlier
+    one that is already dearer without a new stretch can't win later, so it is dropped.
+    """
+    values = values - values[:1]
+    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (values, values**2))
+    cost, start = np.zeros(len(values) + 1), np.zeros(len(values) + 1, int)
+    open_starts = np.array([0])
+    for end in range(1, len(values) + 1):
+        inside = squares[end] - squares[open_starts] - (sums[end] - sums[open_starts]) ** 2 / (end - open_starts)
+        total = cost[open_starts] + np.maximum(inside, 0)
+        least = int(total.argmin())
+        cost[end], start[end] = total[least] + penalty, open_starts[least]
+        open_starts = np.append(open_starts[total <= cost[end]], end)
+    cuts, at = [], len(values)
+    while at > 0:
+        at = int(start[at])
+        cuts.append(at)
+    return cuts[::-1]
+
+
+def price_level_shifts(fact: DataFrame, penalty: float = 0.5) -> DataFrame:
+    """The days on which a listing's price level changed for good, with the levels before and after.
+
+    Levels are geometric means.  The higher the ``penalty``, the longer or larger a change
+    must be to count.  One task holds a listing's days at a time, never more than the
+    analysis period has.
+    """
+
+    def shifts(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        logs = rows["log_price"].to_numpy()
+        cuts = level_starts(logs, penalty)
+        levels = np.exp(np.add.reduceat(logs, cuts) / np.diff([*cuts, len(logs)]))
+        return pd.DataFrame({
+            "listing_id": rows["listing_id"].iloc[0], "day": rows["day"].to_numpy()[cuts[1:]], "level_before": levels[:-1], "level_after": levels[1:],
+        })
+
+    priced = fact.filter("price_usd > 0").select(
+        "listing_id", F.unix_date("date").alias("day"), F.ln(F.col("price_usd").cast("double")).alias("log_price")
+    )
+    found = priced.groupBy("listing_id").applyInPandas(shifts, "listing_id bigint, day int, level_before double, level_after double")
+    return found.select(
+        "listing_id", F.date_from_unix_date("day").alias("date"), "level_before", "level_after",
+        (F.col("level_after") / F.col("level_before") - 1).alias("change_ratio"),
+    )

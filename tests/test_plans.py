@@ -10,6 +10,7 @@ from rentstar.__main__ import job_names
 # Jobs that write tables or run streams before returning are covered elsewhere.
 EAGER = {
     "build_star_schema",
+    "publish_reports_from_star",
     "ingest_raw_sources",
     "publish_fact_partitioned_by_month",
     "dim_hosts",

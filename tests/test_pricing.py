@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -64,3 +67,37 @@ def test_best_value_listings_are_those_that_no_other_beats(spark, monkeypatch):
     want = {v[0] for v in rows if not any(beats(o, v) for o in rows)}
     found = [r.listing_id for r in pricing.best_value_listings(listings, dim).collect()]
     assert len(want) > 2 and sorted(found) == sorted(want)
+
+
+def least_cost(values: list[float], penalty: float) -> float:
+    """The cost of the best cut, by trying every one."""
+
+    def cost(cuts: tuple[int, ...]) -> float:
+        ends = [0, *cuts, len(values)]
+        parts = [np.array(values[a:b]) for a, b in itertools.pairwise(ends)]
+        return sum(((p - p.mean()) ** 2).sum() + penalty for p in parts)
+
+    places = range(1, len(values))
+    return min(cost(c) for n in range(len(values)) for c in itertools.combinations(places, n))
+
+
+def test_price_levels_are_cut_at_least_cost():
+    draw = np.random.default_rng(4)
+    for penalty in (0.05, 0.5):
+        for size in (1, 2, 9, 10):
+            values = draw.choice([4.0, 4.1, 5.0, 6.0], size) + draw.normal(0, 0.1, size)
+            cuts = pricing.level_starts(values, penalty)
+            parts = np.split(values, cuts[1:])
+            assert cuts[0] == 0
+            assert sum(((p - p.mean()) ** 2).sum() + penalty for p in parts) == pytest.approx(least_cost(list(values), penalty))
+
+
+def test_price_level_shifts_ignore_weekends_and_scale(spark):
+    # Prices made up for the test: dearer weekends all along, and a rise for good after 60 days.
+    first = date(2021, 1, 1)
+    prices = [(100 if day < 60 else 200) * (1.1 if day % 7 > 4 else 1) for day in range(120)]
+    rows = [(listing, first + timedelta(day), Decimal(str(round(p * listing, 2)))) for listing in (1, 3) for day, p in enumerate(prices)]
+    rows += [(1, first + timedelta(200), None), (1, first + timedelta(201), Decimal(0)), (2, first, Decimal(5))]
+    found = pricing.price_level_shifts(spark.createDataFrame(rows, "listing_id bigint, date date, price_usd decimal(20,2)")).collect()
+    assert sorted((r.listing_id, r.date) for r in found) == [(1, first + timedelta(60)), (3, first + timedelta(60))]
+    assert all(r.change_ratio == pytest.approx(1, abs=0.02) for r in found)
