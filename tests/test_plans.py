@@ -6,6 +6,9 @@ import pytest
 
 from rentstar import jobs
 from rentstar.__main__ import job_names
+from rentstar.plans import amenities
+
+from . import fixtures
 
 # Jobs that write tables or run streams before returning are covered elsewhere.
 EAGER = {
@@ -21,7 +24,6 @@ EAGER = {
     "mart_max_stay",
     "enforce_output_contracts",
     "run_all_declared_tests",
-    "amenity_list_history",
 }
 LAZY = [n for n in job_names() if n not in EAGER and not n.startswith("stream_")]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -31,3 +33,23 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 def test_plan_has_no_python_or_pairing(spark, tiny_dir, name):
     plan = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+def _text_shuffles(df) -> int:
+    """How many shuffles carried amenity lists while ``df`` was computed."""
+    df.collect()
+    found, nodes = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.getClass().getSimpleName().endswith("QueryStageExec"):
+            nodes.append(node.plan())
+            continue
+        if node.nodeName() == "Exchange" and "amenities" in node.schema().catalogString():
+            found += 1
+        if node.nodeName() != "ReusedExchange":
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_list_texts_are_shuffled_once_for_their_history(spark):
+    assert _text_shuffles(amenities.amenity_list_history(fixtures.changelog(spark))) == 1
