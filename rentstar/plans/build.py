@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from .. import session as rs_session
 from ..functions.columns import month_of
+from ..operators.relational import row_hash
 from ..sources.schemas import SOURCE_NAMES, STAR_TABLES, table_schema
-from ..sources.sinks import finish_stopped_merges, merge_into, publish_table
+from ..sources.sinks import CODEC, finish_stopped_merges, merge_into, publish_table
 from . import marts, star
 from .checks import constraint_tests, run_declared_tests
 from .contracts import ContractError, check_schema
@@ -153,14 +154,18 @@ def load_csv_seeds(
     """Load each source from header CSV files under ``csv_root/<name>`` with
     its declared schema, store it as a raw table, and report rows loaded and
     how many of them equal a row of ``sources[name]`` (as multisets, NULL
-    equal to NULL, ``''`` distinct from NULL)."""
+    equal to NULL, ``''`` distinct from NULL).  Rows are compared by their hashes, so
+    no long text is shuffled."""
     from ..sources.raw import read_csv_source
 
     report = []
     for name in SOURCE_NAMES:
         loaded = publish_table(read_csv_source(spark, os.path.join(csv_root, name), name), os.path.join(root, "seeds", name))
-        matching = loaded.intersectAll(sources[name].select(*loaded.columns)).count()
-        report.append((name, loaded.count(), matching))
+        row = row_hash(*loaded.columns).alias("row")
+        both = loaded.select(row, F.lit(1).alias("is_loaded")).union(sources[name].select(row, F.lit(0)))
+        copies = both.groupBy("row").agg(F.sum("is_loaded").alias("loaded"), F.count(F.lit(1)).alias("all"))
+        found = copies.agg(F.sum("loaded"), F.sum(F.least(F.col("loaded"), F.col("all") - F.col("loaded")))).first()
+        report.append((name, *(n or 0 for n in found)))
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_matching bigint")
 
 
@@ -215,6 +220,7 @@ def refresh_fact(
             # Replaces the whole table and its record.
             finish_stopped_merges(spark, path, "month")
             months = fact.withColumn("month", month_of("date")).write.mode("overwrite").partitionBy("month")
+            months = months.option("compression", CODEC)
             months.option("partitionOverwriteMode", "static").parquet(path)
             anew = False
         else:

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from ..operators.relational import top_row_per_key
 
 
+# Long texts that differ little take about a quarter of what Spark's default codec needs.
+CODEC = "zstd"
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` for the rest of the session."""
     df.createOrReplaceTempView(name)
@@ -28,7 +32,7 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     only the partitions present in ``df`` are replaced (dynamic overwrite).
     """
     spark = df.sparkSession
-    writer = df.write.format("parquet").mode("overwrite")
+    writer = df.write.format("parquet").mode("overwrite").option("compression", CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     else:
@@ -81,7 +85,7 @@ def merge_into(
         else:
             merged = touched.join(new.select(*keys), keys, "left_anti").unionByName(arriving)
     waiting = f"{path}_merges/{uuid.uuid4().hex}"
-    merged.write.parquet(waiting)
+    merged.write.option("compression", CODEC).parquet(waiting)
     _replace_folders(spark, path, waiting, partition_by)
     files, _ = _file_system(spark, path)
     for own in (waiting, waiting + DONE):
