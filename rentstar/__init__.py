@@ -8,4 +8,4 @@ optimises and runs in parallel; nothing is collected to the driver.
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

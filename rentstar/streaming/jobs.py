@@ -162,22 +162,23 @@ def changelog_hourly_syncs(stream: DataFrame) -> DataFrame:
     """Per listing and UTC hour: distinct syncs and distinct non-null lists.
 
     A streaming aggregation keyed by listing and hour window whose state is
-    the hour's distinct rows and distinct lists (sets, which ignore NULL), so
-    exact distinct counts survive late rows and repeats.  The state per key
-    is bounded by one listing's syncs in one hour.
+    the set of the hour's distinct rows, so exact distinct counts survive late
+    rows and repeats.  Lists are told apart by their hashes, which are all that is
+    shuffled and kept: two lists of one listing's hour share one once in 2^64.
     """
     ts = timestamp_of("change_at")
-    rows = stream.select("listing_id", ts.alias("change_at"), "amenities").filter(F.col("change_at").isNotNull())
+    list_hash = F.when(F.col("amenities").isNotNull(), F.xxhash64("amenities"))
+    rows = stream.select("listing_id", ts.alias("change_at"), list_hash.alias("list")).filter(F.col("change_at").isNotNull())
     hourly = rows.groupBy("listing_id", F.window("change_at", "1 hour").alias("w")).agg(
-        F.collect_set(F.struct("change_at", "amenities")).alias("_rows"),
-        F.collect_set("amenities").alias("_lists"),
+        F.collect_set(F.struct("change_at", "list")).alias("_rows")
     )
+    lists = F.array_distinct(F.array_compact(F.col("_rows.list")))
     return hourly.select(
         "listing_id",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         F.size("_rows").cast("bigint").alias("syncs"),
-        F.size("_lists").cast("bigint").alias("changed_lists"),
+        F.size(lists).cast("bigint").alias("changed_lists"),
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from rentstar import jobs
 from rentstar.__main__ import job_names
 from rentstar.plans import amenities
+from rentstar.streaming import jobs as streaming
 
 from . import fixtures
 
@@ -53,3 +54,7 @@ def _text_shuffles(df) -> int:
 
 def test_list_texts_are_shuffled_once_for_their_history(spark):
     assert _text_shuffles(amenities.amenity_list_history(fixtures.changelog(spark))) == 1
+
+
+def test_hourly_counts_shuffle_no_texts(spark):
+    assert _text_shuffles(streaming.changelog_hourly_syncs(fixtures.changelog(spark))) == 0
