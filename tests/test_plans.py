@@ -56,5 +56,10 @@ def test_list_texts_are_shuffled_once_for_their_history(spark):
     assert _text_shuffles(amenities.amenity_list_history(fixtures.changelog(spark))) == 1
 
 
+def test_previous_lists_need_one_shuffle_of_all_texts(spark):
+    """The other two carry one list per month."""
+    assert _text_shuffles(amenities.amenity_change_diffs(fixtures.changelog(spark))) <= 3
+
+
 def test_hourly_counts_shuffle_no_texts(spark):
     assert _text_shuffles(streaming.changelog_hourly_syncs(fixtures.changelog(spark))) == 0
