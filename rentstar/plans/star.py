@@ -35,7 +35,7 @@ from ..functions.columns import (
     timestamp_of,
 )
 from ..operators.relational import distinct_by_key, mode_by, row_hash, same_or_stop
-from ..operators.temporal import asof_join, carry_forward, date_spine, latest_per_key
+from ..operators.temporal import carry_forward, carry_many, date_spine, latest_per_key
 
 # Analysis period: the spine runs from the start up to, not including, the end.
 ANALYSIS_START = "2021-01-01"
@@ -259,23 +259,34 @@ def amenities_in_force_daily(calendar: DataFrame, changelog: DataFrame, listings
     carries a NULL list, the listing's own list stands in; an older change
     never does.  ``amenities_effective_at`` is the applying change's time.
     """
-    # Repeated listing-days are collapsed after the carry-forward, on the
-    # partitioning by listing it already has, instead of in a shuffle of
-    # their own.
-    days = calendar.select("listing_id", F.col("date").cast("date").alias("date"))
-    asof = asof_join(
-        days,
-        _changes(changelog),
-        by=["listing_id"],
-        left_on="date",
-        right_on="change_day",
-        rank=_change_rank(),
-        value=F.struct(F.col("change_ts").alias("at"), F.col("amenities").alias("text")),
-        name="change",
-    ).groupBy("listing_id", "date").agg(F.first("change").alias("change"))
-    own = known_listings(listings).select(F.col("id").alias("listing_id"), F.col("amenities").alias("own"))
-    # Lists are long: never broadcast them, however small their compressed files are.
-    return asof.join(own.hint("merge"), "listing_id", "left").select(
+    # Days, changes and own lists are scanned together, by listing and month.  A
+    # listing's own list comes before all its days.
+    moment, text = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
+    days = calendar.select("listing_id", F.col("date").cast("date").alias("date")).distinct()
+    own = known_listings(listings).select(
+        F.col("id").alias("listing_id"), F.lit("0001-01-01").cast("date"), F.lit(0), moment, "amenities"
+    )
+    changes = _changes(changelog).select("listing_id", "change_day", F.lit(1), "change_ts", "amenities")
+    rows = (
+        days.select("listing_id", "date", F.lit(2).alias("kind"), moment.alias("at"), text.alias("text"))
+        .union(changes)
+        .union(own)
+        .withColumn("_month", F.trunc("date", "month"))
+        .filter(F.col("listing_id").isNotNull() & F.col("_month").isNotNull())
+        .repartition("listing_id", "_month")
+    )
+    order = F.struct("date", "kind", "at", F.col("text").isNotNull().alias("has_list"), "text")
+    found = carry_many(
+        rows,
+        ["listing_id"],
+        "_month",
+        order,
+        [
+            (F.when(F.col("kind") == 1, F.struct("at", "text")), "change", False, False),
+            (F.when(F.col("kind") == 0, F.col("text")), "own", False, False),
+        ],
+    )
+    return found.filter(F.col("kind") == 2).select(
         "listing_id",
         "date",
         F.coalesce(F.col("change.text"), F.col("own")).alias("amenities_array"),
