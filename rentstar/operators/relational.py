@@ -55,6 +55,21 @@ def distinct_by_key(
     return agg.filter(same_or_stop(F.col("_lo_row"), F.col("_hi_row"), message)).select(*key, *names, *texts)
 
 
+# How many places the keys of ``rows_like`` are spread over.
+PLACES = 1 << 22
+
+
+def rows_like(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` are in ``wanted``, and a few others.
+
+    Every task gets the hashes of the wanted keys, at most ``PLACES`` numbers however many
+    keys there are.  So wide rows that an exact join would drop are not even shuffled.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(PLACES)).alias("_place")
+    places = wanted.select(place).distinct()
+    return df.select("*", place).join(F.broadcast(places), "_place", "left_semi").drop("_place")
+
+
 def mode_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], all_or_none: bool = False) -> DataFrame:
     """Most frequent non-null value of each column per key; the smallest value
     wins a tie.  With ``all_or_none`` a key missing any mode gets NULL for all."""

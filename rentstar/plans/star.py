@@ -11,9 +11,8 @@ Design notes for large inputs:
 * The changelog (the largest source, with one listing owning a large share of
   it) is reduced to its latest change per listing and day by an aggregation
   with map-side partial results before anything is shuffled by listing.
-* The amenity flags are computed from each day's winning list before the
-  as-of join, so only seven booleans travel with each listing-day instead of
-  the list text.
+* The amenity flags are computed from each list before the first shuffle, so
+  only numbers travel instead of the list text.
 * Host attributes come from a min-by aggregation (partial results per map
   task), so a property manager owning many listings does not land in one task.
 """
@@ -34,7 +33,7 @@ from ..functions.columns import (
     surrogate_key_of,
     timestamp_of,
 )
-from ..operators.relational import distinct_by_key, mode_by, row_hash, same_or_stop
+from ..operators.relational import distinct_by_key, mode_by, row_hash, rows_like, same_or_stop
 from ..operators.temporal import carry_forward, carry_many, date_spine, latest_per_key
 
 # Analysis period: the spine runs from the start up to, not including, the end.
@@ -312,20 +311,47 @@ def _flags_struct(upper_text: Column) -> Column:
     )
 
 
+def _flag_bits(upper_text: Column) -> Column:
+    """The seven flags from upper-cased list text as one number, NULL without a list."""
+    bits = [F.when(upper_text.contains(t.upper()), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(AMENITY_FLAGS.values())]
+    return F.when(upper_text.isNotNull(), sum(bits[1:], bits[0]))
+
+
 def daily_change_flags(changelog: DataFrame, end: str = ANALYSIS_END) -> DataFrame:
     """The latest change per listing and day (greatest time, then a list
     before a NULL list, then the greatest text) as a ``flags`` struct: whether
     it carries a list, and the seven amenity flags of that list.
 
-    The list text breaks ties, so it travels in this one shuffle; the flags
-    are derived from the winners only.  The result is narrow and can be
+    Flags are computed before anything is shuffled, so no list text moves.  Only where
+    several lists of a day's last moment differ in their flags are these lists
+    read again to find the greatest.  The result is narrow and can be
     computed once and reused by every batch of an incremental build.
     """
-    changes = _changes(changelog).filter(F.col("change_day") < F.lit(end).cast("date"))
-    latest = latest_per_key(changes, ["listing_id", "change_day"], _change_rank(), "_best").select(
-        "listing_id", "change_day", F.upper(F.col("_best.amenities")).alias("_upper")
+    # Later joins ask for the listing; asked for here, both readers of ``latest`` share its shuffle.
+    changes = _changes(changelog).filter(F.col("listing_id").isNotNull() & (F.col("change_day") < F.lit(end).cast("date")))
+    day = ["listing_id", "change_day"]
+    moments = (
+        changes.select(*day, "change_ts", F.upper("amenities").alias("_upper"))
+        .select(*day, "change_ts", _flag_bits(F.col("_upper")).alias("bits"))
+        .repartition(*day)
+        .groupBy(*day, "change_ts")
+        .agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
+    )
+    latest = latest_per_key(moments, day, [F.col("change_ts"), F.col("low"), F.col("high")], "_last").select(*day, "_last.*")
+    unsure = latest.filter(F.col("low") != F.col("high"))
+    lists = latest_per_key(rows_like(changes, unsure, ["listing_id", "change_ts"]), day, _change_rank(), "_best").select(
+        *day, F.upper(F.col("_best.amenities")).alias("_upper")
+    )
+    greatest = lists.select(*day, _flag_bits(F.col("_upper")).alias("greatest"))
+    bits = F.when(F.col("low") != F.col("high"), F.col("greatest")).otherwise(F.col("high"))
+    flags = [
+        F.coalesce(F.col("bits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(False)).alias(name) for i, name in enumerate(FLAG_COLUMNS)
+    ]
+    return (
+        latest.join(greatest.hint("merge"), day, "left")
+        .select(*day, bits.alias("bits"))
+        .select(*day, F.struct(F.col("bits").isNotNull().alias("has_list"), *flags).alias("flags"))
     )
-    return latest.select("listing_id", "change_day", _flags_struct(F.col("_upper")).alias("flags"))
 
 
 def listing_attributes(listings: DataFrame) -> DataFrame:

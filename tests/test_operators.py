@@ -133,3 +133,10 @@ def test_carry_many_matches_separate_windows(spark):
     )
     cols = ["k", "t", "back", "ahead"]
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
+
+
+def test_rows_like_keeps_every_match_and_few_others(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("k"), F.lit("text").alias("v"))
+    wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("k"))
+    found = {r.k for r in relational.rows_like(rows, wanted, ["k"]).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 300

@@ -6,7 +6,7 @@ import pytest
 
 from rentstar import jobs
 from rentstar.__main__ import job_names
-from rentstar.plans import amenities
+from rentstar.plans import amenities, star
 from rentstar.streaming import jobs as streaming
 
 from . import fixtures
@@ -61,5 +61,6 @@ def test_previous_lists_need_one_shuffle_of_all_texts(spark):
     assert _text_shuffles(amenities.amenity_change_diffs(fixtures.changelog(spark))) <= 3
 
 
-def test_hourly_counts_shuffle_no_texts(spark):
+def test_flags_and_hourly_counts_shuffle_no_texts(spark):
+    assert _text_shuffles(star.daily_change_flags(fixtures.changelog(spark))) == 0
     assert _text_shuffles(streaming.changelog_hourly_syncs(fixtures.changelog(spark))) == 0
