@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from .. import session as rs_session
 from ..functions.columns import date_of, money_of, month_of, timestamp_of
 from ..plans import star
-from ..operators.relational import top_row_per_key
+from ..operators.relational import rows_like, top_row_per_key
+from ..operators.temporal import latest_per_key
 from ..plans.build import fact_columns, merge_by_listing_day, stored_fact
 from ..plans.snapshots import VERSION
 from ..sources.schemas import source_schema
@@ -115,20 +116,27 @@ def run_calendar_monthly_revenue(stream: DataFrame, checkpoint: str, path: str)
 # --- changelog: latest list per listing ------------------------------------------------
 
 
-def latest_amenities(stream: DataFrame) -> DataFrame:
-    """Per listing, its highest-ranked change so far: latest time, then a list
-    before a NULL list, then the greatest text.  A late, older row never
-    replaces a newer one because the state keeps the maximum."""
+def latest_amenities(changes: DataFrame) -> DataFrame:
+    """Per listing, its highest-ranked change: latest time, then a list
+    before a NULL list, then the greatest text.  Only the lists of each listing's
+    latest time are compared, so no task sorts all texts."""
     ts = timestamp_of("change_at")
-    rows = stream.select("listing_id", ts.alias("change_at"), "amenities").filter(F.col("change_at").isNotNull())
-    best = rows.groupBy("listing_id").agg(
-        F.max(F.struct("change_at", F.col("amenities").isNotNull().alias("has_list"), "amenities")).alias("_best")
-    )
+    rows = changes.select("listing_id", ts.alias("change_at"), "amenities").filter(F.col("change_at").isNotNull())
+    last = rows.groupBy("listing_id").agg(F.max("change_at").alias("change_at"))
+    rank = [F.col("change_at"), F.col("amenities").isNotNull().alias("has_list"), F.col("amenities")]
+    best = latest_per_key(rows_like(rows, last, ["listing_id", "change_at"]), ["listing_id"], rank, "_best")
     return best.select("listing_id", "_best.change_at", "_best.amenities")
 
 
 def run_latest_amenities(stream: DataFrame, checkpoint: str, path: str) -> DataFrame:
-    _run(latest_amenities(stream), "update", checkpoint, _upsert(path, ["listing_id"]))
+    """The stored table is the only state: a late, older row never replaces a newer one, because a
+    merge keeps the higher-ranked of the stored and the arriving change."""
+
+    def sink(batch: DataFrame, _epoch: int) -> None:
+        latest = latest_amenities(batch).withColumn("_bucket", _key_bucket("listing_id"))
+        merge_into(latest, path, ["listing_id"], "_bucket", newest_by=["change_at", "amenities"])
+
+    _run(stream, "append", checkpoint, sink)
     return _stored(stream.sparkSession, path, ["listing_id", "change_at", "amenities"])
 
 
