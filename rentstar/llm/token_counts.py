@@ -4,9 +4,12 @@ The tokens of a piece vocabulary never cross certain places: before a space that
 follows another character, around a line break, and mostly between a word and the
 punctuation after it.  So the count at a prefix is the
 count up to the last such place plus that of the started segment.  Each
-segment is encoded once and remembered, and the sums along a text answer
-how long it is, where a budget ends and what a cut costs.  Inside a segment the
-last token of each prefix is found from those of shorter ones, in one pass.
+segment is counted once and remembered, and the sums along a text answer
+how long it is, where a budget ends and what a cut costs.
+
+Inside a segment the last token of each prefix is found from those of shorter ones, in
+one pass.  An automaton names the pieces that end at a character, and the vocabulary's
+order of merges tells which of them can follow the token before it.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from math import inf
 
 import pandas as pd
 import sentencepiece
@@ -28,7 +32,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # The vocabulary's sign for a space, which texts may also hold themselves.
 SPACE = "▁"
 
-# Segments whose counts, and pairs of tokens whose order, each task remembers.
+# Segments whose counts, pairs of tokens, and steps of the automaton that each task remembers.
 REMEMBERED = 500_000
 
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -57,9 +61,25 @@ class TokenCounter:
         self.lead = len(self.model.encode("\n"))
         self.known: dict[str, int] = {}
         odd = (self.model.is_control, self.model.is_unknown, self.model.is_byte, self.model.is_unused)
-        self.pieces = {p for i, p in enumerate(pieces) if not any(is_odd(i) for is_odd in odd)}
+        scores = {p: self.model.get_score(i) for i, p in enumerate(pieces) if not any(is_odd(i) for is_odd in odd)}
+        self.pieces = set(scores)
         self.longest = max(map(len, self.pieces))
+        self.starts = {p[:k] for p in self.pieces for k in range(len(p) + 1)}
+        self.steps: dict[tuple[str, str], tuple[str, list[str]]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.merges: dict[str, tuple[float, str, str]] = {}
+        self._learn_merges(scores)
+
+    def _learn_merges(self, scores: dict[str, float]) -> None:
+        """Finds when each piece is merged, and from which two; the highest score is merged first."""
+        for piece in sorted((p for p in scores if len(p) > 1), key=lambda p: (-scores[p], len(p))):
+            for k in range(1, len(piece)):
+                left, right = piece[:k], piece[k:]
+                if all(len(p) == 1 or p in self.merges for p in (left, right)) and self._stay_apart(left, right):
+                    self.merges[piece] = -scores[piece], left, right
+                    break
+            else:
+                raise ValueError(f"no merge of two pieces makes the piece {piece!r}")
 
     def _segments(self, text: str) -> list[str]:
         # The library puts a space before every text.
@@ -71,44 +91,71 @@ class TokenCounter:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(dict.fromkeys(segments))
-            # A segment that starts with a space gets it from the library, any other a line break before it.
-            inner = [s[1:] if s[0] == " " and len(s) > 1 else "\n" + s for s in new]
-            for s, ids in zip(new, self.model.encode(inner, num_threads=1), strict=True):
-                known[s] = len(ids) - (0 if s[0] == " " and len(s) > 1 else self.lead)
-            known[" "] = 1
+            for s in new:
+                for known[s] in self._prefixes(s):
+                    pass
         return [known[s] for s in segments]
 
     def count(self, text: str | None) -> int:
         """Number of tokens of a text (null: 0)."""
         return sum(self._counts(self._segments(text))) if text else 0
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether no merge ever joins the end of one piece to the start of the next.
+
+        Merges are undone from the last to the first.  Before each, the two pieces that
+        touch must not have had an earlier merge of their own.
+        """
+        merges, before = self.merges, (inf, 0)
+        while True:
+            if (joined := merges.get(left + right)) and (joined[0], 0) < before:
+                return False
+            made_left, made_right = merges.get(left), merges.get(right)
+            if not (made_left or made_right):
+                return True
+            # Of equal merges, the one further left comes first.
+            if not made_right or (made_left and made_left[0] > made_right[0]):
+                before, left = (made_left[0], 0), made_left[2]
+            else:
+                before, right = (made_right[0], 1), made_right[1]
+
     def _follows(self, before: str, piece: str) -> bool:
-        """Whether two pieces that stand alone are encoded as these two tokens."""
+        """Whether a piece can be the token after another one (or the first, after none)."""
         pair = before, piece
         if (known := self.pairs.get(pair)) is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            tokens = self.model.encode("\n" + before + piece, out_type=str)[self.lead :]
-            known = self.pairs[pair] = tokens == [p for p in pair if p]
+            known = self.pairs[pair] = not before or self._stay_apart(before, piece)
         return known
 
+    def _step(self, state: str, char: str) -> tuple[str, list[str]]:
+        """The longest end of a text that starts a piece, after one more character, and the pieces that end there, longest first."""
+        if (step := self.steps.get((state, char))) is None:
+            if len(self.steps) >= REMEMBERED:
+                self.steps.clear()
+            end = state + char
+            while end not in self.starts:
+                end = end[1:]
+            step = self.steps[state, char] = end, [end[k:] for k in range(len(end)) if end[k:] in self.pieces]
+        return step
+
     def _prefixes(self, segment: str) -> Iterator[int]:
         """Number of tokens of each prefix of a segment, from its first character to the whole.
 
         No merge crosses the start of a prefix's last token, so what is before it is encoded as
         if it stood alone.  Tokens are encoded as such in a row if each two neighbours are.
         """
-        text = segment.replace(" ", SPACE)
-        counts, last = [0], [""]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece in self.pieces and self._follows(last[start], piece):
+        counts, last, state = [0], [""], ""
+        for end, char in enumerate(segment.replace(" ", SPACE), 1):
+            state, pieces = self._step(state, char)
+            for piece in pieces:
+                start = end - len(piece)
+                if self._follows(last[start], piece):
                     counts.append(counts[start] + 1)
                     break
             else:  # A character that is in no piece joins nothing.
                 piece = ""
-                counts.append(counts[-1] + self._counts([text[end - 1]])[0])
+                counts.append(counts[-1] + len(self.model.encode("\n" + char)) - self.lead)
             last.append(piece)
             yield counts[-1]
 

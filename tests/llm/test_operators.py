@@ -202,6 +202,16 @@ def test_a_budget_ends_inside_a_long_run_without_spaces():
         assert sum(encoded) < 20 * len(text)
 
 
+def test_tokens_follow_from_the_order_of_merges_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECE_MODEL)
+    counter, library = token_counts.TokenCounter(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [prose(i, 50) for i in range(20)] + [c * k + "x" for c in " =-a" for k in range(1, 70)]
+    encoded = []
+    counter.model = _Counting(library, encoded)
+    assert [counter.count(t) for t in texts] == [len(library.encode(t)) for t in texts]
+    assert not encoded
+
+
 class _Counting:
     """An encoder that notes how many characters it is given."""
 
