@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rentstar import session
 from rentstar.operators import relational, temporal
 
 D = datetime.date
@@ -140,3 +141,14 @@ def test_rows_like_keeps_every_match_and_few_others(spark):
     wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("k"))
     found = {r.k for r in relational.rows_like(rows, wanted, ["k"]).collect()}
     assert found >= set(range(0, 20_000, 100)) and len(found) < 300
+
+
+def test_a_task_gets_a_small_part_of_a_large_shuffle(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session.prepare(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(5_000_000).select(F.xxhash64("id").alias("key")).repartition("key")  # 40 MB
+        assert rows.select(F.spark_partition_id()).distinct().count() > 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
