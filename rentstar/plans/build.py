@@ -212,7 +212,7 @@ def refresh_fact(
         # The changelog reduction and the listing attributes do not depend on
         # the batch: compute them once and let every batch reuse them.
         rs_session.checkpoint_root(spark)
-        change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+        change_flags = star.flag_switches(star.daily_change_flags(changelog)).checkpoint(eager=True)
         attributes = star.listing_attributes(listings).checkpoint(eager=True)
     for number, batch in enumerate(batches[start:], start + 1):
         fact = star.fct_listings_daily(batch, None, None, change_flags=change_flags, attributes=attributes)

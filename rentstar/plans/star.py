@@ -19,7 +19,7 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -354,6 +354,17 @@ def daily_change_flags(changelog: DataFrame, end: str = ANALYSIS_END) -> DataFra
     )
 
 
+def flag_switches(change_flags: DataFrame) -> DataFrame:
+    """``daily_change_flags`` without the days whose flags repeat those of the listing's previous change.
+
+    The same flags are in force every day.  Where many batches reuse the flags, each then
+    shuffles the few switches only.
+    """
+    earlier = Window.partitionBy("listing_id").orderBy("change_day")
+    before = change_flags.withColumn("_before", F.lag("flags").over(earlier))
+    return before.filter(~F.col("flags").eqNullSafe(F.col("_before"))).drop("_before")
+
+
 def listing_attributes(listings: DataFrame) -> DataFrame:
     """Per known listing: host, neighborhood and the flags of its own list
     (the fallback before its first change)."""

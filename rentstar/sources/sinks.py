@@ -75,10 +75,11 @@ def merge_into(
     finish_stopped_merges(spark, path, partition_by)
     merged = new
     if _table_exists(spark, path):
-        parts = new.select(partition_by).distinct()
+        # As many values as folders, so Spark reads these folders only and shuffles no others.
+        parts = [r[0] for r in new.select(partition_by).distinct().collect()]
         stored = spark.read.parquet(path)
         stored = stored.withColumn(partition_by, stored[partition_by].cast(new.schema[partition_by].dataType))
-        touched = stored.join(parts, partition_by, "left_semi")
+        touched = stored.filter(F.col(partition_by).isin(parts))
         arriving = new.select(*stored.columns)
         if newest_by:
             merged = top_row_per_key(touched.unionByName(arriving), keys, [F.desc(c) for c in newest_by])

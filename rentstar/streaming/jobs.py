@@ -211,7 +211,7 @@ def run_daily_fact_upserts(stream: DataFrame, changelog: DataFrame, listings: Da
     # The changelog reduction and the listing attributes are the same for
     # every micro-batch: compute them once, checkpointed, before the stream.
     rs_session.checkpoint_root(stream.sparkSession)
-    change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+    change_flags = star.flag_switches(star.daily_change_flags(changelog)).checkpoint(eager=True)
     attributes = star.listing_attributes(listings).checkpoint(eager=True)
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -233,7 +233,7 @@ def run_fact_from_snapshots(stream: DataFrame, changelog: DataFrame, listings: D
     again after a stop bring back older values.
     """
     rs_session.checkpoint_root(stream.sparkSession)
-    change_flags = star.daily_change_flags(changelog).checkpoint(eager=True)
+    change_flags = star.flag_switches(star.daily_change_flags(changelog)).checkpoint(eager=True)
     attributes = star.listing_attributes(listings).checkpoint(eager=True)
 
     def sink(batch: DataFrame, _epoch: int) -> None:

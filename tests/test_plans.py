@@ -64,3 +64,11 @@ def test_previous_lists_need_one_shuffle_of_all_texts(spark):
 def test_flags_and_hourly_counts_shuffle_no_texts(spark):
     assert _text_shuffles(star.daily_change_flags(fixtures.changelog(spark))) == 0
     assert _text_shuffles(streaming.changelog_hourly_syncs(fixtures.changelog(spark))) == 0
+
+
+def test_flags_that_repeat_are_not_shuffled_with_every_batch(spark):
+    lists = ["[]", "[]", '["Wifi"]', '["Wifi", "Sauna"]', None, "[]"]
+    rows = [(1, f"2021-01-0{day} 10:00:00", text) for day, text in enumerate(lists, 1)]
+    changelog = spark.createDataFrame([*rows, (2, "2021-01-02 10:00:00", "[]")], "listing_id long, change_at string, amenities string")
+    switches = star.flag_switches(star.daily_change_flags(changelog)).collect()
+    assert sorted((r.listing_id, r.change_day.day) for r in switches) == [(1, 1), (1, 3), (1, 5), (1, 6), (2, 2)]

@@ -87,3 +87,15 @@ def test_a_merge_that_stops_while_it_replaces_folders_loses_nothing(spark, tmp_p
     sinks.merge_into(rows([2], "newer"), path, ["id"], "part")
     got = {r.id: r.value for r in spark.read.parquet(path).collect()}
     assert got == {**dict.fromkeys(range(10), "old"), 1: "new", 11: "new", 2: "newer"}
+
+
+def test_a_merge_reads_only_the_folders_that_it_touches(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    rows = spark.createDataFrame([(i, i % 3, "old") for i in range(9)], "id long, part int, value string")
+    sinks.merge_into(rows, path, ["id"], "part")
+    # Made up for the test: a file that can't be read, in a folder without new rows.
+    for file in (tmp_path / "table" / "part=2").glob("*.parquet"):
+        file.write_bytes(b"not a table")
+    sinks.merge_into(spark.createDataFrame([(0, 0, "new"), (10, 1, "new")], rows.schema), path, ["id"], "part")
+    got = {r.id: r.value for r in spark.read.parquet(path).filter("part < 2").collect()}
+    assert got == {0: "new", 1: "old", 3: "old", 4: "old", 6: "old", 7: "old", 10: "new"}
