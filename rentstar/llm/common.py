@@ -24,7 +24,7 @@ WORD = re.compile(r"\w+")
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings that the operators rely on."""
-    session.prepare(spark)
+    session.prepare(spark, many_parts=False)
     if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) != ARROW_ROWS:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
     return spark

@@ -152,3 +152,14 @@ def test_a_task_gets_a_small_part_of_a_large_shuffle(spark):
         assert rows.select(F.spark_partition_id()).distinct().count() > 16
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_task_gets_a_small_part_even_if_the_session_asks_for_few(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session.prepare(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        rows = spark.range(5_000_000).select(F.xxhash64("id").alias("key")).repartition("key")  # 40 MB
+        assert rows.select(F.spark_partition_id()).distinct().count() > 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
